@@ -183,16 +183,25 @@ def _parse_shapes(prepared: Column, compiled: tuple[str, str]) -> Column:
     return date_from_parts(shape_parts(match_shapes(prepared, compiled)))
 
 
-def with_parsed_dates(df: DataFrame, outputs: dict[str, str], keep_inputs: bool = True) -> DataFrame:
+SHAPE_SETS = {"all": _ALL, "primary": _PRIMARY, "recovery": _RECOVERY}
+
+
+def with_parsed_dates(df: DataFrame, outputs: dict[str, str], keep_inputs: bool = True, shapes: str = "all") -> DataFrame:
     """Add date columns ``{output: text column}`` in three projections.
 
+    ``shapes`` picks the layouts: ``all`` (primary, then recovery),
+    ``primary`` or ``recovery`` only.
+
     Staging gives each regex result and split its own column, so Spark
     evaluates them once per row and the generated code of a wide table stays
     small; a single nested expression would repeat them per reference.
     """
     tmp = {out: f"__date_{i}" for i, out in enumerate(outputs)}
     base = df.columns
-    stage1 = df.select(*base, *[match_shapes(prepare_date_text(F.col(src))).alias(tmp[o] + "_m") for o, src in outputs.items()])
+    compiled = SHAPE_SETS[shapes]
+    stage1 = df.select(
+        *base, *[match_shapes(prepare_date_text(F.col(src)), compiled).alias(tmp[o] + "_m") for o, src in outputs.items()]
+    )
     stage2 = stage1.select(*base, *[shape_parts(F.col(tmp[o] + "_m")).alias(tmp[o] + "_p") for o in outputs])
     stage3 = stage2.select(*base, *[date_from_parts(F.col(tmp[o] + "_p")).alias(o) for o in outputs])
     return stage3 if keep_inputs else stage3.drop(*outputs.values())
@@ -220,7 +229,11 @@ def recover_date(col: Column) -> Column:
 
 
 def parse_date(col: Column) -> Column:
-    """Full date reading: primary layouts, then recovery layouts."""
+    """Full date reading: primary layouts, then recovery layouts.
+
+    As one nested expression Spark re-evaluates the match for each field it
+    reads; on large tables prefer :func:`with_parsed_dates`, which stages it.
+    """
     return _parse_shapes(prepare_date_text(col), _ALL)
 
 

@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what some queries return, over the landed tables
+registered as views under their own names.  Used by the tests to check the
+Spark jobs against an independent formulation."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -88,7 +88,8 @@ def convert(rule: str, picked: Column, item_name: Column, priority: Column | Non
     raise ValueError(f"unknown rule {rule!r}")
 
 
-def conform(items: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id", "item_id")) -> DataFrame:
+def conform(items: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id", "item_id"),
+            with_picks: bool = False) -> DataFrame:
     """Typed clean table from rows holding ``cells`` (title -> text map) and
     ``item_name``; the ``keep`` columns are carried ahead of the data columns.
 
@@ -118,7 +119,8 @@ def conform(items: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id",
         else:
             col = convert(rule, F.col(_PICK + name) if rule != "name" else None, F.col("item_name"))
         out.append(col.alias(name))
-    return staged.select(*keep, *out)
+    picks = [F.col(_PICK + n).alias("pick_" + n) for n, r, _ in spec.columns if r != "name"] if with_picks else []
+    return staged.select(*keep, *out, *picks)
 
 
 def report_view(clean: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,0 +1,33 @@
+"""Streaming jobs: the loaded-items table kept current as pages and items
+land, and questions tagged as they are logged."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..plans.snapshots import new_run_id
+from ..plans.workspace import workspace
+from .landing import LandingLoader
+from .questions import run_question_tagging, tag_stream
+
+__all__ = ["LandingLoader", "landing_stream_load", "question_stream_tags", "run_question_tagging", "tag_stream"]
+
+
+def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the landed pages and items as streams and return the loaded table."""
+    ws = workspace(spark, data_dir)
+    root = f"{ws.snapshot_root}/landing_stream/run={new_run_id()}"
+    pages = ws.table("board_pages").schema
+    items = ws.table("board_items").schema
+    loader = LandingLoader(spark, root, pages, items)
+    loader.run(ws.data_dir, ws.data_dir, f"{root}/checkpoint", pages_glob="board_pages.parquet", items_glob="board_items.parquet")
+    return loader.current()
+
+
+def question_stream_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the question log as a stream and return the tagged questions."""
+    ws = workspace(spark, data_dir)
+    root = f"{ws.snapshot_root}/question_tags_stream/run={new_run_id()}"
+    schema = ws.table("question_log").schema
+    run_question_tagging(spark, ws.data_dir, schema, f"{root}/tags", f"{root}/checkpoint", glob="question_log.parquet")
+    return spark.read.parquet(f"{root}/tags")
