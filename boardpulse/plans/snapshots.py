@@ -54,8 +54,11 @@ def snapshot_frame(pages: DataFrame, items: DataFrame, roles: DataFrame, role: s
     complete export.  Items of other boards are dropped before the shuffle."""
     boards_of_role = F.broadcast(roles.filter(F.col("role") == role).select("board_id"))
     role_items = items.join(boards_of_role, "board_id", "left_semi")
-    loaded = load_newest_exports(pages, role_items, loadable)
-    return conform(loaded, spec, keep=SNAPSHOT_LINEAGE)
+    # Alias picking strips and tests for blanks itself, so raw cell texts
+    # do; repeated landings are identical, so they are collapsed after
+    # conforming, on flat columns, within the join's page_id partitioning.
+    loaded = load_newest_exports(pages, role_items, loadable, strip=False, dedupe=False)
+    return conform(loaded, spec, keep=SNAPSHOT_LINEAGE).dropDuplicates(["page_id", "item_id"])
 
 
 def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:

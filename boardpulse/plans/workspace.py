@@ -79,8 +79,8 @@ class BoardWorkspace:
         spec = spec or (WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS)
         boards_of_role = F.broadcast(self.role_table().filter(F.col("role") == role).select("board_id"))
         items = self.table("board_items").join(boards_of_role, "board_id", "left_semi")
-        flat = good_page_items(self.table("board_pages"), items)
-        return conform(flat, spec, keep=keep)
+        flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
+        return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 
     def refresh(self) -> str:
         """Write a new snapshot run from the landed tables; returns its id."""

@@ -45,7 +45,11 @@ def bad_page(http_status: Column | None = None, errors: Column | None = None) ->
     return F.coalesce(http_status != 200, F.lit(True)) | errors.isNotNull()
 
 
-def cell_map(column_values: Column) -> Column:
+def _cell_text(text: Column) -> Column:
+    return F.when(text.isNull() | (text == ""), F.lit(None).cast("string")).otherwise(strip_ws(text))
+
+
+def cell_map(column_values: Column, strip: bool = True) -> Column:
     """Title -> trimmed text map of an item's cell array.
 
     The key is the column title, or the cell id when the column or its title
@@ -53,14 +57,25 @@ def cell_map(column_values: Column) -> Column:
     is NULL and white-space-only text is ``''``.  A later cell with an equal
     key (case-sensitive) overwrites an earlier one, even with NULL; cells
     without any key are dropped.
+
+    Most items have distinct, present titles; they take a native path
+    (``map_from_arrays`` over the title and text arrays).  Only items with a
+    repeated or missing title resolve keys cell by cell.  With
+    ``strip=False`` the values are the raw texts (for callers that strip and
+    test for blanks themselves, such as alias picking).
     """
+    titles = column_values["column"]["title"]
+    texts = column_values["text"]
+    n = F.size(column_values)
+    simple = (F.size(F.array_compact(titles)) == n) & (F.size(F.array_distinct(titles)) == n)
+    values = F.transform(texts, _cell_text) if strip else texts
+    fast = F.map_from_arrays(titles, values)
+
     entries = F.transform(
         column_values,
         lambda c: F.struct(
             F.coalesce(c["column"]["title"], c["id"]).alias("key"),
-            F.when(c["text"].isNull() | (c["text"] == ""), F.lit(None).cast("string"))
-            .otherwise(strip_ws(c["text"]))
-            .alias("value"),
+            (_cell_text(c["text"]) if strip else c["text"]).alias("value"),
         ),
     )
     keys = F.transform(entries, lambda e: e["key"])
@@ -69,7 +84,7 @@ def cell_map(column_values: Column) -> Column:
         lambda e, i: e["key"].isNotNull()
         & ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
     )
-    return F.map_from_entries(last)
+    return F.when(simple, fast).otherwise(F.map_from_entries(last))
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -125,25 +140,32 @@ def loadable_exports(pages: DataFrame) -> DataFrame:
     return checked_broadcast(status.filter(~F.col("refused")).select("board_id", "export_id"))
 
 
-def load_newest_exports(pages: DataFrame, items: DataFrame, loadable: DataFrame | None = None) -> DataFrame:
+def load_newest_exports(pages: DataFrame, items: DataFrame, loadable: DataFrame | None = None,
+                        strip: bool = True, dedupe: bool = True) -> DataFrame:
     """One flat row per distinct item of each board's newest export, for
-    boards whose newest export has no bad page."""
+    boards whose newest export has no bad page (``strip`` as in :func:`cell_map`).
+
+    With ``dedupe=False`` repeated landings are kept, for callers that
+    collapse them later on flat columns (cheaper than on the nested cells).
+    """
     loadable = loadable if loadable is not None else loadable_exports(pages)
     load_pages = pages.select("page_id", "board_id", "export_id").join(loadable, ["board_id", "export_id"], "left_semi")
     joined = items.join(load_pages.select("page_id", "export_id"), "page_id")
-    return distinct_items(joined).select(
+    rows = distinct_items(joined) if dedupe else joined
+    return rows.select(
         "board_id", "export_id", "page_id", "item_id", "item_name",
-        cell_map(F.col("column_values")).alias("cells"),
+        cell_map(F.col("column_values"), strip).alias("cells"),
     )
 
 
-def good_page_items(pages: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct flat items on good pages of every export, with export_id."""
+def good_page_items(pages: DataFrame, items: DataFrame, strip: bool = True, dedupe: bool = True) -> DataFrame:
+    """Distinct flat items on good pages of every export, with export_id
+    (``dedupe`` as in :func:`load_newest_exports`)."""
     good = pages.filter(~bad_page()).select("page_id", "export_id")
     joined = items.join(good, "page_id")
-    return distinct_items(joined).select(
+    return (distinct_items(joined) if dedupe else joined).select(
         "board_id", "export_id", "page_id", "item_id", "item_name",
-        cell_map(F.col("column_values")).alias("cells"),
+        cell_map(F.col("column_values"), strip).alias("cells"),
     )
 
 
