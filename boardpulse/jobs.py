@@ -138,7 +138,10 @@ def _all_cells(ws: BoardWorkspace) -> DataFrame:
 
 
 def _flat_cells(ws: BoardWorkspace) -> DataFrame:
-    return landed.flatten_items(ws.table("board_items")).select(F.explode("cells").alias("title", "raw"))
+    # Distinct texts are taken afterwards, so repeated landings need no
+    # de-duplication of the nested rows first.
+    maps = ws.table("board_items").select(landed.cell_map(F.col("column_values")).alias("cells"))
+    return maps.select(F.explode("cells").alias("title", "raw"))
 
 
 def clean_text(spark, data_dir):
@@ -192,7 +195,7 @@ def format_inr(spark, data_dir):
 
 
 def _picked_everywhere(ws: BoardWorkspace, column: str) -> DataFrame:
-    cells = landed.flatten_items(ws.table("board_items")).select("cells")
+    cells = ws.table("board_items").select(landed.cell_map(F.col("column_values"), strip=False).alias("cells"))
     picks = cells.select(F.explode(F.array(
         pick(F.col("cells"), WORK_ORDERS.aliases(column)), pick(F.col("cells"), DEALS.aliases(column))
     )).alias("raw"))
@@ -211,12 +214,14 @@ def normalize_sector(spark, data_dir):
 
 def alias_coalesce(spark, data_dir):
     ws = _ws(spark, data_dir)
-    flat = landed.flatten_items(ws.table("board_items"))
-    return flat.select(
+    cells = landed.cell_map(F.col("column_values"), strip=False)
+    picked = ws.table("board_items").select("page_id", "item_id", cells.alias("cells")).select(
         "page_id", "item_id",
         picked_title(F.col("cells"), VALUE_ALIASES).alias("picked_title"),
         pick(F.col("cells"), VALUE_ALIASES).alias("picked"),
     )
+    # Repeated landings are identical; collapse them on the flat result.
+    return picked.dropDuplicates(["page_id", "item_id"])
 
 
 def impute_by_priority(spark, data_dir):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small derived table and mark it for broadcast only when
-    its row count is within ``max_rows``; a larger one is returned as is and
-    joins by shuffle.  Checkpointing also keeps it from being recomputed."""
-    shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    """Mark a derived table for broadcast only when its row count is within
+    ``max_rows``; a larger one is returned as is and joins by shuffle.
+
+    The table is persisted (memory, spilling to disk) before it is counted,
+    so the count and the join that follows compute it once; if an executor
+    holding it is lost, Spark recomputes the lost part from its lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(df) if df.count() <= max_rows else df
