@@ -204,3 +204,72 @@ def question_answers(questions: DataFrame, deals: DataFrame, work_orders: DataFr
         F.lit(',"data_quality":'), F.col("data_quality"), F.lit("}"),
     )
     return answers.select("question_id", "topic", doc.alias("doc"))
+
+
+# DuckDB SQL stating the tags of every logged question.  The white-space
+# class is the one the cell rules strip; digits are Unicode decimal digits.
+QUESTION_TAGS_SQL = r"""
+WITH q AS (SELECT question_id, lower(text) AS t FROM question_log)
+SELECT question_id,
+  CASE
+    WHEN contains(t, 'energy') THEN 'energy' WHEN contains(t, 'technology') THEN 'technology'
+    WHEN contains(t, 'tech') THEN 'tech' WHEN contains(t, 'finance') THEN 'finance'
+    WHEN contains(t, 'healthcare') THEN 'healthcare' WHEN contains(t, 'manufacturing') THEN 'manufacturing'
+    WHEN contains(t, 'retail') THEN 'retail' WHEN contains(t, 'construction') THEN 'construction'
+    WHEN contains(t, 'telecom') THEN 'telecom' WHEN contains(t, 'education') THEN 'education'
+    WHEN contains(t, 'logistics') THEN 'logistics'
+  END AS sector,
+  CASE WHEN regexp_matches(t, 'q[1-4]') THEN
+    'Q' || regexp_extract(t, 'q([1-4])[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*(\p{Nd}{4})?', 1)
+    || ' ' || coalesce(nullif(regexp_extract(t, 'q([1-4])[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*(\p{Nd}{4})?', 2), ''), '2024')
+  END AS quarter,
+  CASE
+    WHEN contains(t, 'open') THEN 'Open' WHEN contains(t, 'won') THEN 'Won' WHEN contains(t, 'lost') THEN 'Lost'
+    WHEN contains(t, 'closed') THEN 'Closed' WHEN contains(t, 'pending') THEN 'Pending'
+    WHEN contains(t, 'on hold') THEN 'On Hold' WHEN contains(t, 'in progress') THEN 'In Progress'
+  END AS status
+FROM q
+"""
+
+# DuckDB SQL stating the keyword scores and topic of every logged question.
+QUESTION_TOPICS_SQL = """
+WITH q AS (SELECT question_id, lower(coalesce(text, '')) AS t FROM question_log),
+s AS (
+  SELECT question_id,
+    (contains(t, 'pipeline')::INT + contains(t, 'deal')::INT + contains(t, 'funnel')::INT + contains(t, 'sales')::INT
+      + contains(t, 'revenue')::INT + contains(t, 'win rate')::INT + contains(t, 'close')::INT + contains(t, 'prospect')::INT) AS pipeline_score,
+    (contains(t, 'work order')::INT + contains(t, 'project')::INT + contains(t, 'execution')::INT + contains(t, 'delivery')::INT
+      + contains(t, 'customer')::INT + contains(t, 'work')::INT) AS work_order_score,
+    (contains(t, 'overview')::INT + contains(t, 'overall')::INT + contains(t, 'business')::INT + contains(t, 'both')::INT
+      + contains(t, 'all')::INT + contains(t, 'health')::INT + contains(t, 'summary')::INT + contains(t, 'report')::INT
+      + contains(t, 'brief')::INT) AS cross_score
+  FROM q
+)
+SELECT question_id, pipeline_score, work_order_score, cross_score,
+  CASE
+    WHEN cross_score > 0 OR (pipeline_score > 0 AND work_order_score > 0) THEN 'cross'
+    WHEN pipeline_score >= work_order_score THEN 'pipeline'
+    ELSE 'work_orders'
+  END AS topic
+FROM s
+"""
+
+# DuckDB SQL stating questions and distinct askers per day and topic.
+QUESTION_TOPIC_TREND_SQL = """
+WITH q AS (SELECT question_id, user_id, asked_at, lower(coalesce(text, '')) AS t FROM question_log),
+s AS (
+  SELECT user_id, CAST(asked_at AS DATE) AS day,
+    (contains(t, 'pipeline')::INT + contains(t, 'deal')::INT + contains(t, 'funnel')::INT + contains(t, 'sales')::INT
+      + contains(t, 'revenue')::INT + contains(t, 'win rate')::INT + contains(t, 'close')::INT + contains(t, 'prospect')::INT) AS p,
+    (contains(t, 'work order')::INT + contains(t, 'project')::INT + contains(t, 'execution')::INT + contains(t, 'delivery')::INT
+      + contains(t, 'customer')::INT + contains(t, 'work')::INT) AS w,
+    (contains(t, 'overview')::INT + contains(t, 'overall')::INT + contains(t, 'business')::INT + contains(t, 'both')::INT
+      + contains(t, 'all')::INT + contains(t, 'health')::INT + contains(t, 'summary')::INT + contains(t, 'report')::INT
+      + contains(t, 'brief')::INT) AS c
+  FROM q
+)
+SELECT day,
+  CASE WHEN c > 0 OR (p > 0 AND w > 0) THEN 'cross' WHEN p >= w THEN 'pipeline' ELSE 'work_orders' END AS topic,
+  count(*)::BIGINT AS questions, count(DISTINCT user_id)::BIGINT AS askers
+FROM s GROUP BY ALL
+"""

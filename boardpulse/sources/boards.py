@@ -50,3 +50,22 @@ def discover_roles(boards: DataFrame) -> DataFrame:
 def role_boards(boards: DataFrame, role: str) -> DataFrame:
     """``board_id`` of every board with ``role``."""
     return boards.filter(board_role(F.col("name")) == role).select("board_id").distinct()
+
+
+# DuckDB SQL stating the role of every catalog board and the board each
+# role picks (the largest listing position among the role's boards).
+BOARD_ROLE_DISCOVERY_SQL = """
+WITH labelled AS (
+  SELECT board_id, position, name,
+    CASE
+      WHEN lower(name) LIKE '%work order%' OR lower(name) LIKE '%workorder%' OR lower(name) LIKE '%work\\_order%' ESCAPE '\\'
+        OR lower(name) LIKE '%projects%' OR lower(name) LIKE '%project%' THEN 'work_orders'
+      WHEN lower(name) LIKE '%deal%' OR lower(name) LIKE '%funnel%' OR lower(name) LIKE '%pipeline%'
+        OR lower(name) LIKE '%sales%' OR lower(name) LIKE '%crm%' THEN 'deals'
+    END AS role
+  FROM boards
+)
+SELECT board_id, position, name, role,
+  CASE WHEN role IS NOT NULL THEN position = max(position) OVER (PARTITION BY role) END AS chosen
+FROM labelled
+"""

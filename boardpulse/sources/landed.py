@@ -269,3 +269,67 @@ def column_catalog(columns: DataFrame, pages: DataFrame, items: DataFrame) -> Da
     return columns.join(samples, ["board_id", "column_id"], "left").select(
         "board_id", "column_id", "title", "type", "position", "sample_text"
     )
+
+
+# DuckDB SQL stating the bad pages and whether each blocks its board's load.
+PAGE_ERROR_CHECK_SQL = """
+SELECT page_id, board_id, export_id, page_no, http_status, errors,
+  export_id = max(export_id) OVER (PARTITION BY board_id) AS blocks_load
+FROM board_pages
+QUALIFY errors IS NOT NULL OR http_status IS DISTINCT FROM 200
+"""
+
+# DuckDB SQL stating the per-board, per-export landing counts.
+LANDING_HEALTH_SQL = """
+WITH per_export AS (
+  SELECT board_id, export_id, min(fetched_at) AS first_fetch FROM board_pages GROUP BY ALL
+),
+next_fetch AS (
+  SELECT a.board_id, a.export_id, min(b.first_fetch) AS next_fetch
+  FROM per_export a JOIN per_export b ON a.board_id = b.board_id AND b.export_id > a.export_id
+  GROUP BY ALL
+),
+items_per_page AS (
+  SELECT page_id, count(*) AS item_rows, count(DISTINCT item_id) AS items FROM board_items GROUP BY page_id
+)
+SELECT p.board_id, p.export_id,
+  count(*)::BIGINT AS pages,
+  count(*) FILTER (WHERE p.errors IS NOT NULL OR p.http_status IS DISTINCT FROM 200)::BIGINT AS bad_pages,
+  count(*) FILTER (WHERE n.next_fetch IS NOT NULL AND p.landed_at > n.next_fetch)::BIGINT AS late_pages,
+  coalesce(sum(i.items), 0)::BIGINT AS items,
+  (coalesce(sum(i.item_rows), 0) - coalesce(sum(i.items), 0))::BIGINT AS repeated_rows,
+  count(*) FILTER (WHERE p.errors IS NOT NULL OR p.http_status IS DISTINCT FROM 200) = 0 AS complete
+FROM board_pages p
+LEFT JOIN next_fetch n USING (board_id, export_id)
+LEFT JOIN items_per_page i USING (page_id)
+GROUP BY p.board_id, p.export_id
+"""
+
+# DuckDB SQL stating which items left, arrived or stayed between each
+# board's two newest exports (good pages only).
+EXPORT_ITEM_CHURN_SQL = """
+WITH exports AS (
+  SELECT board_id, export_id, dense_rank() OVER (PARTITION BY board_id ORDER BY export_id DESC) AS k
+  FROM (SELECT DISTINCT board_id, export_id FROM board_pages)
+),
+pair AS (
+  SELECT board_id,
+    max(export_id) FILTER (WHERE k = 2) AS previous_export,
+    max(export_id) FILTER (WHERE k = 1) AS latest_export
+  FROM exports GROUP BY board_id HAVING count(*) FILTER (WHERE k = 2) > 0
+),
+membership AS (
+  SELECT DISTINCT i.board_id, i.item_id, p.export_id
+  FROM board_items i JOIN board_pages p USING (page_id)
+  WHERE p.errors IS NULL AND p.http_status = 200
+)
+SELECT m.board_id, m.item_id, pair.previous_export, pair.latest_export,
+  CASE
+    WHEN bool_or(m.export_id = pair.previous_export) AND bool_or(m.export_id = pair.latest_export) THEN 'stayed'
+    WHEN bool_or(m.export_id = pair.previous_export) THEN 'left'
+    ELSE 'arrived'
+  END AS change
+FROM membership m JOIN pair USING (board_id)
+WHERE m.export_id IN (pair.previous_export, pair.latest_export)
+GROUP BY m.board_id, m.item_id, pair.previous_export, pair.latest_export
+"""
