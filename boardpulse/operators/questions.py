@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import WS_CLASS
+from ..functions.text import WS_CLASS, strip_ws
 from . import metrics
 from .slices import attach, slice_parts
 
@@ -140,20 +140,66 @@ def question_metrics(questions: DataFrame, deals: DataFrame, work_orders: DataFr
     )
 
 
-def conversation_context(messages: DataFrame, history: int = 6) -> DataFrame:
-    """For every user message, the ``history`` messages before it in its
-    conversation (by turn), after collapsing logged-twice rows."""
-    distinct = messages.dropDuplicates()
-    pick = Window.partitionBy("conv_id", "turn").orderBy(F.col("sent_at").desc(), F.col("text").desc_nulls_last())
-    kept = distinct.withColumn("_n", F.row_number().over(pick)).filter(F.col("_n") == 1).drop("_n")
-    before = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-history, -1)
-    with_context = kept.withColumn(
-        "context",
-        F.collect_list(F.struct(F.col("turn").cast("int").alias("turn"), F.col("role"), F.col("text"))).over(before),
+# Turns per chunk when splitting a conversation for the context window; a
+# chunk is the unit one task sorts, so a very long conversation spreads over
+# many tasks instead of landing in one.
+CONTEXT_CHUNK_TURNS = 1 << 14
+
+
+def kept_messages(messages: DataFrame) -> DataFrame:
+    """One message per ``(conv_id, turn)``: logged-twice copies collapse, and
+    of different rows sharing a turn the one with the latest ``sent_at``
+    (then the greatest text) is kept.  A hash aggregate with map-side
+    partial results, so many copies of one message never meet in one task."""
+    best = F.max(F.struct("sent_at", "text", "role")).alias("m")
+    return messages.groupBy("conv_id", F.col("turn").cast("int").alias("turn")).agg(best).select(
+        "conv_id", "turn", F.col("m.role").alias("role"), F.col("m.text").alias("text")
+    )
+
+
+def conversation_context(messages: DataFrame, history: int = 6, chunk_turns: int = CONTEXT_CHUNK_TURNS) -> DataFrame:
+    """For every user message, the ``history`` kept messages before it in
+    its conversation, ordered by turn (fewer near the start).
+
+    Conversations are cut into chunks of ``chunk_turns`` turns and the
+    sliding window runs per chunk.  The few rows a chunk's first messages
+    need from earlier chunks (the ``history`` largest turns before the chunk)
+    are found on turn numbers alone, fetched, and added to the chunk as
+    carried rows; they feed the window but are not reported themselves.
+    """
+    kept = kept_messages(messages).withColumn("chunk", F.floor(F.col("turn") / F.lit(chunk_turns)).cast("long"))
+
+    # The last ``history`` turns of every chunk (keys only).
+    by_turn_desc = Window.partitionBy("conv_id", "chunk").orderBy(F.col("turn").desc())
+    tails = (
+        kept.select("conv_id", "chunk", "turn")
+        .withColumn("_r", F.row_number().over(by_turn_desc))
+        .filter(F.col("_r") <= history)
+        .groupBy("conv_id", "chunk")
+        .agg(F.collect_list("turn").alias("tail"))
     )
-    return with_context.filter(F.lower(F.trim(F.col("role"))) == "user").select(
-        "conv_id", F.col("turn").cast("int").alias("turn"), "context"
+    # Turns carried into a chunk: the ``history`` largest turns of the
+    # ``history`` non-empty chunks before it (each holds at least one turn).
+    # This table has one row per non-empty chunk, not per message.
+    earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(-history, -1)
+    carry = tails.select(
+        "conv_id", "chunk",
+        F.slice(F.sort_array(F.flatten(F.collect_list("tail").over(earlier)), asc=False), 1, history).alias("carry"),
+    ).select("conv_id", "chunk", F.explode("carry").alias("turn"))
+    # Per carried message, the (at most ``history``) chunks it is carried
+    # into; the left join is on the key ``kept`` is already grouped by.
+    into = carry.groupBy("conv_id", "turn").agg(F.collect_list("chunk").alias("_into"))
+    copies = F.concat(
+        F.array(F.struct(F.col("chunk").alias("chunk"), F.lit(False).alias("carried"))),
+        F.transform(F.coalesce("_into", F.array().cast("array<long>")), lambda c: F.struct(c.alias("chunk"), F.lit(True).alias("carried"))),
     )
+    rows = kept.join(into, ["conv_id", "turn"], "left").select(
+        "conv_id", "turn", "role", "text", F.inline(copies)
+    ).withColumnRenamed("carried", "_carried")
+    before = Window.partitionBy("conv_id", "chunk").orderBy("turn").rowsBetween(-history, -1)
+    with_context = rows.withColumn("context", F.collect_list(F.struct("turn", "role", "text")).over(before))
+    is_user = F.lower(strip_ws(F.col("role"))) == "user"
+    return with_context.filter(~F.col("_carried") & is_user).select("conv_id", "turn", "context")
 
 
 def question_topic_trend(questions: DataFrame) -> DataFrame:

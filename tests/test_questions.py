@@ -49,3 +49,50 @@ def test_conversation_context(spark):
     assert [c.turn for c in out[(1, 2)]] == [0, 1]
     assert out[(2, 0)] == []
     assert (1, 1) not in out
+
+
+def _context_by_brute_force(rows, history=6):
+    """Expected context from plain Python over the same rows."""
+    best = {}
+    for conv, turn, role, text, sent in set(rows):
+        key = (conv, turn)
+        rank = (sent, text is not None, text or "", role)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, role, text)
+    by_conv = {}
+    for (conv, turn), (_, role, text) in best.items():
+        by_conv.setdefault(conv, []).append((turn, role, text))
+    out = {}
+    for conv, msgs in by_conv.items():
+        msgs.sort()
+        for i, (turn, role, _) in enumerate(msgs):
+            if role.strip().lower() == "user":
+                out[(conv, turn)] = msgs[max(0, i - history):i]
+    return out
+
+
+def test_conversation_context_chunks_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    t = dt.datetime(2025, 7, 1)
+    rows = []
+    for conv in range(5):
+        # Gapped turns, so chunks are uneven and some are empty.
+        turns = sorted(rng.sample(range(0, 200), 60 if conv else 1))
+        for turn in turns:
+            role = rng.choice(["user", "assistant", "system", " User\t"])
+            text = rng.choice([None, "", f"text {turn}", "zz"])
+            rows.append((conv, turn, role, text, t + dt.timedelta(minutes=rng.randint(0, 500))))
+            if rng.random() < 0.2:
+                rows.append(rows[-1])  # logged twice
+            if rng.random() < 0.1:
+                rows.append((conv, turn, "assistant", "rival", t + dt.timedelta(minutes=rng.randint(0, 500))))
+    expected = _context_by_brute_force(rows)
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, sent_at timestamp")
+    for chunk_turns in (1, 3, 17, 1 << 14):
+        got = {
+            (r.conv_id, r.turn): [(c.turn, c.role, c.text) for c in r.context]
+            for r in questions.conversation_context(df, chunk_turns=chunk_turns).collect()
+        }
+        assert got == expected, chunk_turns
