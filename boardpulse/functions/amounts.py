@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import AMOUNT_NULL_TOKENS, ascii_digits, null_if_token, strip_ws
+from .text import AMOUNT_NULL_TOKENS, unicode_digit_tables, ascii_digits, null_if_token, strip_ws
 
 # Suffix letters and their multipliers.
 SUFFIX_MULTIPLIERS = (("K", 1_000.0), ("M", 1_000_000.0), ("B", 1_000_000_000.0))
@@ -81,3 +81,61 @@ def format_inr(amount: Column) -> Column:
         .when(amount >= 1e3, F.concat(rupee, format_decimals(amount / 1e3, 1), F.lit("K")))
         .otherwise(F.concat(rupee, format_decimals(amount, 2)))
     )
+
+
+def _amounts_sql() -> str:
+    src, dst = unicode_digit_tables()
+    return AMOUNT_SQL_TEMPLATE.replace("{DIGITS_FROM}", src).replace("{DIGITS_TO}", dst)
+
+
+# DuckDB SQL stating the number read from every distinct text of a
+# ``numbers`` column.  {DIGITS_FROM}/{DIGITS_TO} are the Unicode digit tables
+# of ascii_digits; the white-space class is the one strip_ws removes.
+AMOUNT_SQL_TEMPLATE = r"""
+WITH number_columns AS (
+  SELECT DISTINCT board_id, column_id FROM board_columns WHERE type = 'numbers'
+),
+cells AS (SELECT board_id, unnest(column_values) AS cv FROM board_items),
+raws AS (
+  SELECT DISTINCT cells.cv.text AS raw
+  FROM cells JOIN number_columns n ON n.board_id = cells.board_id AND n.column_id = cells.cv.id
+  WHERE cells.cv.text IS NOT NULL
+),
+stripped AS (
+  SELECT raw, translate(regexp_replace(raw,
+    '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+    '', 'g'), '{DIGITS_FROM}', '{DIGITS_TO}') AS s
+  FROM raws
+),
+prepared AS (
+  SELECT raw, CASE WHEN s IN ('', 'None', 'null', 'N/A', '-', 'TBD') THEN NULL ELSE s END AS s FROM stripped
+),
+parts AS (
+  SELECT raw, upper(right(s, 1)) AS last,
+    regexp_replace(left(s, length(s) - 1), '[^0-9.]', '', 'g') AS body,
+    regexp_replace(s, '[^0-9.\-]', '', 'g') AS plain
+  FROM prepared
+)
+SELECT raw, coalesce(
+  CASE WHEN last IN ('K', 'M', 'B') AND regexp_matches(body, '^([0-9]+\.?[0-9]*|\.[0-9]+)$')
+    THEN CAST(body AS DOUBLE) * CASE last WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 ELSE 1e9 END END,
+  CASE WHEN regexp_matches(plain, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(plain AS DOUBLE) END
+) AS amount
+FROM parts
+"""
+
+STANDARDIZE_AMOUNTS_SQL = _amounts_sql()
+
+# DuckDB SQL stating the rupee display text of every amount read above.
+FORMAT_INR_SQL = f"""
+WITH amounts AS ({STANDARDIZE_AMOUNTS_SQL})
+SELECT raw, amount,
+  CASE
+    WHEN amount IS NULL THEN 'N/A'
+    WHEN amount >= 1e7 THEN '₹' || printf('%.2f', amount / 1e7) || ' Cr'
+    WHEN amount >= 1e5 THEN '₹' || printf('%.2f', amount / 1e5) || 'L'
+    WHEN amount >= 1e3 THEN '₹' || printf('%.1f', amount / 1e3) || 'K'
+    ELSE '₹' || printf('%.2f', amount)
+  END AS rendered
+FROM amounts
+"""

@@ -57,7 +57,7 @@ def clean_text(col: Column, tokens=TEXT_NULL_TOKENS) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _digit_tables() -> tuple[str, str]:
+def unicode_digit_tables() -> tuple[str, str]:
     # Every non-ASCII Unicode decimal digit (category Nd) with its ASCII
     # equivalent, derived from the Unicode database rather than listed.
     src, dst = [], []
@@ -72,7 +72,7 @@ def _digit_tables() -> tuple[str, str]:
 def ascii_digits(col: Column) -> Column:
     """Replace every Unicode decimal digit (full-width, Devanagari, ...) by
     its ASCII digit, so numbers written in any script parse by value."""
-    src, dst = _digit_tables()
+    src, dst = unicode_digit_tables()
     return F.translate(col, src, dst)
 
 
@@ -96,3 +96,22 @@ def title_case(col: Column) -> Column:
 def clean_text_column(df, column: str, out: str | None = None, tokens=TEXT_NULL_TOKENS):
     """DataFrame form of :func:`clean_text` for one column."""
     return df.withColumn(out or column, clean_text(F.col(column), tokens))
+
+
+# DuckDB SQL stating the cleaned form of every distinct cell text.  The
+# white-space class is the one strip_ws removes.
+CLEAN_TEXT_SQL = r"""
+WITH raws AS (
+  SELECT DISTINCT cv.text AS raw
+  FROM (SELECT unnest(column_values) AS cv FROM board_items)
+  WHERE cv.text IS NOT NULL
+),
+stripped AS (
+  SELECT raw, regexp_replace(raw,
+    '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+    '', 'g') AS s
+  FROM raws
+)
+SELECT raw, CASE WHEN s IN ('', 'None', 'null', 'N/A', '-', 'n/a', 'NONE') THEN NULL ELSE s END AS cleaned
+FROM stripped
+"""

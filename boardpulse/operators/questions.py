@@ -319,3 +319,23 @@ SELECT day,
   count(*)::BIGINT AS questions, count(DISTINCT user_id)::BIGINT AS askers
 FROM s GROUP BY ALL
 """
+
+# DuckDB SQL stating the six-message context of every user message (one
+# window over each whole conversation; the Spark job splits it in chunks).
+CONVERSATION_CONTEXT_SQL = r"""
+WITH kept AS (
+  SELECT conv_id, turn, role, text FROM chat_messages
+  QUALIFY row_number() OVER (PARTITION BY conv_id, turn ORDER BY sent_at DESC, text DESC NULLS LAST, role DESC) = 1
+),
+ctx AS (
+  SELECT conv_id, turn, role,
+    list(struct_pack(turn := turn, role := role, text := text))
+      OVER (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS context
+  FROM kept
+)
+SELECT conv_id, turn, coalesce(context, []) AS context
+FROM ctx
+WHERE lower(regexp_replace(role,
+  '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+  '', 'g')) = 'user'
+"""

@@ -333,3 +333,30 @@ FROM membership m JOIN pair USING (board_id)
 WHERE m.export_id IN (pair.previous_export, pair.latest_export)
 GROUP BY m.board_id, m.item_id, pair.previous_export, pair.latest_export
 """
+
+# DuckDB SQL stating each board column with the text of its first cell in
+# the board's first item (newest export, lowest page_no, smallest item_id).
+COLUMN_CATALOG_SQL = """
+WITH newest AS (SELECT board_id, max(export_id) AS export_id FROM board_pages GROUP BY board_id),
+newest_pages AS (SELECT p.page_id, p.board_id, p.page_no FROM board_pages p JOIN newest USING (board_id, export_id)),
+first_key AS (
+  SELECT np.board_id, i.page_id, i.item_id
+  FROM board_items i JOIN newest_pages np USING (page_id)
+  QUALIFY row_number() OVER (PARTITION BY np.board_id ORDER BY np.page_no, i.item_id, i.page_id) = 1
+),
+first_item AS (
+  SELECT f.board_id, any_value(i.column_values) AS column_values
+  FROM first_key f JOIN board_items i USING (page_id, item_id)
+  GROUP BY f.board_id
+),
+cells AS (
+  SELECT board_id, unnest(column_values) AS cv, generate_subscripts(column_values, 1) AS pos FROM first_item
+),
+samples AS (
+  SELECT board_id, cv.id AS column_id, cv.text AS sample_text
+  FROM cells
+  QUALIFY row_number() OVER (PARTITION BY board_id, cv.id ORDER BY pos) = 1
+)
+SELECT c.board_id, c.column_id, c.title, c.type, c.position, s.sample_text
+FROM board_columns c LEFT JOIN samples s USING (board_id, column_id)
+"""
