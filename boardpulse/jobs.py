@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .functions.aliases import pick, picked_title
 from .functions.amounts import format_inr as format_inr_text
 from .functions.amounts import parse_amount
-from .functions.dates import format_date, prepare_date_text, quarter_label, with_parsed_dates
+from .functions.dates import format_date, quarter_label
 from .functions.labels import normalize_sector as sector_label
 from .functions.labels import normalize_status as status_label
 from .functions.labels import status_bucket
@@ -24,7 +24,7 @@ from .functions.text import clean_text as clean_text_expr
 from .operators import audits, filters, metrics, quality, questions, reports
 from .plans.conform import conform
 from .plans.snapshots import new_run_id
-from .plans.specs import DEALS, WORK_ORDERS, all_date_titles
+from .plans.specs import DEALS, WORK_ORDERS
 from .plans.workspace import BoardWorkspace, workspace
 from .session import checked_broadcast
 from .sources import landed, sinks
@@ -81,6 +81,12 @@ def board_export_load(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def refused_board_history(spark, data_dir):
+    """Per board, the run of refused exports ending at its newest export and
+    the last loadable one, to explain a stale or empty snapshot."""
+    return landed.refused_board_history(_ws(spark, data_dir).table("board_pages"))
+
+
 def landing_health(spark, data_dir):
     ws = _ws(spark, data_dir)
     return landed.landing_health(ws.table("board_pages"), ws.table("board_items"))
@@ -137,45 +143,27 @@ def _all_cells(ws: BoardWorkspace) -> DataFrame:
     return ws.table("board_items").select("board_id", F.inline("column_values"))
 
 
-def _flat_cells(ws: BoardWorkspace) -> DataFrame:
-    # Distinct texts are taken afterwards, so repeated landings need no
-    # de-duplication of the nested rows first.
-    maps = ws.table("board_items").select(landed.cell_map(F.col("column_values")).alias("cells"))
-    return maps.select(F.explode("cells").alias("title", "raw"))
-
-
 def clean_text(spark, data_dir):
     ws = _ws(spark, data_dir)
     raws = _all_cells(ws).select(F.col("text").alias("raw")).filter(F.col("raw").isNotNull()).distinct()
     return raws.select("raw", clean_text_expr(F.col("raw")).alias("cleaned"))
 
 
-def _date_texts(ws: BoardWorkspace) -> DataFrame:
-    titles = all_date_titles(WORK_ORDERS, DEALS)
-    return _flat_cells(ws).filter(F.col("title").isin(*titles) & F.col("raw").isNotNull()).select("raw").distinct()
-
-
-def _dated_texts(ws: BoardWorkspace, shapes: str = "all") -> DataFrame:
-    return with_parsed_dates(_date_texts(ws), {"parsed": "raw"}, shapes=shapes)
-
-
 def standardize_dates(spark, data_dir):
-    return _dated_texts(_ws(spark, data_dir), "primary").select("raw", "parsed")
+    return _ws(spark, data_dir).date_texts().select("raw", F.col("primary").alias("parsed"))
 
 
 def recover_dates(spark, data_dir):
-    ws = _ws(spark, data_dir)
-    primary = _dated_texts(ws, "primary").withColumnRenamed("parsed", "primary")
-    candidates = primary.filter(F.col("primary").isNull() & prepare_date_text(F.col("raw")).isNotNull()).select("raw")
-    return with_parsed_dates(candidates, {"parsed": "raw"}, shapes="recovery").select("raw", "parsed")
+    dates = _ws(spark, data_dir).date_texts()
+    return dates.filter(F.col("primary").isNull() & F.col("readable")).select("raw", F.col("recovered").alias("parsed"))
 
 
 def format_dates(spark, data_dir):
-    return _dated_texts(_ws(spark, data_dir)).select("raw", format_date(F.col("parsed")).alias("rendered"))
+    return _ws(spark, data_dir).date_texts().select("raw", format_date(F.col("parsed")).alias("rendered"))
 
 
 def quarter_labels(spark, data_dir):
-    return _dated_texts(_ws(spark, data_dir)).select("raw", quarter_label(F.col("parsed")).alias("quarter"))
+    return _ws(spark, data_dir).date_texts().select("raw", quarter_label(F.col("parsed")).alias("quarter"))
 
 
 def _amount_texts(ws: BoardWorkspace) -> DataFrame:
@@ -195,8 +183,8 @@ def format_inr(spark, data_dir):
 
 
 def _picked_everywhere(ws: BoardWorkspace, column: str) -> DataFrame:
-    cells = ws.table("board_items").select(landed.cell_map(F.col("column_values"), strip=False).alias("cells"))
-    picks = cells.select(F.explode(F.array(
+    cells = landed.with_cell_map(ws.table("board_items").select("column_values"), strip=False)
+    picks = cells.select(F.explode_outer(F.array(
         pick(F.col("cells"), WORK_ORDERS.aliases(column)), pick(F.col("cells"), DEALS.aliases(column))
     )).alias("raw"))
     return picks.distinct()
@@ -214,8 +202,8 @@ def normalize_sector(spark, data_dir):
 
 def alias_coalesce(spark, data_dir):
     ws = _ws(spark, data_dir)
-    cells = landed.cell_map(F.col("column_values"), strip=False)
-    picked = ws.table("board_items").select("page_id", "item_id", cells.alias("cells")).select(
+    items = ws.table("board_items").select("page_id", "item_id", "column_values")
+    picked = landed.with_cell_map(items, strip=False).select(
         "page_id", "item_id",
         picked_title(F.col("cells"), VALUE_ALIASES).alias("picked_title"),
         pick(F.col("cells"), VALUE_ALIASES).alias("picked"),
@@ -473,3 +461,10 @@ def funnel_by_export(spark, data_dir):
     ws = _ws(spark, data_dir)
     deals = ws.clean_all_exports(DEALS_ROLE, keep=("board_id", "export_id", "page_id", "item_id"))
     return audits.funnel_by_export(deals, ws.table("board_pages"))
+
+
+def alias_title_drift(spark, data_dir):
+    """Titles each board gained or lost between consecutive exports, with the
+    clean columns they can feed, to catch renamed columns early."""
+    ws = _ws(spark, data_dir)
+    return audits.alias_title_drift(ws.table("board_pages"), ws.table("board_items"))

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
-from ..sources.landed import good_page_items, load_newest_exports, loadable_exports, read_table
+from ..functions.dates import prepare_date_text, with_parsed_dates
+from ..sources.landed import good_page_items, load_newest_exports, loadable_exports, read_table, with_cell_map
 from . import snapshots
 from .conform import conform
-from .specs import DEALS, WORK_ORDERS, TableSpec
+from .specs import DEALS, WORK_ORDERS, TableSpec, all_date_titles
 
 
 class BoardWorkspace:
@@ -62,6 +64,19 @@ class BoardWorkspace:
     def loadable(self) -> DataFrame:
         return self._once("loadable", lambda: loadable_exports(self.table("board_pages")))
 
+    def date_texts(self) -> DataFrame:
+        """Every distinct text of a date cell (a date title of either clean
+        table, from the flattened items) read once: ``primary`` by the eleven
+        layouts, ``recovered`` by the recovery layouts, ``parsed`` the first
+        of the two, and ``readable`` false for null tokens.
+
+        Four date jobs read it, so it is persisted (memory, spilling to disk;
+        lost blocks are recomputed from lineage).  Being materialised, it
+        also keeps filters on parsed dates from being pushed below the
+        distinct, where they would run once per cell instead of once per text.
+        """
+        return self._once("date_texts", lambda: dated_texts(self.table("board_items")).persist(StorageLevel.MEMORY_AND_DISK))
+
     def loaded_items(self) -> DataFrame:
         """Each board's newest complete export, one flat row per item."""
         return load_newest_exports(self.table("board_pages"), self.table("board_items"), self.loadable())
@@ -106,6 +121,24 @@ class BoardWorkspace:
         return self.snapshot("deals")
 
 
+def dated_texts(items: DataFrame) -> DataFrame:
+    """Distinct non-null texts of date cells with their readings (see
+    :meth:`BoardWorkspace.date_texts`)."""
+    titles = all_date_titles(WORK_ORDERS, DEALS)
+    maps = with_cell_map(items.select("column_values"))
+    # The outer form keeps Spark from inferring a non-empty-map filter and
+    # pushing a second, unstaged copy of the map expression below the map.
+    cells = maps.select(F.explode_outer("cells").alias("title", "raw"))
+    texts = cells.filter(F.col("title").isin(*titles) & F.col("raw").isNotNull()).select("raw").distinct()
+    primary = with_parsed_dates(texts, {"primary": "raw"}, shapes="primary")
+    both = with_parsed_dates(primary, {"recovered": "raw"}, shapes="recovery")
+    return both.select(
+        "raw", "primary", "recovered",
+        F.coalesce("primary", "recovered").alias("parsed"),
+        prepare_date_text(F.col("raw")).isNotNull().alias("readable"),
+    )
+
+
 _WORKSPACES: dict = {}
 
 

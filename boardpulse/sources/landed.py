@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..session import checked_broadcast
+from ..session import checked_broadcast, spread_small_scan
 
 LANDED_TABLES = (
     "boards", "board_columns", "board_pages", "board_items",
@@ -32,9 +32,15 @@ LANDED_TABLES = (
 ITEM_KEY = ("page_id", "item_id")
 
 
+# Key on which a landed table is spread over all cores when its files give
+# fewer scan tasks than there are cores (see spread_small_scan).
+SPREAD_KEYS = {"board_items": "page_id"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
 
 
 def bad_page(http_status: Column | None = None, errors: Column | None = None) -> Column:
@@ -49,42 +55,40 @@ def _cell_text(text: Column) -> Column:
     return F.when(text.isNull() | (text == ""), F.lit(None).cast("string")).otherwise(strip_ws(text))
 
 
-def cell_map(column_values: Column, strip: bool = True) -> Column:
-    """Title -> trimmed text map of an item's cell array.
+def with_cell_map(df: DataFrame, out: str = "cells", strip: bool = True, source: str = "column_values") -> DataFrame:
+    """``df`` with the title -> trimmed text map of its cell array ``source``
+    as column ``out`` (``source`` itself is kept).
 
     The key is the column title, or the cell id when the column or its title
     is missing.  Text is stripped of Unicode white space; NULL or empty text
     is NULL and white-space-only text is ``''``.  A later cell with an equal
     key (case-sensitive) overwrites an earlier one, even with NULL; cells
-    without any key are dropped.
-
-    Most items have distinct, present titles; they take a native path
-    (``map_from_arrays`` over the title and text arrays).  Only items with a
-    repeated or missing title resolve keys cell by cell.  With
-    ``strip=False`` the values are the raw texts (for callers that strip and
-    test for blanks themselves, such as alias picking).
+    without any key are dropped.  With ``strip=False`` the values are the
+    raw texts (for callers that strip and test for blanks themselves, such
+    as alias picking).
+
+    Keys and values are computed once, as columns of their own, before the
+    map is built: items whose keys are all present and distinct (nearly all)
+    take ``map_from_arrays``; only items that repeat a key look for later
+    copies of each key, in the materialised key array.
     """
-    titles = column_values["column"]["title"]
-    texts = column_values["text"]
-    n = F.size(column_values)
-    simple = (F.size(F.array_compact(titles)) == n) & (F.size(F.array_distinct(titles)) == n)
-    values = F.transform(texts, _cell_text) if strip else texts
-    fast = F.map_from_arrays(titles, values)
-
-    entries = F.transform(
-        column_values,
-        lambda c: F.struct(
-            F.coalesce(c["column"]["title"], c["id"]).alias("key"),
-            (_cell_text(c["text"]) if strip else c["text"]).alias("value"),
-        ),
+    cv = F.col(source)
+    keys_col, values_col = f"_{out}_keys", f"_{out}_values"
+    staged = df.select(
+        "*",
+        F.transform(cv, lambda c: F.coalesce(c["column"]["title"], c["id"])).alias(keys_col),
+        (F.transform(cv["text"], _cell_text) if strip else cv["text"]).alias(values_col),
     )
-    keys = F.transform(entries, lambda e: e["key"])
+    keys, values = F.col(keys_col), F.col(values_col)
+    n = F.size(keys)
+    distinct = (F.size(F.array_compact(keys)) == n) & (F.size(F.array_distinct(keys)) == n)
     last = F.filter(
-        entries,
-        lambda e, i: e["key"].isNotNull()
-        & ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
+        F.arrays_zip(keys, values),
+        lambda e, i: e[keys_col].isNotNull()
+        & ~F.array_contains(F.slice(keys, i + 2, F.greatest(n, F.lit(1))), e[keys_col]),
     )
-    return F.when(simple, fast).otherwise(F.map_from_entries(last))
+    cells = F.when(distinct, F.map_from_arrays(keys, values)).otherwise(F.map_from_entries(last))
+    return staged.withColumn(out, cells).drop(keys_col, values_col)
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -95,9 +99,8 @@ def distinct_items(items: DataFrame) -> DataFrame:
 
 def flatten_items(items: DataFrame) -> DataFrame:
     """Every distinct landed item with its cell map (all exports, all pages)."""
-    return distinct_items(items).select(
-        "page_id", "item_id", "board_id", "item_name", cell_map(F.col("column_values")).alias("cells")
-    )
+    rows = distinct_items(items).select("page_id", "item_id", "board_id", "item_name", "column_values")
+    return with_cell_map(rows).drop("column_values")
 
 
 def export_scan(pages: DataFrame, items: DataFrame) -> DataFrame:
@@ -140,10 +143,64 @@ def loadable_exports(pages: DataFrame) -> DataFrame:
     return checked_broadcast(status.filter(~F.col("refused")).select("board_id", "export_id"))
 
 
+def refused_board_history(pages: DataFrame) -> DataFrame:
+    """Per board: its newest export, whether that export is refused (it has a
+    bad page), the run of consecutive refused exports ending at the newest
+    (its length and first export), the last loadable export before it and
+    the number of refused exports overall.
+
+    A board whose newest load is refused serves no snapshot rows; this table
+    says since which export and how far back the last good one lies.  All
+    steps are aggregates with map-side partial results; the per-board table
+    (one row per board) is broadcast after its size check.
+    """
+    per_export = pages.groupBy("board_id", "export_id").agg(F.max(bad_page().cast("int")).alias("bad"))
+    per_board = checked_broadcast(per_export.groupBy("board_id").agg(
+        F.max("export_id").alias("newest_export"),
+        (F.max_by("bad", "export_id") > 0).alias("newest_refused"),
+        F.max(F.when(F.col("bad") == 0, F.col("export_id"))).alias("last_loadable_export"),
+        F.count_if(F.col("bad") > 0).cast("long").alias("refused_exports"),
+    ))
+    # Every export after the last loadable one is refused: that is the run.
+    run = (
+        per_export.join(per_board.select("board_id", "last_loadable_export"), "board_id")
+        .filter(F.col("last_loadable_export").isNull() | (F.col("export_id") > F.col("last_loadable_export")))
+        .groupBy("board_id")
+        .agg(F.count(F.lit(1)).alias("refused_run"), F.min("export_id").alias("run_started_export"))
+    )
+    return per_board.join(run, "board_id", "left").select(
+        "board_id", "newest_export", "newest_refused",
+        F.coalesce("refused_run", F.lit(0)).cast("long").alias("refused_run"),
+        "run_started_export", "last_loadable_export", "refused_exports",
+    )
+
+
+# DuckDB SQL stating each board's refusal history.
+REFUSED_BOARD_HISTORY_SQL = """
+WITH per_export AS (
+  SELECT board_id, export_id, max(CASE WHEN errors IS NOT NULL OR http_status IS DISTINCT FROM 200 THEN 1 ELSE 0 END) AS bad
+  FROM board_pages GROUP BY ALL
+),
+per_board AS (
+  SELECT board_id, max(export_id) AS newest_export, arg_max(bad, export_id) > 0 AS newest_refused,
+    max(export_id) FILTER (WHERE bad = 0) AS last_loadable_export,
+    count(*) FILTER (WHERE bad > 0)::BIGINT AS refused_exports
+  FROM per_export GROUP BY board_id
+)
+SELECT b.board_id, b.newest_export, b.newest_refused,
+  (SELECT count(*) FROM per_export e WHERE e.board_id = b.board_id
+     AND (b.last_loadable_export IS NULL OR e.export_id > b.last_loadable_export))::BIGINT AS refused_run,
+  (SELECT min(e.export_id) FROM per_export e WHERE e.board_id = b.board_id
+     AND (b.last_loadable_export IS NULL OR e.export_id > b.last_loadable_export)) AS run_started_export,
+  b.last_loadable_export, b.refused_exports
+FROM per_board b
+"""
+
+
 def load_newest_exports(pages: DataFrame, items: DataFrame, loadable: DataFrame | None = None,
                         strip: bool = True, dedupe: bool = True) -> DataFrame:
     """One flat row per distinct item of each board's newest export, for
-    boards whose newest export has no bad page (``strip`` as in :func:`cell_map`).
+    boards whose newest export has no bad page (``strip`` as in :func:`with_cell_map`).
 
     With ``dedupe=False`` repeated landings are kept, for callers that
     collapse them later on flat columns (cheaper than on the nested cells).
@@ -151,11 +208,10 @@ def load_newest_exports(pages: DataFrame, items: DataFrame, loadable: DataFrame
     loadable = loadable if loadable is not None else loadable_exports(pages)
     load_pages = pages.select("page_id", "board_id", "export_id").join(loadable, ["board_id", "export_id"], "left_semi")
     joined = items.join(load_pages.select("page_id", "export_id"), "page_id")
-    rows = distinct_items(joined) if dedupe else joined
-    return rows.select(
-        "board_id", "export_id", "page_id", "item_id", "item_name",
-        cell_map(F.col("column_values"), strip).alias("cells"),
+    rows = (distinct_items(joined) if dedupe else joined).select(
+        "board_id", "export_id", "page_id", "item_id", "item_name", "column_values"
     )
+    return with_cell_map(rows, strip=strip).drop("column_values")
 
 
 def good_page_items(pages: DataFrame, items: DataFrame, strip: bool = True, dedupe: bool = True) -> DataFrame:
@@ -163,10 +219,10 @@ def good_page_items(pages: DataFrame, items: DataFrame, strip: bool = True, dedu
     (``dedupe`` as in :func:`load_newest_exports`)."""
     good = pages.filter(~bad_page()).select("page_id", "export_id")
     joined = items.join(good, "page_id")
-    return (distinct_items(joined) if dedupe else joined).select(
-        "board_id", "export_id", "page_id", "item_id", "item_name",
-        cell_map(F.col("column_values"), strip).alias("cells"),
+    rows = (distinct_items(joined) if dedupe else joined).select(
+        "board_id", "export_id", "page_id", "item_id", "item_name", "column_values"
     )
+    return with_cell_map(rows, strip=strip).drop("column_values")
 
 
 def landing_health(pages: DataFrame, items: DataFrame) -> DataFrame:

@@ -157,3 +157,59 @@ def test_sparse_threshold(spark):
     assert issues8 == ["a is 62% missing"]
     empty = quality.table_quality(spark.createDataFrame([], "a string, b string"), spec).first()
     assert (empty.total, empty.complete_records, empty.issues) == (0, None, ["No data loaded"])
+
+
+def _page(page_id, board_id, export_id, status=200, errors=None):
+    t = dt.datetime(2025, 7, 1)
+    return (page_id, board_id, export_id, 1, t, t, status, None, errors)
+
+
+def test_refused_board_history(spark):
+    pages = spark.createDataFrame([
+        _page(1, 10, 20250701), _page(2, 10, 20250715, status=429), _page(3, 10, 20250729, errors="[]"),
+        _page(4, 10, 20250729),
+        _page(5, 11, 20250701), _page(6, 11, 20250715, status=500), _page(7, 11, 20250729),
+        _page(8, 12, 20250701, status=503),
+        _page(9, 13, 20250715), _page(9, 13, 20250715),  # landed twice
+    ], PAGES_SCHEMA)
+    got = {r.board_id: tuple(r)[1:] for r in landed.refused_board_history(pages).collect()}
+    # newest, newest_refused, run length, run start, last loadable, refused overall
+    assert got[10] == (20250729, True, 2, 20250715, 20250701, 2)
+    assert got[11] == (20250729, False, 0, None, 20250729, 1)
+    assert got[12] == (20250701, True, 1, 20250701, None, 1)
+    assert got[13] == (20250715, False, 0, None, 20250715, 0)
+
+
+def test_alias_title_drift_matches_brute_force(spark):
+    from boardpulse.operators import audits
+
+    # Made-up boards: board 10 renames "Status" to "State" in its third
+    # export; board 11 has one export only; a cell without a column object.
+    exports = {10: [20250701, 20250715, 20250729], 11: [20250701]}
+    titles = {
+        (10, 20250701): ["Status", "Deal Value", "Notes"],
+        (10, 20250715): ["Status", "Deal Value", "Notes", "Notes"],
+        (10, 20250729): ["State", "Deal Value", None],
+        (11, 20250701): ["Sector"],
+    }
+    pages, items, page_id = [], [], 0
+    for board, runs in exports.items():
+        for export in runs:
+            page_id += 1
+            pages.append(_page(page_id, board, export))
+            cells = [cell(t, "x", cid=f"c{i}") for i, t in enumerate(titles[(board, export)])]
+            items.append((page_id, board, 1, "item", cells))
+            items.append((page_id, board, 2, "other", cells[:1]))
+    got = sorted(tuple(r) for r in audits.alias_title_drift(
+        spark.createDataFrame(pages, PAGES_SCHEMA), items_df(spark, items)
+    ).collect())
+    feeds = audits.alias_feeds()
+    expected = []
+    for board, runs in exports.items():
+        for prev, cur in zip(runs, runs[1:]):
+            a = {t for t in titles[(board, prev)] if t}
+            b = {t for t in titles[(board, cur)] if t}
+            expected += [(board, cur, prev, t, "appeared", feeds.get(t)) for t in b - a]
+            expected += [(board, cur, prev, t, "disappeared", feeds.get(t)) for t in a - b]
+    assert got == sorted(expected)
+    assert ("Work Orders.status" in feeds["Status"]) and "State" not in feeds
