@@ -10,7 +10,7 @@ month-first).  Anything else is NULL -- never a guess.
 
 Each layout is an anchored regular expression, so a lenient parser never
 gets to accept ``005/06/2025`` or the year 45000; the matched parts are
-reordered to year-month-day and read by Spark's strict date parser, which
+reordered to year, month and day and a date is built from them, which
 rejects impossible days.  One ``regexp_replace`` per layout keeps the
 generated code small enough for whole-stage code generation.
 """
@@ -158,8 +158,9 @@ def _candidate(y: Column, m: Column, d: Column) -> Column:
     year = y.try_cast("int")
     year = F.when(F.length(y) == 2, F.when(year >= TWO_DIGIT_YEAR_PIVOT, year + 1900).otherwise(year + 2000)).otherwise(year)
     day = F.when(d == "", F.lit(1)).otherwise(F.trim(d).try_cast("int"))
-    text = F.format_string("%04d-%d-%d", year, _month_number(m), day)
-    return F.when(y != "", F.try_to_date(text, "yyyy-M-d"))
+    # Built from its parts; an impossible day or month gives NULL.
+    midnight = F.try_make_timestamp_ntz(year, _month_number(m), day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(y != "", midnight.cast("date"))
 
 
 def match_shapes(prepared: Column, compiled: tuple[str, str] | None = None) -> Column:

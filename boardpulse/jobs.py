@@ -409,6 +409,13 @@ def question_metrics(spark, data_dir):
     return questions.question_metrics(ws.table("question_log"), ws.deals(), ws.work_orders())
 
 
+def question_answer_coverage(spark, data_dir):
+    """Weekly share of logged questions, per topic, whose tags select an empty
+    slice of the report their topic chooses."""
+    ws = _ws(spark, data_dir)
+    return questions.question_answer_coverage(ws.table("question_log"), ws.deals(), ws.work_orders())
+
+
 def question_batch_answers(spark, data_dir):
     """Every logged question answered in one batch, one JSON document each
     (tags, topic, the figures of its slice and the quality report)."""

@@ -111,11 +111,13 @@ def tagged_questions(questions: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def question_metrics(questions: DataFrame, deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+def question_metrics(questions: DataFrame, deals: DataFrame, work_orders: DataFrame, carry=()) -> DataFrame:
     """Every question with the headline figures of the slice its tags select,
     from the report its topic chooses.  Slices are evaluated once per
-    distinct tag combination over pre-aggregated cubes."""
-    tagged = tagged_questions(questions).select("question_id", "topic", "sector", "quarter", "status")
+    distinct tag combination over pre-aggregated cubes.  ``carry`` names
+    question columns passed through to the output (after the figures)."""
+    carry = list(carry)
+    tagged = tagged_questions(questions).select("question_id", "topic", "sector", "quarter", "status", *carry)
     dims = ["sector", "status", "quarter"]
     d_parts = slice_parts(tagged, deals, ["sector", "status"], metrics.deal_parts(), metrics.DEAL_PART_NAMES)
     w_parts = slice_parts(
@@ -137,6 +139,33 @@ def question_metrics(questions: DataFrame, deals: DataFrame, work_orders: DataFr
         F.when(wants_wos, total_wos).alias("total_work_orders"),
         F.when(wants_wos, wo_value).alias("work_order_value"),
         F.when(F.col("topic") == CROSS_TOPIC, pipeline_value + wo_value).alias("combined_value"),
+        *carry,
+    )
+
+
+def question_answer_coverage(questions: DataFrame, deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Per week (starting Monday) and topic: the logged questions, those whose
+    tags select an empty slice of the report their topic chooses (no deals
+    for a funnel question, no work orders for a work-order question, neither
+    for a cross question), and that share in percent with one decimal.
+
+    A high share means users ask about sectors, quarters or statuses the
+    boards do not hold, or that tagging picks the wrong words.  Built on
+    :func:`question_metrics`, which carries ``asked_at`` through, so no join
+    back to the question log is needed.
+    """
+    answered = question_metrics(questions, deals, work_orders, carry=("asked_at",))
+    empty = (
+        F.when(F.col("topic") == PIPELINE_TOPIC, F.col("total_deals") == 0)
+        .when(F.col("topic") == WORK_ORDERS_TOPIC, F.col("total_work_orders") == 0)
+        .otherwise((F.col("total_deals") == 0) & (F.col("total_work_orders") == 0))
+    )
+    counted = answered.groupBy(F.to_date(F.date_trunc("week", "asked_at")).alias("week"), "topic").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if(empty).alias("empty_slice_questions")
+    )
+    return counted.select(
+        "week", "topic", F.col("questions").cast("long"), F.col("empty_slice_questions").cast("long"),
+        metrics.win_rate_pct(F.col("empty_slice_questions"), F.col("questions")).alias("empty_share_pct"),
     )
 
 

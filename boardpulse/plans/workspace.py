@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import shared_dir, spread_small_scan
 from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
 from ..sources.landed import good_page_items, load_newest_exports, loadable_exports, read_table, with_cell_map
@@ -93,7 +93,7 @@ class BoardWorkspace:
         """Clean rows of every good page of every export of the role's boards."""
         spec = spec or (WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS)
         boards_of_role = F.broadcast(self.role_table().filter(F.col("role") == role).select("board_id"))
-        items = self.table("board_items").join(boards_of_role, "board_id", "left_semi")
+        items = spread_small_scan(self.table("board_items").join(boards_of_role, "board_id", "left_semi"), "page_id")
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
         return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 

@@ -75,10 +75,11 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     give fewer scan tasks than the cluster has cores.
 
     A small file with a couple of row groups is read by a couple of tasks,
-    however much work per row follows (the item tables carry nested cell
-    arrays).  A large input already has at least one task per core and is
-    returned unchanged, so this never adds a shuffle at scale.  Only the
-    planned partition count is consulted; no data is read.
+    however much work per row follows.  Worth it only before heavy per-row
+    work (conforming items of every export); a large input already has at
+    least one task per core and is returned unchanged, so this never adds a
+    shuffle at scale.  Only the planned partition count is consulted; no
+    data is read.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

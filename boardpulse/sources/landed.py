@@ -18,11 +18,11 @@ board that holds a tenth of all rows never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..session import checked_broadcast, spread_small_scan
+from ..session import checked_broadcast
 
 LANDED_TABLES = (
     "boards", "board_columns", "board_pages", "board_items",
@@ -32,15 +32,9 @@ LANDED_TABLES = (
 ITEM_KEY = ("page_id", "item_id")
 
 
-# Key on which a landed table is spread over all cores when its files give
-# fewer scan tasks than there are cores (see spread_small_scan).
-SPREAD_KEYS = {"board_items": "page_id"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table, stored as ``<data_dir>/<name>.parquet``."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def bad_page(http_status: Column | None = None, errors: Column | None = None) -> Column:
@@ -232,14 +226,11 @@ def landing_health(pages: DataFrame, items: DataFrame) -> DataFrame:
         "page_id", "board_id", "export_id", "landed_at", "fetched_at", bad_page().alias("bad")
     )
     first_fetch = pages.groupBy("board_id", "export_id").agg(F.min("fetched_at").alias("first_fetch"))
-    # Earliest fetch of any later export of the same board; the per-export
-    # table is small (boards x exports), so the self-join stays cheap.
-    later = (
-        first_fetch.alias("a")
-        .join(first_fetch.alias("b"), (F.col("a.board_id") == F.col("b.board_id")) & (F.col("b.export_id") > F.col("a.export_id")))
-        .groupBy(F.col("a.board_id").alias("board_id"), F.col("a.export_id").alias("export_id"))
-        .agg(F.min("b.first_fetch").alias("next_fetch"))
-    )
+    # Earliest fetch of any later export of the same board: a running
+    # minimum over the exports newer than this one, on the small table of
+    # one row per board and export.
+    newer = Window.partitionBy("board_id").orderBy(F.col("export_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = first_fetch.select("board_id", "export_id", F.min("first_fetch").over(newer).alias("next_fetch"))
     page_stats = (
         flagged.join(checked_broadcast(later), ["board_id", "export_id"], "left")
         .groupBy("board_id", "export_id")

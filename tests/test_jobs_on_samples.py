@@ -112,3 +112,27 @@ def test_every_registered_job_runs_on_odd_rows(spark, data_root):
                  "conversation_context", "landing_health", "export_item_churn", "column_catalog"):
         getattr(jobs, name)(spark, odd).collect()
     streaming.question_stream_tags(spark, odd).collect()
+
+
+def test_question_coverage_matches_brute_force(spark, ws):
+    import datetime as dt
+
+    from boardpulse.operators import questions
+
+    log = ws.table("question_log")
+    got = {(r.week, r.topic): tuple(r)[2:] for r in questions.question_answer_coverage(log, ws.deals(), ws.work_orders()).collect()}
+    answered = questions.question_metrics(log, ws.deals(), ws.work_orders(), carry=("asked_at",)).collect()
+    expected = {}
+    for r in answered:
+        week = (r.asked_at - dt.timedelta(days=r.asked_at.weekday())).date()
+        if r.topic == "pipeline":
+            empty = r.total_deals == 0
+        elif r.topic == "work_orders":
+            empty = r.total_work_orders == 0
+        else:
+            empty = r.total_deals == 0 and r.total_work_orders == 0
+        n, e = expected.get((week, r.topic), (0, 0))
+        expected[(week, r.topic)] = (n + 1, e + int(empty))
+    assert {k: v[:2] for k, v in got.items()} == expected
+    for (n, e, pct) in got.values():
+        assert pct == round(100 * e / n, 1) or abs(pct - 100 * e / n) < 0.051
