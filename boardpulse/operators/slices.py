@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checked_broadcast
+from ..session import checked_broadcast, size_checked
 from .filters import matches_pattern
 
 SLICE_KEY = "_slice_key"
@@ -44,10 +44,18 @@ def slice_key(dims: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[_unset_if_empty(d).alias(d) for d in dims]))
 
 
-def pattern_matches(patterns: DataFrame, values: DataFrame, dim: str) -> DataFrame:
+def pattern_matches(patterns: DataFrame, values: DataFrame, dim: str, patterns_bounded: bool | None = None) -> DataFrame:
     """``(pattern, value)`` for every distinct pattern and distinct value of
-    ``dim`` where the value contains a case-insensitive match."""
-    p = checked_broadcast(patterns.select(F.col(dim).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct())
+    ``dim`` where the value contains a case-insensitive match.
+
+    ``patterns_bounded`` says the caller has already proven the patterns
+    table small enough to broadcast (True) or too large (False); with None
+    it is counted here."""
+    p = patterns.select(F.col(dim).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct()
+    if patterns_bounded is None:
+        p = checked_broadcast(p)
+    elif patterns_bounded:
+        p = F.broadcast(p)
     v = values.select(F.col(dim).alias("value")).filter(F.col("value").isNotNull()).distinct()
     return v.join(p, matches_pattern(F.col("value"), F.col("pattern")))
 
@@ -71,8 +79,11 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
     distinct = slices.select(*[_unset_if_empty(d).alias(d) for d in dims]).distinct()
     level = sum((F.when(F.col(d).isNull(), F.lit(bit[d])).otherwise(F.lit(0)) for d in dims), F.lit(0))
     distinct = distinct.select(*dims, level.alias("_level"), slice_key(dims).alias(SLICE_KEY))
-    distinct = checked_broadcast(distinct)
-    matches = {d: pattern_matches(distinct, facts, d) for d in pattern_dims}
+    distinct, bounded = size_checked(distinct)
+    distinct = F.broadcast(distinct) if bounded else distinct
+    # A dimension's patterns are a column of the distinct slices, so the
+    # slices' size check bounds them too; no second count is needed.
+    matches = {d: pattern_matches(distinct, facts, d, patterns_bounded=bounded) for d in pattern_dims}
 
     def cells_for(driver: str | None, rows: DataFrame) -> DataFrame:
         s = rows.alias("s")

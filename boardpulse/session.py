@@ -58,16 +58,23 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a derived table for broadcast only when its row count is within
-    ``max_rows``; a larger one is returned as is and joins by shuffle.
+def size_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` persisted (memory, spilling to disk), and whether its row count
+    is within ``max_rows``.
 
-    The table is persisted (memory, spilling to disk) before it is counted,
-    so the count and the join that follows compute it once; if an executor
-    holding it is lost, Spark recomputes the lost part from its lineage.
+    Persisting first means the count and the join that follows compute the
+    table once; if an executor holding it is lost, Spark recomputes the lost
+    part from its lineage.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return df, df.count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a derived table for broadcast only when its row count is within
+    ``max_rows``; a larger one is returned as is and joins by shuffle."""
+    df, small = size_checked(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
