@@ -97,8 +97,19 @@ class BoardWorkspace:
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
         return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 
+    def release(self) -> None:
+        """Unpersist the derived tables this workspace holds and forget them,
+        so the next use re-reads the landed tables."""
+        for value in self._memo.values():
+            if isinstance(value, DataFrame):
+                value.unpersist()
+        self._memo.clear()
+
     def refresh(self) -> str:
-        """Write a new snapshot run from the landed tables; returns its id."""
+        """Write a new snapshot run from the landed tables as they are now
+        (derived tables held from earlier reads are released first); returns
+        its id."""
+        self.release()
         run_id = snapshots.refresh(
             self.spark, self.table("boards"), self.table("board_pages"), self.table("board_items"),
             self.snapshot_root, roles=self.role_table(), loadable=self.loadable(),
