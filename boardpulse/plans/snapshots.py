@@ -53,7 +53,7 @@ def snapshot_frame(pages: DataFrame, items: DataFrame, roles: DataFrame, role: s
     """Clean table of every board with ``role``, from each board's newest
     complete export.  Items of other boards are dropped before the shuffle."""
     boards_of_role = F.broadcast(roles.filter(F.col("role") == role).select("board_id"))
-    role_items = spread_small_scan(items.join(boards_of_role, "board_id", "left_semi"), "page_id")
+    role_items = spread_small_scan(items.join(boards_of_role, "board_id", "left_semi"), "page_id", scan=items)
     # Alias picking strips and tests for blanks itself, so raw cell texts
     # do; repeated landings are identical, so they are collapsed after
     # conforming, on flat columns, within the join's page_id partitioning.

@@ -93,7 +93,8 @@ class BoardWorkspace:
         """Clean rows of every good page of every export of the role's boards."""
         spec = spec or (WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS)
         boards_of_role = F.broadcast(self.role_table().filter(F.col("role") == role).select("board_id"))
-        items = spread_small_scan(self.table("board_items").join(boards_of_role, "board_id", "left_semi"), "page_id")
+        scan = self.table("board_items")
+        items = spread_small_scan(scan.join(boards_of_role, "board_id", "left_semi"), "page_id", scan=scan)
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
         return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 

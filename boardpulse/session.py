@@ -77,18 +77,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if small else df
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a file scan on ``key`` over all cores when its files
-    give fewer scan tasks than the cluster has cores.
+def spread_small_scan(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over all cores when the file scan it
+    reads (``scan``, by default ``df`` itself) gives fewer scan tasks than
+    the cluster has cores.
 
     A small file with a couple of row groups is read by a couple of tasks,
     however much work per row follows.  Worth it only before heavy per-row
     work (conforming items of every export); a large input already has at
     least one task per core and is returned unchanged, so this never adds a
-    shuffle at scale.  Only the planned partition count is consulted; no
-    data is read.
+    shuffle at scale.  Only the planned partition count of the plain scan
+    is consulted (it has no exchange, so nothing runs); no data is read.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(2 * cores, key)
