@@ -351,9 +351,7 @@ def report_json(spark, data_dir):
     """Quality report rows as JSON documents, also written as JSON lines."""
     ws = _ws(spark, data_dir)
     docs = sinks.report_json(quality_report(spark, data_dir), "table_name")
-    path = _output_path(ws, "quality_report_json")
-    sinks.write_json_lines(docs, path)
-    return docs
+    return sinks.write_documents(docs, _output_path(ws, "quality_report_json"))
 
 
 # ------------------------------------------------------------------ reports
@@ -385,8 +383,7 @@ def leadership_pack_export(spark, data_dir):
     """The leadership pack as one JSON document, also written as a file."""
     ws = _ws(spark, data_dir)
     doc = reports.leadership_document(reports.leadership_pack(ws.deals(), ws.work_orders()))
-    sinks.write_json_lines(doc, _output_path(ws, "leadership_pack"))
-    return doc
+    return sinks.write_documents(doc, _output_path(ws, "leadership_pack"))
 
 
 def saved_filter_reports(spark, data_dir):
@@ -424,8 +421,7 @@ def question_batch_answers(spark, data_dir):
         ws.table("question_log"), ws.deals(), ws.work_orders(),
         quality.quality_report(ws.work_orders(), ws.deals(), WORK_ORDERS, DEALS),
     )
-    sinks.write_json_lines(answers, _output_path(ws, "question_answers"))
-    return answers
+    return sinks.write_documents(answers, _output_path(ws, "question_answers"))
 
 
 def conversation_context(spark, data_dir):

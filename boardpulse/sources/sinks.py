@@ -24,3 +24,14 @@ def report_json(df: DataFrame, key: str) -> DataFrame:
 def write_json_lines(docs: DataFrame, path: str, doc_col: str = "doc") -> None:
     """Write one JSON document per line (text files) to a new folder."""
     docs.select(doc_col).write.mode("errorifexists").text(path)
+
+
+def write_documents(docs: DataFrame, path: str, doc_col: str = "doc") -> DataFrame:
+    """Write ``docs`` once as a parquet table under ``path/table`` and its
+    documents as JSON lines under ``path/json`` (made from the written table,
+    so the documents are computed once), and return the written table."""
+    table = f"{path}/table"
+    docs.write.mode("errorifexists").parquet(table)
+    written = docs.sparkSession.read.parquet(table)
+    write_json_lines(written, f"{path}/json", doc_col)
+    return written
