@@ -178,8 +178,8 @@ CONTEXT_CHUNK_TURNS = 1 << 14
 def kept_messages(messages: DataFrame) -> DataFrame:
     """One message per ``(conv_id, turn)``: logged-twice copies collapse, and
     of different rows sharing a turn the one with the latest ``sent_at``
-    (then the greatest text) is kept.  A hash aggregate with map-side
-    partial results, so many copies of one message never meet in one task."""
+    (then the greatest text) is kept.  An aggregate with map-side partial
+    results, so many copies of one message never meet in one task."""
     best = F.max(F.struct("sent_at", "text", "role")).alias("m")
     return messages.groupBy("conv_id", F.col("turn").cast("int").alias("turn")).agg(best).select(
         "conv_id", "turn", F.col("m.role").alias("role"), F.col("m.text").alias("text")
@@ -193,8 +193,9 @@ def conversation_context(messages: DataFrame, history: int = 6, chunk_turns: int
     Conversations are cut into chunks of ``chunk_turns`` turns and the
     sliding window runs per chunk.  The few rows a chunk's first messages
     need from earlier chunks (the ``history`` largest turns before the chunk)
-    are found on turn numbers alone, fetched, and added to the chunk as
-    carried rows; they feed the window but are not reported themselves.
+    are found on turn numbers alone; those messages are then emitted into
+    the chunks they feed as carried rows, which enter the window but are not
+    reported themselves.
     """
     kept = kept_messages(messages).withColumn("chunk", F.floor(F.col("turn") / F.lit(chunk_turns)).cast("long"))
 
