@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, spread_small_scan
-from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
+from ..sources.boards import WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
 from ..sources.landed import good_page_items, load_newest_exports, loadable_exports, read_table, with_cell_map
 from . import snapshots
