@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..operators.questions import tagged_questions
+from ..operators.questions import QUESTION_TAGS_SQL, QUESTION_TOPICS_SQL, tagged_questions
 
 
 def tag_stream(questions: DataFrame) -> DataFrame:
@@ -39,3 +39,13 @@ def run_question_tagging(spark: SparkSession, source_dir: str, schema: StructTyp
     )
     query.awaitTermination()
     return query
+
+
+# DuckDB SQL stating the drained result: every logged question with its
+# tags and topic (question ids are unique in the log).
+QUESTION_STREAM_TAGS_SQL = f"""
+WITH tags AS ({QUESTION_TAGS_SQL}),
+topics AS ({QUESTION_TOPICS_SQL})
+SELECT question_id, tags.sector, tags.quarter, tags.status, topics.topic
+FROM tags JOIN topics USING (question_id)
+"""
