@@ -212,6 +212,43 @@ def alias_coalesce(spark, data_dir):
     return picked.dropDuplicates(["page_id", "item_id"])
 
 
+# DuckDB SQL stating the picked value alias of every distinct item: the
+# last cell under each key (title, else cell id), then the first usable
+# alias in order.  The white-space class is the one strip_ws removes.
+ALIAS_COALESCE_SQL = r"""
+WITH items AS (
+  SELECT DISTINCT ON (page_id, item_id) page_id, item_id, column_values FROM board_items
+),
+cells AS (
+  SELECT page_id, item_id, unnest(column_values) AS cv, generate_subscripts(column_values, 1) AS pos FROM items
+),
+last_cells AS (
+  SELECT page_id, item_id, coalesce(cv.column.title, cv.id) AS k, cv.text AS text
+  FROM cells
+  WHERE coalesce(cv.column.title, cv.id) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY page_id, item_id, coalesce(cv.column.title, cv.id) ORDER BY pos DESC) = 1
+),
+aliases(alias, alias_rank) AS (VALUES ALIAS_ROWS),
+stripped AS (
+  SELECT c.page_id, c.item_id, a.alias, a.alias_rank, regexp_replace(c.text,
+    '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+    '', 'g') AS s
+  FROM last_cells c JOIN aliases a ON c.k = a.alias
+  WHERE c.text IS NOT NULL
+),
+best AS (
+  SELECT page_id, item_id, arg_min(alias, alias_rank) AS picked_title, arg_min(s, alias_rank) AS picked
+  FROM stripped
+  WHERE s NOT IN ('', 'None', 'null', 'N/A', '-', 'NONE')
+  GROUP BY ALL
+)
+SELECT i.page_id, i.item_id, b.picked_title, b.picked
+FROM items i LEFT JOIN best b USING (page_id, item_id)
+""".replace("ALIAS_ROWS", ", ".join(
+    "('" + a.replace("'", "''") + f"', {i})" for i, a in enumerate(VALUE_ALIASES)
+))
+
+
 def impute_by_priority(spark, data_dir):
     ws = _ws(spark, data_dir)
     clean = conform(_deal_input(ws), DEALS, keep=("page_id", "item_id"), with_picks=True)
