@@ -18,7 +18,7 @@ BASE, MIX, SPREAD = U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9), U(0x94D049BB13
 BASE_INVERSE = U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 # Text bytes worked on at once; bounds the memory of the arrays below.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 

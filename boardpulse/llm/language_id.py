@@ -35,7 +35,7 @@ EPOCHS = 3
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.1
 
 # Texts counted at once; bounds the dense table of their counts.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 64
 
 
 @lru_cache(maxsize=1)
@@ -118,17 +118,17 @@ def labelled_sample(docs: DataFrame, size: int) -> list[tuple[str, np.ndarray, n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches):
-            langs = part.column("lang").to_pylist()
+            langs, order = part.column("lang").to_pylist(), part.column("order").to_pylist()
             for first, counts, letters in gram_counts(data, offsets):
-                rows = [(langs[first + i], np.flatnonzero(c)) for i, c in enumerate(counts) if letters[i]]
-                values = [c[np.flatnonzero(c)] for i, c in enumerate(counts) if letters[i]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x for x, _ in rows], pa.string()), pa.array([x for _, x in rows], pa.list_(pa.int64())), pa.array(values, pa.list_(pa.int64()))], ["lang", "features", "counts"]
-                )
+                for i in np.flatnonzero(letters).tolist():
+                    features = np.flatnonzero(counts[i]).astype("<i4")
+                    row = {"order": order[first + i], "lang": langs[first + i], "features": features.tobytes(), "counts": counts[i, features].astype("<i4").tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], schema)
 
-    rows = chosen.select("lang", "text").mapInArrow(count, "lang string, features array<long>, counts array<long>").toArrow()
-    found = [(lang, np.array(f), np.array(c)) for lang, f, c in zip(*(rows.column(i).to_pylist() for i in range(3)))]
-    return sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tolist(), x[2].tolist()))
+    schema = pa.schema([("order", pa.int64()), ("lang", pa.string()), ("features", pa.binary()), ("counts", pa.binary())])
+    rows = chosen.select("lang", "text", F.xxhash64("doc_id", "text").alias("order")).mapInArrow(count, "order long, lang string, features binary, counts binary").toPandas()
+    rows = rows.sort_values(["order", "lang"])
+    return [(lang, np.frombuffer(f, dtype="<i4"), np.frombuffer(c, dtype="<i4")) for lang, f, c in zip(rows["lang"], rows["features"], rows["counts"])]
 
 
 @dataclass
@@ -174,7 +174,7 @@ def fitted(sample: list[tuple[str, np.ndarray, np.ndarray]], texts: int, frequen
     examples = []
     for lang, features, counts in sample:
         vector = counts * inverse[features]
-        examples.append((languages.index(lang), np.append(features, FEATURES), np.append(vector / np.linalg.norm(vector), 1.0)))
+        examples.append((languages.index(lang), np.append(features, FEATURES), np.append(vector / np.linalg.norm(vector), 1.0).astype(np.float32)))
     order = np.random.default_rng(seed).permutation(len(examples))
     held = int(len(order) * CALIBRATION_SHARE)
     calibration, training = order[:held], order[held:]

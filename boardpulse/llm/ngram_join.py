@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardpulse.llm.hashing import SPACED_WORDS, U, distinct_per_row, list_column, mixed, shingles, text_chunks, words
@@ -86,7 +86,8 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
             # a partner shares at least percent of the set, so it is in one of the other lists and one more
             merged = count - -(-count * percent // 100) + 1
             place = np.arange(len(values)) - np.repeat(np.cumsum(count) - count, count)
-            fresh = np.array([n > 0 and node not in seen and not seen.add(node) for n, node in zip(count.tolist(), nodes.tolist())], dtype=bool)
+            named = part.column("doc_id").is_valid().to_numpy(zero_copy_only=False) & (count > 0)
+            fresh = np.array([known and node not in seen and not seen.add(node) for known, node in zip(named.tolist(), nodes.tolist())], dtype=bool)
             keep = (place < merged[rows]) & fresh[rows]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(count.astype(np.int64)), pa.array(nodes.view(np.int64), mask=count == 0), list_column(rows[keep], values[order][keep], len(part))],
@@ -96,22 +97,26 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(choose, "doc_id long, n_shingles long, node long, merged array<long>")
 
 
-def full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets, sorted, of the texts behind ``nodes``."""
-    mask = docs.sparkSession.sparkContext.broadcast(key_mask(nodes, "node"))
+def full_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets, sorted, of the texts in ``pairs``.  Only one
+    text is read for each, and no other is hashed again."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    readers = staged(texts.select("node", "doc_id").join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-readers")
+    mask = docs.sparkSession.sparkContext.broadcast(key_mask(readers, "doc_id"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for part, data, offsets in text_chunks(batches):
+        for part, data, offsets in text_chunks(asked_rows(batches, mask.value)):
             rows, values, count, found = shingle_sets(len(part), data, offsets, size)
-            asked = (count > 0) & mask.value[found.view(np.int64) % len(mask.value)]
-            asked &= np.array([bool(a) and node not in seen and not seen.add(node) for a, node in zip(asked.tolist(), found.tolist())], dtype=bool)
-            keep = asked[rows]
-            sets = list_column(rows[keep], values[keep], len(part))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), sets], ["node", "shingles"]).filter(pa.array(asked))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64)), list_column(rows, values, len(part))], ["doc_id", "node", "shingles"])
+
+    sets = docs.mapInArrow(collect, "doc_id long, node long, shingles array<long>").join(readers, ["node", "doc_id"], "left_semi")
+    return staged(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
+
 
-    sets = docs.mapInArrow(collect, "node long, shingles array<long>").join(nodes, "node", "left_semi")
-    return staged(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+def asked_rows(batches: Iterator[pa.RecordBatch], mask: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
+        yield batch.filter(pa.array(mask[doc % len(mask)]))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,16 +152,13 @@ def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCE
     ``component_id``, the smallest ``doc_id`` that links lead to."""
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     texts = staged(short_lists(docs, size, percent), "short-lists")
-    members = texts.select(F.col("n_shingles").cast("int").alias("size"), "node", F.posexplode("merged").alias("place", "shingle"))
-    several = members.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("shingle")
-    members = staged(members.join(several, "shingle").dropDuplicates(["shingle", "node"]), "merged-lists")
-    sets = full_sets(docs, members.select("node").distinct(), size)
-
+    members, of_two = merged_lists(texts, percent)
     links, groups = None, None
     for step in ("common", "largest", "rest"):
         current = members.withColumn("group", F.col("node")).withColumn("members", F.lit(1)) if groups is None else in_groups(members, groups)
-        pairs = staged(remaining_pairs(current, percent) if step == "rest" else pairs_with_one(current, percent, step), "pairs")
-        found = staged(similar(pairs, sets, percent), "links")
+        pairs = remaining_pairs(current, percent) if step == "rest" else pairs_with_one(current, percent, step)
+        pairs = staged(pairs if links is not None else pairs.union(of_two).distinct(), "pairs")
+        found = staged(similar(pairs, full_sets(docs, texts, pairs, size), percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
 
@@ -165,6 +167,24 @@ def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCE
     return texts.join(named, "node", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def merged_lists(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The members of short lists with three texts or more, and the pairs of
+    those with two.  Most lists hold one text and go first; those of two, most
+    of the others, are settled while their members are together."""
+    each = texts.select(F.col("n_shingles").cast("int").alias("size"), "node", F.posexplode("merged").alias("place", "shingle"))
+    several = each.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
+    together = Window.partitionBy("shingle")
+    member = F.struct("node", "size", "place")
+    lists = (
+        each.join(several, "shingle")
+        .dropDuplicates(["shingle", "node"])
+        .select("shingle", member.alias("x"), F.lead(member).over(together.orderBy("node")).alias("y"), F.count("*").over(together).alias("texts"))
+        .where((F.col("texts") > 2) | ((F.col("texts") == 2) & may_link(percent)))
+    )
+    lists = staged(lists.select("texts", "shingle", "x.*", F.col("y.node").alias("next")), "merged-lists")
+    return lists.where("texts > 2").drop("texts", "next"), lists.where("texts = 2").select(F.col("node").alias("a"), F.col("next").alias("b")).distinct()
+
+
 def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The lists that still hold several groups."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
