@@ -64,7 +64,7 @@ def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences of ``text``, in order."""
     ended = F.regexp_replace(F.lower(text), r"[.;:!?]+[ \t]+", "\n")
     plain = F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " ")
-    known = F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda s: s.isin(*sentences.values()))
+    known = F.filter(F.transform(F.split(plain, "\n"), lambda s: F.trim(s)), lambda s: s.isin(*sentences.values()))
     names = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
     return F.transform(known, lambda s: names[s])
 
