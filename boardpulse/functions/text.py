@@ -93,11 +93,6 @@ def title_case(col: Column) -> Column:
     )
 
 
-def clean_text_column(df, column: str, out: str | None = None, tokens=TEXT_NULL_TOKENS):
-    """DataFrame form of :func:`clean_text` for one column."""
-    return df.withColumn(out or column, clean_text(F.col(column), tokens))
-
-
 # DuckDB SQL stating the cleaned form of every distinct cell text.  The
 # white-space class is the one strip_ws removes.
 CLEAN_TEXT_SQL = r"""

@@ -2,7 +2,7 @@
 and returns the job's result as a DataFrame.
 
 Jobs that report on the clean tables read the current written snapshot of
-the folder's workspace (refreshed once per session), so a batch of reports
+the folder's workspace (refreshed when the landed files change), so a batch of reports
 shares one cleaning pass.  Parameters that a job fixes here (a filter set,
 a pattern) are the defaults of the underlying library functions' callers;
 use the operator modules directly for other values.
@@ -26,7 +26,6 @@ from .plans.conform import conform
 from .plans.snapshots import new_run_id
 from .plans.specs import DEALS, WORK_ORDERS
 from .plans.workspace import BoardWorkspace, workspace
-from .session import checked_broadcast
 from .sources import landed, sinks
 from .sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
 
@@ -35,6 +34,7 @@ STATUS_PATTERN = "open"
 QUARTER = "Q3 2025"
 COMBINED_FILTERS = {"sector": "energy", "status": "open", "quarter": "Q3 2025", "owner": "KAM_0", "customer": "ACCT-00"}
 SLICE_FILTERS = {"sector": "energy", "quarter": "Q3 2025"}
+SUMMARY_FILTERS = {"sector": "energy", "owner": "KAM_0"}
 VALUE_ALIASES = WORK_ORDERS.aliases("value")
 
 
@@ -50,7 +50,7 @@ def _output_path(ws: BoardWorkspace, name: str) -> str:
 
 def board_export_scan(spark, data_dir):
     ws = _ws(spark, data_dir)
-    return landed.export_scan(ws.table("board_pages"), ws.table("board_items"))
+    return landed.export_scan(ws.table("board_pages"), landed.read_table(spark, data_dir, "board_items", raw_cells=True))
 
 
 def page_error_check(spark, data_dir):
@@ -73,12 +73,9 @@ def column_catalog(spark, data_dir):
 
 
 def board_export_load(spark, data_dir):
-    """Loaded items of every board's newest complete export, written as a
-    new load folder and read back."""
-    ws = _ws(spark, data_dir)
-    path = _output_path(ws, "loaded_items")
-    ws.loaded_items().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write the items of every board's newest complete export, and beside
+    them the boards refused for a bad page; returns the items."""
+    return _ws(spark, data_dir).load()
 
 
 def refused_board_history(spark, data_dir):
@@ -99,24 +96,31 @@ def export_item_churn(spark, data_dir):
 
 # ------------------------------------------------------------------ snapshots
 
+def _refreshed(spark, data_dir) -> BoardWorkspace:
+    ws = _ws(spark, data_dir)
+    ws.refresh()
+    return ws
+
+
 def work_orders_snapshot(spark, data_dir):
-    return _ws(spark, data_dir).work_orders()
+    """Write fresh snapshots; returns the work orders."""
+    return _refreshed(spark, data_dir).work_orders()
 
 
 def deals_snapshot(spark, data_dir):
-    return _ws(spark, data_dir).deals()
+    """Write fresh snapshots; returns the deals."""
+    return _refreshed(spark, data_dir).deals()
 
 
 def snapshot_refresh(spark, data_dir):
-    """Manifest of the session's snapshot run: per board with a role, the
-    export loaded, whether it loaded and the rows written."""
-    return _ws(spark, data_dir).snapshot("manifest")
+    """Write fresh snapshots; returns, per board with a role, the export
+    loaded, whether it loaded and the rows written."""
+    return _refreshed(spark, data_dir).snapshot("manifest")
 
 
 def board_refresh(spark, data_dir):
     """Write a fresh snapshot run and return its headline scorecard."""
-    ws = _ws(spark, data_dir)
-    ws.refresh()
+    ws = _refreshed(spark, data_dir)
     return metrics.headline_kpis(ws.work_orders(), ws.deals())
 
 
@@ -170,7 +174,7 @@ def _amount_texts(ws: BoardWorkspace) -> DataFrame:
     numbers = ws.table("board_columns").filter(F.col("type") == "numbers").select("board_id", F.col("column_id").alias("id")).distinct()
     cells = _all_cells(ws).select("board_id", "id", F.col("text").alias("raw")).filter(F.col("raw").isNotNull())
     # board_columns is the catalog's column list (one row per board column).
-    return cells.join(checked_broadcast(numbers), ["board_id", "id"], "left_semi").select("raw").distinct()
+    return cells.join(numbers, ["board_id", "id"], "left_semi").select("raw").distinct()
 
 
 def standardize_amounts(spark, data_dir):
@@ -263,9 +267,7 @@ def _deal_input(ws: BoardWorkspace) -> DataFrame:
 
 
 def _role_input(ws: BoardWorkspace, role: str) -> DataFrame:
-    boards_of_role = F.broadcast(ws.role_table().filter(F.col("role") == role).select("board_id"))
-    items = ws.table("board_items").join(boards_of_role, "board_id", "left_semi")
-    return landed.load_newest_exports(ws.table("board_pages"), items, ws.loadable())
+    return ws.loaded_items(role)
 
 
 # ------------------------------------------------------------------ filters
@@ -340,8 +342,8 @@ def headline_kpis(spark, data_dir):
 def top_k_groups(spark, data_dir):
     deals = _ws(spark, data_dir).deals().filter(F.col("owner").isNotNull())
     totals = deals.groupBy("status", "owner").agg(
-        F.count("name").alias("count"), F.sum(metrics.money(F.col("value"))).alias("_t")
-    ).select("status", "owner", "count", F.coalesce("_t", F.lit(0).cast(metrics.MONEY)).cast("double").alias("total_value"))
+        F.count("name").alias("count"), metrics.money_sum(F.col("value")).alias("_t")
+    ).select("status", "owner", "count", metrics.money_total(F.col("_t")).alias("total_value"))
     return metrics.top_groups_per_list(totals, "status", "owner").select("status", "rank", "owner", "count", "total_value")
 
 
@@ -401,6 +403,17 @@ def work_order_report(spark, data_dir):
     return reports.work_order_breakdowns(_ws(spark, data_dir).work_orders(), SLICE_FILTERS)
 
 
+def slice_report_summary(spark, data_dir):
+    """Figures, missing counts and filters of one slice of both tables."""
+    ws = _ws(spark, data_dir)
+    return reports.slice_report_summary(ws.deals(), ws.work_orders(), SUMMARY_FILTERS)
+
+
+def rejected_filter_patterns(spark, data_dir):
+    """Saved filter entries that aren't valid patterns, for their owners to mend."""
+    return filters.rejected_patterns(_ws(spark, data_dir).table("filter_sets"))
+
+
 def cross_summary(spark, data_dir):
     ws = _ws(spark, data_dir)
     return reports.cross_summary(ws.deals(), ws.work_orders(), SLICE_FILTERS)

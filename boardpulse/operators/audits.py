@@ -14,7 +14,6 @@ from ..functions.text import AMOUNT_NULL_TOKENS, DATE_NULL_TOKENS
 from ..plans.conform import picked_title_columns
 from ..plans.specs import DEALS, WORK_ORDERS, TableSpec
 from ..sources.landed import bad_page
-from ..session import checked_broadcast
 from . import metrics
 
 
@@ -77,9 +76,7 @@ def status_label_audit(clean_with_picks: DataFrame, spec: TableSpec) -> DataFram
 def funnel_by_export(deals_all_exports: DataFrame, pages: DataFrame) -> DataFrame:
     """Funnel scorecard per export run.  A board whose pages in an export
     include a bad page contributes nothing to that export."""
-    refused = checked_broadcast(
-        pages.filter(bad_page()).select("board_id", "export_id").distinct()
-    )
+    refused = pages.filter(bad_page()).select("board_id", "export_id").distinct()
     contributing = deals_all_exports.join(refused, ["board_id", "export_id"], "left_anti")
     return contributing.groupBy("export_id").agg(*metrics.deal_parts()).select("export_id", *metrics.deal_summary_columns())
 
@@ -122,7 +119,7 @@ def alias_title_drift(pages: DataFrame, items: DataFrame, specs=(WORK_ORDERS, DE
         .distinct()
     )
     order = Window.partitionBy("board_id").orderBy("export_id")
-    pairs = checked_broadcast(
+    pairs = (
         titles.select("board_id", "export_id").distinct()
         .withColumn("previous_export", F.lag("export_id").over(order))
         .filter(F.col("previous_export").isNotNull())

@@ -33,6 +33,17 @@ def matches_pattern(value: Column, pattern: Column | str) -> Column:
     return F.coalesce(F.rlike(value, F.concat(F.lit(_CASE_FOLD), pattern)), F.lit(False))
 
 
+def compiles(pattern: Column) -> Column:
+    """Whether a text is a valid regular expression."""
+    return F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
+def rejected_patterns(filter_sets: DataFrame) -> DataFrame:
+    """Saved filter entries that aren't valid regular expressions and so select nothing."""
+    entries = F.inline(F.array(*(F.struct(F.lit(k).alias("filter"), F.col(k).alias("pattern")) for k in PATTERN_KEYS)))
+    return filter_sets.select("filter_id", "created_by", entries).filter((F.col("pattern") != "") & ~compiles(F.col("pattern")))
+
+
 def is_set(value) -> bool:
     return value is not None and value != ""
 
@@ -76,4 +87,4 @@ def filter_quarter(df: DataFrame, quarter: str | None) -> DataFrame:
 def filters_applied(filters: Mapping | None) -> str:
     """``none``, or the set filters as key-sorted JSON."""
     applied = set_filters(filters)
-    return json.dumps(dict(sorted(applied.items())), ensure_ascii=False) if applied else "none"
+    return json.dumps(dict(sorted(applied.items())), ensure_ascii=False, separators=(",", ":")) if applied else "none"

@@ -4,7 +4,8 @@ Every scorecard is built from additive parts -- row counts and exact
 decimal sums -- so the same definitions serve a whole table, one slice, one
 row per key (``groupBy``) and pre-aggregated cubes that are summed again
 later.  Money is summed as ``decimal(38,6)``: distributed double sums depend
-on the order of addition, exact ones do not.
+on the order of addition, exact ones do not.  Amounts too large for that,
+such as the digits of a long note, are summed beside them as doubles.
 """
 
 from __future__ import annotations
@@ -27,8 +28,19 @@ DEAL_SUMMARY_COLUMNS = (
 WORK_ORDER_SUMMARY_COLUMNS = ("total_work_orders", "total_value", "avg_value")
 
 
-def money(col: Column) -> Column:
-    return col.cast(MONEY)
+# Amounts from here on are summed as doubles; a million million smaller ones still fit a decimal.
+EXACT_BELOW = 1e20
+
+
+def money_sum(value: Column) -> Column:
+    """Sum of amounts in two parts: ``exact`` and ``large``."""
+    fits = F.abs(value) < EXACT_BELOW
+    return F.struct(F.sum(F.when(fits, value).cast(MONEY)).alias("exact"), F.sum(F.when(~fits, value)).alias("large"))
+
+
+def money_total(total: Column) -> Column:
+    """Both parts of a money sum as one number; 0 for no rows."""
+    return F.coalesce(total["exact"], F.lit(0).cast(MONEY)).cast("double") + F.coalesce(total["large"], F.lit(0.0))
 
 
 # ---------------------------------------------------------------- additive parts
@@ -44,10 +56,10 @@ def deal_parts(status: Column | None = None, value: Column | None = None) -> lis
         F.count_if(is_open).alias("p_open"),
         F.count_if(is_won).alias("p_won"),
         F.count_if(status == LOST_STATUS).alias("p_lost"),
-        F.sum(money(value)).alias("p_value"),
+        money_sum(value).alias("p_value"),
         F.count(value).alias("p_valued"),
-        F.sum(F.when(is_open, money(value))).alias("p_open_value"),
-        F.sum(F.when(is_won, money(value))).alias("p_won_value"),
+        money_sum(F.when(is_open, value)).alias("p_open_value"),
+        money_sum(F.when(is_won, value)).alias("p_won_value"),
     ]
 
 
@@ -56,7 +68,7 @@ def work_order_parts(value: Column | None = None) -> list[Column]:
     value = F.col("value") if value is None else value
     return [
         F.count(F.lit(1)).alias("p_rows"),
-        F.sum(money(value)).alias("p_value"),
+        money_sum(value).alias("p_value"),
         F.count(value).alias("p_valued"),
     ]
 
@@ -67,20 +79,27 @@ WORK_ORDER_PART_NAMES = ("p_rows", "p_value", "p_valued")
 
 def resum_parts(names: Sequence[str]) -> list[Column]:
     """Aggregate parts that were already aggregated (sums of sums)."""
-    return [F.sum(n).alias(n) for n in names]
+    def again(n: str) -> Column:
+        if not n.endswith("value"):
+            return F.sum(n)
+        return F.struct(F.sum(F.col(n)["exact"]).cast(MONEY).alias("exact"), F.sum(F.col(n)["large"]).alias("large"))
+
+    return [again(n).alias(n) for n in names]
 
 
 # ---------------------------------------------------------------- derived figures
 
 def rounded_money(total: Column) -> Column:
-    """Exact sum rounded half-to-even to two decimals; 0 for no rows."""
-    return F.coalesce(F.bround(total, 2), F.lit(0).cast(MONEY)).cast("double")
+    """Money sum rounded half-to-even to two decimals; 0 for no rows."""
+    exact = F.coalesce(F.bround(total["exact"], 2), F.lit(0).cast(MONEY)).cast("double")
+    return F.when(total["large"].isNull(), exact).otherwise(money_total(total))
 
 
 def rounded_mean(total: Column, n: Column) -> Column:
     """Mean rounded to two decimals; NULL without values or when exactly 0."""
-    mean = F.bround(total.cast("decimal(38,12)") / n, 2)
-    return F.when((n > 0) & (mean != 0), mean.cast("double"))
+    exact = F.bround(total["exact"].try_cast("decimal(38,12)") / n, 2).cast("double")
+    mean = F.when(total["large"].isNull() & exact.isNotNull(), exact).otherwise(F.round(money_total(total) / n, 2))
+    return F.when((n > 0) & (mean != 0), mean)
 
 
 def win_rate_pct(won: Column, total: Column) -> Column:
@@ -153,8 +172,8 @@ def group_totals(df: DataFrame, key: str, count_name: str = "count") -> DataFram
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count("name").alias(count_name), F.sum(money(F.col("value"))).alias("_total"))
-        .select(key, count_name, F.coalesce("_total", F.lit(0).cast(MONEY)).cast("double").alias("total_value"))
+        .agg(F.count("name").alias(count_name), money_sum(F.col("value")).alias("_total"))
+        .select(key, count_name, money_total(F.col("_total")).alias("total_value"))
     )
 
 
@@ -186,7 +205,7 @@ def multi_breakdown(df: DataFrame, keys: Sequence[str], count_name: str = "count
     gid = F.grouping_id(*keys)
     # Bit i (from the left) of grouping_id is 1 when keys[i] is rolled up.
     grouped = df.groupingSets([[k_] for k_ in keys], *keys).agg(
-        F.count("name").alias("count"), F.sum(money(F.col("value"))).alias("_total"), gid.alias("_gid")
+        F.count("name").alias("count"), money_sum(F.col("value")).alias("_total"), gid.alias("_gid")
     )
     n = len(keys)
     which = None
@@ -200,7 +219,7 @@ def multi_breakdown(df: DataFrame, keys: Sequence[str], count_name: str = "count
         which.alias("breakdown"),
         key_value.cast("string").alias("key"),
         F.col("count"),
-        F.coalesce("_total", F.lit(0).cast(MONEY)).cast("double").alias("total_value"),
+        money_total(F.col("_total")).alias("total_value"),
     ).filter(F.col("key").isNotNull())
     ranked = top_groups_per_list(totals, "breakdown", "key", k)
     return ranked.select("breakdown", "rank", "key", F.col("count").alias(count_name), "total_value")
@@ -211,16 +230,16 @@ def multi_breakdown(df: DataFrame, keys: Sequence[str], count_name: str = "count
 def headline_kpis(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
     """Unfiltered scorecard: row counts, value totals in rupee units, open
     deals and win rate; a total or rate not above 0 shows ``N/A``."""
-    wo = work_orders.agg(F.count(F.lit(1)).alias("work_order_count"), F.sum(money(F.col("value"))).alias("wo_total"))
+    wo = work_orders.agg(F.count(F.lit(1)).alias("work_order_count"), money_sum(F.col("value")).alias("wo_total"))
     dl = deals.agg(
         F.count(F.lit(1)).alias("deal_count"),
-        F.sum(money(F.col("value"))).alias("deal_total"),
+        money_sum(F.col("value")).alias("deal_total"),
         F.count_if(F.col("status").isin(*OPEN_STATUSES)).alias("open_deals"),
         F.count_if(F.col("status") == WON_STATUS).alias("won"),
     )
 
     def rupees(total: Column) -> Column:
-        t = F.coalesce(total, F.lit(0).cast(MONEY)).cast("double")
+        t = money_total(total)
         return F.when(t > 0, format_inr(t)).otherwise(F.lit("N/A"))
 
     rate = F.when(F.col("deal_count") > 0, F.col("won") / F.col("deal_count") * 100)

@@ -234,12 +234,9 @@ def conversation_context(messages: DataFrame, history: int = 6, chunk_turns: int
 
 def question_topic_trend(questions: DataFrame) -> DataFrame:
     """Questions and distinct askers per day and topic."""
-    topics = question_topics(questions).select("question_id", "topic")
-    return (
-        questions.select("question_id", "user_id", F.to_date("asked_at").alias("day"))
-        .join(topics, "question_id")
-        .groupBy("day", "topic")
-        .agg(F.count(F.lit(1)).alias("questions"), F.count_distinct("user_id").alias("askers"))
+    days = questions.withColumn("day", F.to_date("asked_at"))
+    return tagged_questions(days).groupBy("day", "topic").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_distinct("user_id").alias("askers")
     )
 
 

@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import format_date
+from ..plans.specs import DEALS, WORK_ORDERS
 from . import metrics
-from .filters import DEAL_FILTER_KEYS, WORK_ORDER_FILTER_KEYS, filter_deals, filter_work_orders, filters_applied
+from .filters import filter_deals, filter_work_orders, filters_applied
+from .quality import slice_missing_counts
 from .slices import attach, slice_parts
 
 DEAL_BREAKDOWNS = ("status", "sector", "owner")
@@ -18,9 +19,6 @@ WORK_ORDER_BREAKDOWNS = ("status", "sector", "customer")
 DEAL_BREAKDOWN_NAMES = {"status": "deals_by_status", "sector": "deals_by_sector", "owner": "deals_by_owner"}
 WORK_ORDER_BREAKDOWN_NAMES = {"status": "work_orders_by_status", "sector": "work_orders_by_sector", "customer": "top_customers"}
 
-EMPTY_DEALS_ERROR = "No deals data available"
-EMPTY_WORK_ORDERS_ERROR = "No work orders data available"
-
 
 def _named(breakdowns: DataFrame, names: Mapping[str, str]) -> DataFrame:
     label = None
@@ -42,38 +40,32 @@ def work_order_breakdowns(work_orders: DataFrame, filters: Mapping | None = None
     return _named(metrics.multi_breakdown(sliced, WORK_ORDER_BREAKDOWNS), WORK_ORDER_BREAKDOWN_NAMES)
 
 
-def deal_funnel_report_summary(deals: DataFrame, filters: Mapping | None = None) -> DataFrame:
-    """The slice's funnel scorecard, its missing counts, and an ``error``
-    column that reports an empty deals table (the figures are then zeros)."""
-    sliced = filter_deals(deals, filters)
-    whole = deals.agg(F.count(F.lit(1)).alias("_table_rows"))
-    summary = sliced.agg(
-        *metrics.deal_parts(),
-        F.count_if(F.col("value").isNull()).alias("missing_values"),
-        F.count_if(format_date(F.col("close_date")).isNull()).alias("missing_dates"),
+def slice_report_summary(deals: DataFrame, work_orders: DataFrame, filters: Mapping | None = None) -> DataFrame:
+    """One row per table: the slice's figures and missing counts, all filters
+    asked for, and an ``error`` instead when the whole table is empty.  A
+    table that the filters leave nothing of is no error."""
+    d, w = filter_deals(deals, filters), filter_work_orders(work_orders, filters)
+    missing = slice_missing_counts(d, w, DEALS, WORK_ORDERS)
+    funnel = d.agg(*metrics.deal_parts()).select(
+        F.lit(DEALS.table_name).alias("table_name"), *metrics.deal_summary_columns()
+    ).withColumnsRenamed({"total_pipeline_value": "total_value", "avg_deal_size": "avg_value"})
+    orders = w.agg(*metrics.work_order_parts()).select(F.lit(WORK_ORDERS.table_name).alias("table_name"), *metrics.work_order_summary_columns())
+    sizes = deals.agg(F.count("*").alias("rows")).select(F.lit(DEALS.table_name).alias("table_name"), "rows").unionByName(
+        work_orders.agg(F.count("*").alias("rows")).select(F.lit(WORK_ORDERS.table_name).alias("table_name"), "rows")
     )
-    return summary.crossJoin(whole).select(
-        *metrics.deal_summary_columns(),
-        F.lit(filters_applied({k: v for k, v in (filters or {}).items() if k in DEAL_FILTER_KEYS})).alias("filters_applied"),
-        F.col("missing_values").cast("long"),
-        F.col("missing_dates").cast("long"),
-        F.col("p_rows").cast("long").alias("total_records"),
-        F.when(F.col("_table_rows") == 0, F.lit(EMPTY_DEALS_ERROR)).alias("error"),
+    figures = funnel.unionByName(orders, allowMissingColumns=True).join(missing, "table_name").join(sizes, "table_name")
+    figures = figures.withColumn("filters_applied", F.lit(filters_applied(filters))).withColumnRenamed("total_records", "records")
+    return figures.select(
+        "table_name",
+        *(F.when(F.col("rows") > 0, F.col(c)).alias(c) for c in SLICE_FIGURES),
+        F.when(F.col("rows") == 0, F.concat(F.col("table_name"), F.lit(": the snapshot has no rows"))).alias("error"),
     )
 
 
-def work_order_report_summary(work_orders: DataFrame, filters: Mapping | None = None) -> DataFrame:
-    """The slice's work-order scorecard, missing counts and empty-table error."""
-    sliced = filter_work_orders(work_orders, filters)
-    whole = work_orders.agg(F.count(F.lit(1)).alias("_table_rows"))
-    summary = sliced.agg(*metrics.work_order_parts(), F.count_if(F.col("value").isNull()).alias("missing_values"))
-    return summary.crossJoin(whole).select(
-        *metrics.work_order_summary_columns(),
-        F.lit(filters_applied({k: v for k, v in (filters or {}).items() if k in WORK_ORDER_FILTER_KEYS})).alias("filters_applied"),
-        F.col("missing_values").cast("long"),
-        F.col("p_rows").cast("long").alias("total_records"),
-        F.when(F.col("_table_rows") == 0, F.lit(EMPTY_WORK_ORDERS_ERROR)).alias("error"),
-    )
+SLICE_FIGURES = (
+    "records", "total_value", "avg_value", "open_deals", "won_deals", "lost_deals", "win_rate_pct", "open_pipeline_value",
+    "won_revenue", "missing_values", "missing_dates", "filters_applied",
+)
 
 
 def cross_summary(deals: DataFrame, work_orders: DataFrame, filters: Mapping | None = None) -> DataFrame:

@@ -10,8 +10,7 @@ selects:
    whose rolled-up dimensions are exactly its unset filters.
 2. Regex filters are resolved on *distinct* values: each distinct pattern of
    a dimension is tested against each distinct value of that dimension (a
-   small theta join of two de-duplicated sets, the pattern side broadcast
-   after a size check).  The quarter filter is an equality.
+   small theta join of two de-duplicated sets).  The quarter filter is an equality.
 3. Each slice is joined to the cells matching its first regex filter (or
    only its level and quarter when it has none), and the other regex filters
    are checked by equi-joins on ``(pattern, value)``.
@@ -29,8 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checked_broadcast, size_checked
-from .filters import matches_pattern
+from ..session import staged
+from . import metrics
+from .filters import compiles, matches_pattern
 
 SLICE_KEY = "_slice_key"
 
@@ -44,18 +44,11 @@ def slice_key(dims: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[_unset_if_empty(d).alias(d) for d in dims]))
 
 
-def pattern_matches(patterns: DataFrame, values: DataFrame, dim: str, patterns_bounded: bool | None = None) -> DataFrame:
+def pattern_matches(patterns: DataFrame, values: DataFrame, dim: str) -> DataFrame:
     """``(pattern, value)`` for every distinct pattern and distinct value of
-    ``dim`` where the value contains a case-insensitive match.
-
-    ``patterns_bounded`` says the caller has already proven the patterns
-    table small enough to broadcast (True) or too large (False); with None
-    it is counted here."""
-    p = patterns.select(F.col(dim).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct()
-    if patterns_bounded is None:
-        p = checked_broadcast(p)
-    elif patterns_bounded:
-        p = F.broadcast(p)
+    ``dim`` where the value contains a case-insensitive match.  A pattern that
+    isn't a valid regular expression matches nothing."""
+    p = patterns.select(F.col(dim).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct().filter(compiles(F.col("pattern")))
     v = values.select(F.col(dim).alias("value")).filter(F.col("value").isNotNull()).distinct()
     return v.join(p, matches_pattern(F.col("value"), F.col("pattern")))
 
@@ -73,17 +66,15 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
     n = len(dims)
     bit = {d: 1 << (n - 1 - i) for i, d in enumerate(dims)}
 
-    cube = facts.cube(*dims).agg(*parts, F.grouping_id(*dims).alias("_level"))
-    cube = checked_broadcast(cube)
+    # One pass over the facts; the cube and the distinct values come from its small result.
+    base = staged(facts.groupBy(*dims).agg(*parts), "slice-groups")
+    cube = staged(base.cube(*dims).agg(*metrics.resum_parts(part_names), F.grouping_id(*dims).alias("_level")), "slice-cube")
 
     distinct = slices.select(*[_unset_if_empty(d).alias(d) for d in dims]).distinct()
     level = sum((F.when(F.col(d).isNull(), F.lit(bit[d])).otherwise(F.lit(0)) for d in dims), F.lit(0))
     distinct = distinct.select(*dims, level.alias("_level"), slice_key(dims).alias(SLICE_KEY))
-    distinct, bounded = size_checked(distinct)
-    distinct = F.broadcast(distinct) if bounded else distinct
-    # A dimension's patterns are a column of the distinct slices, so the
-    # slices' size check bounds them too; no second count is needed.
-    matches = {d: pattern_matches(distinct, facts, d, patterns_bounded=bounded) for d in pattern_dims}
+    distinct = staged(distinct, "slices")
+    matches = {d: staged(pattern_matches(distinct, base, d), "pattern-matches") for d in pattern_dims}
 
     def cells_for(driver: str | None, rows: DataFrame) -> DataFrame:
         s = rows.alias("s")
@@ -114,7 +105,7 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
     cells = pieces[0]
     for p in pieces[1:]:
         cells = cells.unionByName(p)
-    return cells.groupBy(SLICE_KEY).agg(*[F.sum(p).alias(p) for p in part_names])
+    return cells.groupBy(SLICE_KEY).agg(*metrics.resum_parts(part_names))
 
 
 def attach(slices: DataFrame, parts: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -6,12 +6,15 @@ writes both as the current snapshot.
 
 Layout under the snapshot root (a folder in the cluster's shared storage)::
 
+    loaded_items/run=<run_id>/  items of the newest complete exports
+    refused_boards/run=<run_id>/  boards not loaded because of a bad page
     work_orders/run=<run_id>/   parquet, one folder per refresh
     deals/run=<run_id>/
     manifest/run=<run_id>/      per-board report of the refresh
-    runs/run=<run_id>/          one row, written last: the run is complete
+    runs/run=<run_id>/          one row, written last: the run is complete, and
+                                which state of the landed files it was made from
 
-Readers take the newest run listed under ``runs/``.  A refresh never touches
+Readers take the newest run under ``runs/`` for the landed files as they are now.  A refresh never touches
 an earlier run's folders, so the previous snapshot stays readable until the
 new one is complete, and a refresh that stops half-way leaves no trace that
 a reader would pick up: rerunning it writes a new, complete run with the same
@@ -24,15 +27,14 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
-from ..sources.landed import export_status, load_newest_exports, loadable_exports
-from ..session import checked_broadcast, spread_small_scan
+from ..sources.landed import export_status, load_newest_exports
+from ..session import path_exists
 from .conform import conform
-from .specs import DEALS, SNAPSHOT_LINEAGE, WORK_ORDERS, TableSpec
+from .specs import DEALS, SNAPSHOT_LINEAGE, WORK_ORDERS
 
 ROLE_SPECS = ((WORK_ORDERS_ROLE, "work_orders", WORK_ORDERS), (DEALS_ROLE, "deals", DEALS))
 
@@ -43,63 +45,49 @@ def new_run_id() -> str:
 
 
 def role_table(boards: DataFrame) -> DataFrame:
-    """``(board_id, role)`` of every board with a role, size-checked for broadcast."""
-    roles = discover_roles(boards).filter(F.col("role").isNotNull()).select("board_id", "role")
-    return checked_broadcast(roles)
+    """``(board_id, role)`` of every board with a role."""
+    return discover_roles(boards).filter(F.col("role").isNotNull()).select("board_id", "role")
 
 
-def snapshot_frame(pages: DataFrame, items: DataFrame, roles: DataFrame, role: str, spec: TableSpec,
-                   loadable: DataFrame | None = None) -> DataFrame:
-    """Clean table of every board with ``role``, from each board's newest
-    complete export.  Items of other boards are dropped before the shuffle."""
-    boards_of_role = F.broadcast(roles.filter(F.col("role") == role).select("board_id"))
-    role_items = spread_small_scan(items.join(boards_of_role, "board_id", "left_semi"), "page_id", scan=items)
-    # Alias picking strips and tests for blanks itself, so raw cell texts
-    # do; repeated landings are identical, so they are collapsed after
-    # conforming, on flat columns, within the join's page_id partitioning.
-    loaded = load_newest_exports(pages, role_items, loadable, strip=False, dedupe=False)
-    return conform(loaded, spec, keep=SNAPSHOT_LINEAGE).dropDuplicates(["page_id", "item_id"])
+def role_items(loaded: DataFrame, roles: DataFrame, role: str) -> DataFrame:
+    """Loaded items of the boards with ``role``."""
+    return loaded.join(roles.filter(F.col("role") == role).select("board_id"), "board_id", "left_semi")
 
 
 def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}/run={run_id}")
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest complete refresh under ``root``, or None."""
-    try:
-        runs = spark.read.parquet(f"{root}/runs")
-    except AnalysisException:  # no refresh has completed yet
+def complete_run(spark: SparkSession, root: str, inputs: str) -> str | None:
+    """The newest complete run made from these ``inputs``, or None."""
+    if not path_exists(spark, f"{root}/runs"):
         return None
-    row = runs.agg(F.max("run_id").alias("run_id")).first()
-    return row["run_id"] if row else None
+    runs = spark.read.schema("run_id string, inputs string").parquet(f"{root}/runs")
+    return runs.filter(F.col("inputs") == inputs).agg(F.max("run_id")).first()[0]
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current snapshot ``table`` (``work_orders``, ``deals`` or ``manifest``)."""
-    run_id = current_run(spark, root)
-    if run_id is None:
-        raise FileNotFoundError(f"no complete snapshot under {root}")
-    return read_run(spark, root, table, run_id)
+def write_load(spark: SparkSession, pages: DataFrame, items: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write every board's newest complete export, and the boards refused for
+    a bad page; returns the loaded items."""
+    load_newest_exports(pages, items).write.parquet(f"{root}/loaded_items/run={run_id}")
+    export_status(pages).filter("refused").select("board_id", "export_id").write.parquet(f"{root}/refused_boards/run={run_id}")
+    return read_run(spark, root, "loaded_items", run_id)
 
 
-def refresh(spark: SparkSession, boards: DataFrame, pages: DataFrame, items: DataFrame, root: str,
-            run_id: str | None = None, roles: DataFrame | None = None, loadable: DataFrame | None = None) -> str:
-    """Write a new complete snapshot run and return its id."""
-    run_id = run_id or new_run_id()
-    roles = roles if roles is not None else role_table(boards)
-    loadable = loadable if loadable is not None else loadable_exports(pages)
+def refresh(spark: SparkSession, boards: DataFrame, pages: DataFrame, items: DataFrame, root: str, inputs: str = "") -> str:
+    """Load the newest exports once, conform both clean tables from them, and
+    write all as a new complete run; returns its id."""
+    run_id = new_run_id()
+    roles = role_table(boards)
+    loaded = write_load(spark, pages, items, root, run_id)
     counts = {}
     for role, table, spec in ROLE_SPECS:
-        frame = snapshot_frame(pages, items, roles, role, spec, loadable)
-        path = f"{root}/{table}/run={run_id}"
-        frame.write.mode("errorifexists").parquet(path)
-        counts[table] = spark.read.parquet(path).groupBy("board_id").count()
+        conform(role_items(loaded, roles, role), spec, keep=SNAPSHOT_LINEAGE).write.parquet(f"{root}/{table}/run={run_id}")
+        counts[table] = read_run(spark, root, table, run_id).groupBy("board_id").count()
     manifest = refresh_manifest(roles, export_status(pages), counts["work_orders"], counts["deals"])
-    manifest.write.mode("errorifexists").parquet(f"{root}/manifest/run={run_id}")
-    spark.createDataFrame([(run_id,)], "run_id string").withColumn(
-        "finished_at", F.current_timestamp()
-    ).write.mode("errorifexists").parquet(f"{root}/runs/run={run_id}")
+    manifest.write.parquet(f"{root}/manifest/run={run_id}")
+    done = spark.createDataFrame([(run_id, inputs)], "run_id string, inputs string").withColumn("finished_at", F.current_timestamp())
+    done.write.parquet(f"{root}/runs/run={run_id}")
     return run_id
 
 

@@ -1,23 +1,21 @@
 """One folder of landed tables and the clean tables derived from it.
 
-A :class:`BoardWorkspace` reads the landed tables lazily and keeps the small
-derived tables it has already materialised (board roles, loadable exports)
-and the snapshot run it has written, so several reports in one session share
-one refresh instead of re-cleaning every item for each report.
+A :class:`BoardWorkspace` reads the landed tables lazily.  Reports share the
+snapshot run that was written from the landed files as they are now, also
+across sessions, instead of re-cleaning every item for each report.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir, spread_small_scan
+from ..session import input_stamp, shared_dir, staged
 from ..sources.boards import WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
-from ..sources.landed import good_page_items, load_newest_exports, loadable_exports, read_table, with_cell_map
+from ..sources.landed import good_page_items, read_table, with_cell_map
 from . import snapshots
 from .conform import conform
 from .specs import DEALS, WORK_ORDERS, TableSpec, all_date_titles
@@ -34,7 +32,7 @@ class BoardWorkspace:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._snapshot_root = snapshot_root
-        self._memo: dict = {}
+        self._runs: dict[str, str] = {}
 
     # -------------------------------------------------------------- inputs
     def table(self, name: str) -> DataFrame:
@@ -47,22 +45,14 @@ class BoardWorkspace:
             self._snapshot_root = f"{shared_dir(self.spark)}/boardpulse-snapshots/{tag}"
         return self._snapshot_root
 
-    def _once(self, key: str, build):
-        if key not in self._memo:
-            self._memo[key] = build()
-        return self._memo[key]
-
     # -------------------------------------------------------------- boards
     def roles(self) -> DataFrame:
         """Every catalog board with its role and pick flag."""
         return discover_roles(self.table("boards"))
 
     def role_table(self) -> DataFrame:
-        """``(board_id, role)`` for boards with a role (size-checked broadcast)."""
-        return self._once("roles", lambda: snapshots.role_table(self.table("boards")))
-
-    def loadable(self) -> DataFrame:
-        return self._once("loadable", lambda: loadable_exports(self.table("board_pages")))
+        """``(board_id, role)`` for boards with a role."""
+        return snapshots.role_table(self.table("boards"))
 
     def date_texts(self) -> DataFrame:
         """Every distinct text of a date cell (a date title of either clean
@@ -70,60 +60,52 @@ class BoardWorkspace:
         layouts, ``recovered`` by the recovery layouts, ``parsed`` the first
         of the two, and ``readable`` false for null tokens.
 
-        Four date jobs read it, so it is persisted (memory, spilling to disk;
-        lost blocks are recomputed from lineage).  Being materialised, it
-        also keeps filters on parsed dates from being pushed below the
-        distinct, where they would run once per cell instead of once per text.
+        It is written and read back, which keeps filters on parsed dates from
+        being pushed below the distinct, where they would run once per cell
+        instead of once per text.
         """
-        return self._once("date_texts", lambda: dated_texts(self.table("board_items")).persist(StorageLevel.MEMORY_AND_DISK))
+        return staged(dated_texts(self.table("board_items")), "date-texts")
 
-    def loaded_items(self) -> DataFrame:
-        """Each board's newest complete export, one flat row per item."""
-        return load_newest_exports(self.table("board_pages"), self.table("board_items"), self.loadable())
+    def load(self) -> DataFrame:
+        """Load each board's newest complete export now, one flat row per item."""
+        return snapshots.write_load(self.spark, self.table("board_pages"), self.table("board_items"), self.snapshot_root, snapshots.new_run_id())
 
-    # -------------------------------------------------------------- clean tables
-    def snapshot_frame(self, role: str) -> DataFrame:
-        """The snapshot of ``role`` computed lazily (not written)."""
-        spec = WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS
-        return snapshots.snapshot_frame(
-            self.table("board_pages"), self.table("board_items"), self.role_table(), role, spec, self.loadable()
-        )
+    def loaded_items(self, role: str) -> DataFrame:
+        """The loaded items that the current snapshot of ``role`` was made from."""
+        return snapshots.role_items(self.snapshot("loaded_items"), self.role_table(), role)
 
+    # -------------------------------------------------------------- clean tables
     def clean_all_exports(self, role: str, spec: TableSpec | None = None, keep=("page_id", "item_id")) -> DataFrame:
         """Clean rows of every good page of every export of the role's boards."""
         spec = spec or (WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS)
-        boards_of_role = F.broadcast(self.role_table().filter(F.col("role") == role).select("board_id"))
-        scan = self.table("board_items")
-        items = spread_small_scan(scan.join(boards_of_role, "board_id", "left_semi"), "page_id", scan=scan)
+        items = snapshots.role_items(self.table("board_items"), self.role_table(), role)
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
         return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 
-    def release(self) -> None:
-        """Unpersist the derived tables this workspace holds and forget them,
-        so the next use re-reads the landed tables."""
-        for value in self._memo.values():
-            if isinstance(value, DataFrame):
-                value.unpersist()
-        self._memo.clear()
+    def inputs(self) -> str:
+        """Stamp of the landed files that snapshots are made from."""
+        return input_stamp(self.spark, [f"{self.data_dir}/{t}.parquet" for t in ("boards", "board_pages", "board_items")])
 
     def refresh(self) -> str:
-        """Write a new snapshot run from the landed tables as they are now
-        (derived tables held from earlier reads are released first); returns
-        its id."""
-        self.release()
-        run_id = snapshots.refresh(
-            self.spark, self.table("boards"), self.table("board_pages"), self.table("board_items"),
-            self.snapshot_root, roles=self.role_table(), loadable=self.loadable(),
-        )
-        self._memo["run"] = run_id
-        return run_id
+        """Write a new snapshot run from the landed tables as they are now; returns its id."""
+        inputs = self.inputs()
+        run = snapshots.refresh(self.spark, self.table("boards"), self.table("board_pages"), self.table("board_items"), self.snapshot_root, inputs)
+        self._runs[inputs] = run
+        return run
 
     def run_id(self) -> str:
-        """The run this workspace reads, refreshing once if it has none."""
-        return self._memo["run"] if "run" in self._memo else self.refresh()
+        """The newest complete run of the landed files as they are now, from
+        whichever session; without one, it is written first."""
+        inputs = self.inputs()
+        if inputs not in self._runs:
+            run = snapshots.complete_run(self.spark, self.snapshot_root, inputs)
+            if run is None:
+                return self.refresh()
+            self._runs[inputs] = run
+        return self._runs[inputs]
 
     def snapshot(self, table: str) -> DataFrame:
-        """Current written snapshot ``work_orders``, ``deals`` or ``manifest``."""
+        """A table of the current run: ``work_orders``, ``deals``, ``manifest``, ``loaded_items`` or ``refused_boards``."""
         return snapshots.read_run(self.spark, self.snapshot_root, table, self.run_id())
 
     def work_orders(self) -> DataFrame:

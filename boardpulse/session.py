@@ -7,11 +7,12 @@ local session without it gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import uuid
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # partition coalescing, skew splitting) and UTC wall-clock times.
@@ -22,9 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Largest derived table (rows) that may be broadcast after its size check.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(app_name: str = "boardpulse", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings (plus ``conf`` overrides)."""
@@ -58,38 +56,43 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def size_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` persisted (memory, spilling to disk), and whether its row count
-    is within ``max_rows``.
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
 
-    Persisting first means the count and the join that follows compute the
-    table once; if an executor holding it is lost, Spark recomputes the lost
-    part from its lineage.
+    A table that several branches of a job read is computed once this way.
+    Unlike a cached table, it can't be picked up by later jobs that read the
+    same inputs after more data has landed.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count() <= max_rows
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a derived table for broadcast only when its row count is within
-    ``max_rows``; a larger one is returned as is and joins by shuffle."""
-    df, small = size_checked(df, max_rows)
-    return F.broadcast(df) if small else df
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def spread_small_scan(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` over all cores when the file scan it
-    reads (``scan``, by default ``df`` itself) gives fewer scan tasks than
-    the cluster has cores.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, where = _file_system(spark, path)
+    return fs.exists(where)
 
-    A small file with a couple of row groups is read by a couple of tasks,
-    however much work per row follows.  Worth it only before heavy per-row
-    work (conforming items of every export); a large input already has at
-    least one task per core and is returned unchanged, so this never adds a
-    shuffle at scale.  Only the planned partition count of the plain scan
-    is consulted (it has no exchange, so nothing runs); no data is read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(2 * cores, key)
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to read a landed table from as a stream, and the name of its
+    file there when the table is a single file."""
+    path = f"{data_dir}/{name}.parquet"
+    fs, where = _file_system(spark, path)
+    return (path, None) if fs.getFileStatus(where).isDirectory() else (data_dir, f"{name}.parquet")
+
+
+def input_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Changes whenever files under ``paths`` are added, removed or rewritten."""
+    parts = []
+    for path in paths:
+        fs, where = _file_system(spark, path)
+        if fs.exists(where):
+            summary = fs.getContentSummary(where)
+            parts.append((path, summary.getFileCount(), summary.getLength(), fs.getFileStatus(where).getModificationTime()))
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]

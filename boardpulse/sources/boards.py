@@ -47,11 +47,6 @@ def discover_roles(boards: DataFrame) -> DataFrame:
     )
 
 
-def role_boards(boards: DataFrame, role: str) -> DataFrame:
-    """``board_id`` of every board with ``role``."""
-    return boards.filter(board_role(F.col("name")) == role).select("board_id").distinct()
-
-
 # DuckDB SQL stating the role of every catalog board and the board each
 # role picks (the largest listing position among the role's boards).
 BOARD_ROLE_DISCOVERY_SQL = """

@@ -12,8 +12,7 @@ Scale notes.  ``board_items`` is the only large table.  It meets
 ``board_pages`` in one shuffle join on ``page_id``; the de-duplication of
 repeated landings on ``(page_id, item_id)`` reuses that hash partitioning, so
 it adds no second exchange.  Per-board decisions (newest export, refused or
-not) are tiny aggregates, broadcast after a row-count check, so the hot
-board that holds a tenth of all rows never lands in a single task.
+not) are tiny aggregates that meet pages, never items.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..session import checked_broadcast
 
 LANDED_TABLES = (
     "boards", "board_columns", "board_pages", "board_items",
@@ -31,10 +29,18 @@ LANDED_TABLES = (
 
 ITEM_KEY = ("page_id", "item_id")
 
+# Items without the raw JSON of their cells, a third of the stored bytes.
+ITEM_SCHEMA = (
+    "page_id bigint, board_id bigint, item_id bigint, item_name string, "
+    "column_values array<struct<id:string,column:struct<title:string>,text:string>>"
+)
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, raw_cells: bool = False) -> DataFrame:
+    """One landed table, stored as ``<data_dir>/<name>.parquet``.  Item cells
+    come without their raw JSON ``value`` unless ``raw_cells`` asks for it."""
+    reader = spark.read.schema(ITEM_SCHEMA) if name == "board_items" and not raw_cells else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def bad_page(http_status: Column | None = None, errors: Column | None = None) -> Column:
@@ -114,7 +120,7 @@ def page_errors(pages: DataFrame) -> DataFrame:
     the board's newest export)."""
     newest = pages.groupBy("board_id").agg(F.max("export_id").alias("newest_export"))
     bad = pages.filter(bad_page())
-    return bad.join(checked_broadcast(newest), "board_id", "left").select(
+    return bad.join(newest, "board_id", "left").select(
         "page_id", "board_id", "export_id", "page_no", "http_status", "errors",
         (F.col("export_id") == F.col("newest_export")).alias("blocks_load"),
     )
@@ -132,9 +138,9 @@ def export_status(pages: DataFrame) -> DataFrame:
 
 def loadable_exports(pages: DataFrame) -> DataFrame:
     """``(board_id, export_id)`` of every board whose newest export has no
-    bad page; one row per board, broadcast after its size check."""
+    bad page; one row per board."""
     status = export_status(pages)
-    return checked_broadcast(status.filter(~F.col("refused")).select("board_id", "export_id"))
+    return status.filter(~F.col("refused")).select("board_id", "export_id")
 
 
 def refused_board_history(pages: DataFrame) -> DataFrame:
@@ -145,16 +151,15 @@ def refused_board_history(pages: DataFrame) -> DataFrame:
 
     A board whose newest load is refused serves no snapshot rows; this table
     says since which export and how far back the last good one lies.  All
-    steps are aggregates with map-side partial results; the per-board table
-    (one row per board) is broadcast after its size check.
+    steps are aggregates with map-side partial results.
     """
     per_export = pages.groupBy("board_id", "export_id").agg(F.max(bad_page().cast("int")).alias("bad"))
-    per_board = checked_broadcast(per_export.groupBy("board_id").agg(
+    per_board = per_export.groupBy("board_id").agg(
         F.max("export_id").alias("newest_export"),
         (F.max_by("bad", "export_id") > 0).alias("newest_refused"),
         F.max(F.when(F.col("bad") == 0, F.col("export_id"))).alias("last_loadable_export"),
         F.count_if(F.col("bad") > 0).cast("long").alias("refused_exports"),
-    ))
+    )
     # Every export after the last loadable one is refused: that is the run.
     run = (
         per_export.join(per_board.select("board_id", "last_loadable_export"), "board_id")
@@ -232,7 +237,7 @@ def landing_health(pages: DataFrame, items: DataFrame) -> DataFrame:
     newer = Window.partitionBy("board_id").orderBy(F.col("export_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = first_fetch.select("board_id", "export_id", F.min("first_fetch").over(newer).alias("next_fetch"))
     page_stats = (
-        flagged.join(checked_broadcast(later), ["board_id", "export_id"], "left")
+        flagged.join(later, ["board_id", "export_id"], "left")
         .groupBy("board_id", "export_id")
         .agg(
             F.count("*").alias("pages"),
@@ -267,13 +272,12 @@ def export_item_churn(pages: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("board_id", "latest_export")
         .agg(F.max("export_id").alias("previous_export"))
     )
-    pair = checked_broadcast(pair)
-    good = pages.filter(~bad_page()).select("page_id", "export_id")
-    membership = (
-        items.select("page_id", "board_id", "item_id")
-        .join(good, "page_id")
-        .join(pair, "board_id")
+    compared = (
+        pages.filter(~bad_page()).select("page_id", "board_id", "export_id").join(pair, "board_id")
         .filter(F.col("export_id").isin(F.col("previous_export"), F.col("latest_export")))
+    )
+    membership = (
+        items.select("page_id", "item_id").join(compared, "page_id")
         .groupBy("board_id", "item_id", "previous_export", "latest_export")
         .agg(
             F.max((F.col("export_id") == F.col("previous_export")).cast("int")).alias("in_prev"),
@@ -293,7 +297,7 @@ def column_catalog(columns: DataFrame, pages: DataFrame, items: DataFrame) -> Da
     """Each board column with a sample text from the board's first item:
     the smallest item id on the lowest-numbered page (with items) of the
     board's newest export."""
-    newest = checked_broadcast(pages.groupBy("board_id").agg(F.max("export_id").alias("export_id")))
+    newest = pages.groupBy("board_id").agg(F.max("export_id").alias("export_id"))
     newest_pages = pages.select("page_id", "board_id", "export_id", "page_no").join(newest, ["board_id", "export_id"], "left_semi")
     # The first item of each board is found on keys alone; only that one
     # item's cells are then fetched, through a broadcast of one key per board.
@@ -306,7 +310,7 @@ def column_catalog(columns: DataFrame, pages: DataFrame, items: DataFrame) -> Da
     )
     first = (
         items.select("page_id", "item_id", "column_values")
-        .join(checked_broadcast(first_key), ["page_id", "item_id"])
+        .join(first_key, ["page_id", "item_id"])
         .dropDuplicates(["page_id", "item_id"])
     )
     samples = first.select("board_id", F.inline(F.transform(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans.snapshots import new_run_id
+from ..session import input_stamp, stream_source
 from ..plans.workspace import workspace
 from .landing import LandingLoader
 from .questions import run_question_tagging, tag_stream
@@ -14,20 +14,29 @@ __all__ = ["LandingLoader", "landing_stream_load", "question_stream_tags", "run_
 
 
 def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the landed pages and items as streams and return the loaded table."""
+    """Drain the landed pages and items as streams and return the loaded table.
+
+    A later call goes on from the saved progress.  A file stream doesn't read
+    a file again that was rewritten under its old name, so changed files start
+    afresh.
+    """
     ws = workspace(spark, data_dir)
-    root = f"{ws.snapshot_root}/landing_stream/run={new_run_id()}"
+    root = f"{ws.snapshot_root}/landing_stream/{ws.inputs()}"
     pages = ws.table("board_pages").schema
     items = ws.table("board_items").schema
     loader = LandingLoader(spark, root, pages, items)
-    loader.run(ws.data_dir, ws.data_dir, f"{root}/checkpoint", pages_glob="board_pages.parquet", items_glob="board_items.parquet")
+    pages_dir, pages_glob = stream_source(spark, ws.data_dir, "board_pages")
+    items_dir, items_glob = stream_source(spark, ws.data_dir, "board_items")
+    loader.run(pages_dir, items_dir, f"{root}/checkpoint", pages_glob=pages_glob, items_glob=items_glob)
     return loader.current()
 
 
 def question_stream_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the question log as a stream and return the tagged questions."""
+    """Drain the question log as a stream and return the tagged questions; a
+    later call goes on from the saved progress, as above."""
     ws = workspace(spark, data_dir)
-    root = f"{ws.snapshot_root}/question_tags_stream/run={new_run_id()}"
+    root = f"{ws.snapshot_root}/question_tags_stream/{input_stamp(spark, [f'{ws.data_dir}/question_log.parquet'])}"
     schema = ws.table("question_log").schema
-    run_question_tagging(spark, ws.data_dir, schema, f"{root}/tags", f"{root}/checkpoint", glob="question_log.parquet")
+    source, glob = stream_source(spark, ws.data_dir, "question_log")
+    run_question_tagging(spark, source, schema, f"{root}/tags", f"{root}/checkpoint", glob=glob)
     return spark.read.parquet(f"{root}/tags")
