@@ -18,6 +18,9 @@ pair for every two members, so links are found in three steps:
 3. all remaining pairs of different groups are compared.
 
 Pairs inside a group need no comparison, since they can't change the groups.
+Most other pairs share a passage and little else.  Their sets' counts in
+``BINS`` bins already differ too much, so the sets themselves are read only for
+the few pairs that remain.
 
 A text without words has no shingles and no partner.  Very long texts are
 taken whole.  Rows without ``doc_id`` can't name a group and have none.
@@ -40,6 +43,8 @@ MIN_PERCENT = 80
 
 SKETCH_SLOTS = 1 << 18
 
+BINS = 256
+
 
 def shingle_sets(part_rows: int, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row and hash of every distinct shingle, and each row's number of them
@@ -56,6 +61,19 @@ def slots(values: np.ndarray) -> np.ndarray:
     return (values >> U(64 - SKETCH_SLOTS.bit_length() + 1)).astype(np.int64)
 
 
+def bin_counts(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    """How many of each row's shingles fall into each bin; 255 stands for more."""
+    counts = np.bincount(rows * BINS + (values & U(BINS - 1)).astype(np.int64), minlength=n_rows * BINS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(n_rows, BINS)
+
+
+def leave_room(bins_a: np.ndarray, bins_b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets with these counts, and ``sizes`` together, may link.
+    Sets differ in at least as many shingles as their counts do."""
+    apart = np.abs(bins_a.astype(np.int16) - bins_b).sum(axis=1, dtype=np.int64)
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
+
+
 def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """About how many texts hold the shingles of each slot."""
 
@@ -73,9 +91,9 @@ def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: number of shingles, the set's hash (null without words), and
-    the shingles whose lists are to be merged, shortest list first.  Of equal
-    sets in a partition only the first has them."""
+    """Per text: number of shingles, the set's hash (null without words), the
+    shingles whose lists are to be merged, shortest list first, and the set's
+    bin counts.  Of equal sets in a partition only the first has the last two."""
     lengths = docs.sparkSession.sparkContext.broadcast(list_lengths(docs, size))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,19 +107,36 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
             named = part.column("doc_id").is_valid().to_numpy(zero_copy_only=False) & (count > 0)
             fresh = np.array([known and node not in seen and not seen.add(node) for known, node in zip(named.tolist(), nodes.tolist())], dtype=bool)
             keep = (place < merged[rows]) & fresh[rows]
+            bins = pa.array([row.tobytes() if first else None for row, first in zip(bin_counts(rows, values, len(part)), fresh)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(count.astype(np.int64)), pa.array(nodes.view(np.int64), mask=count == 0), list_column(rows[keep], values[order][keep], len(part))],
-                ["doc_id", "n_shingles", "node", "merged"],
+                [part.column("doc_id"), pa.array(count.astype(np.int64)), pa.array(nodes.view(np.int64), mask=count == 0), list_column(rows[keep], values[order][keep], len(part)), bins],
+                ["doc_id", "n_shingles", "node", "merged", "bins"],
             )
 
-    return docs.mapInArrow(choose, "doc_id long, n_shingles long, node long, merged array<long>")
+    return docs.mapInArrow(choose, "doc_id long, n_shingles long, node long, merged array<long>, bins binary")
+
+
+def nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
+def plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` that may link by their bin counts."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, BINS) for name in ("bins_a", "bins_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(leave_room(a, b, batch.column("sizes").to_numpy(), percent)))
+
+    asked = texts.where("bins is not null").select("node", "n_shingles", "bins").join(nodes_of(pairs), "node", "left_semi").dropDuplicates(["node"])
+    both = pairs.join(asked.toDF("a", "size_a", "bins_a"), "a").join(asked.toDF("b", "size_b", "bins_b"), "b")
+    return both.selectExpr("a", "b", "size_a + size_b as sizes", "bins_a", "bins_b").mapInArrow(compare, "a long, b long")
 
 
 def full_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets, sorted, of the texts in ``pairs``.  Only one
     text is read for each, and no other is hashed again."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    readers = staged(texts.select("node", "doc_id").join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-readers")
+    readers = staged(texts.select("node", "doc_id").join(nodes_of(pairs), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-readers")
     mask = docs.sparkSession.sparkContext.broadcast(key_mask(readers, "doc_id"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +192,8 @@ def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCE
     for step in ("common", "largest", "rest"):
         current = members.withColumn("group", F.col("node")).withColumn("members", F.lit(1)) if groups is None else in_groups(members, groups)
         pairs = remaining_pairs(current, percent) if step == "rest" else pairs_with_one(current, percent, step)
-        pairs = staged(pairs if links is not None else pairs.union(of_two).distinct(), "pairs")
+        met = staged(pairs if links is not None else pairs.union(of_two).distinct(), "met-pairs")
+        pairs = staged(plausible(met, texts, percent), "pairs")
         found = staged(similar(pairs, full_sets(docs, texts, pairs, size), percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)

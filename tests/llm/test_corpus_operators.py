@@ -99,6 +99,21 @@ def test_near_duplicate_groups(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.grouped(docs).collect()} == {d: (len(sets[d]), group[d]) for d in texts}
 
 
+def test_bin_counts_keep_every_pair_that_links():
+    rng = np.random.default_rng(4)
+    kept = []
+    for size in (1, 7, 200, 5_000, 150_000):
+        for percent in (80, 85):
+            for shared in {size, -(-2 * size * percent // (100 + percent)), size // 4}:
+                values = rng.integers(0, 1 << 63, 2 * size - shared).astype(np.uint64)
+                a, b = (ngram_join.bin_counts(np.zeros(size, dtype=np.int64), v, 1) for v in (values[:size], values[-size:]))
+                links = 100 * shared >= percent * (2 * size - shared)
+                found = ngram_join.leave_room(a, b, np.array([2 * size]), percent)[0]
+                assert found or not links
+                kept.append((size, bool(links), bool(found)))
+    assert (200, False, False) in kept and (200, False, True) not in kept
+
+
 def test_line_dedup_and_its_reversal(spark, docs):
     texts = texts_of(docs)
     found = {r.doc_id: r for r in line_dedup.deduplicated(docs).collect()}
