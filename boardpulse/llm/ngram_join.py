@@ -208,13 +208,14 @@ def merged_lists(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     those with two.  Most lists hold one text and go first; those of two, most
     of the others, are settled while their members are together."""
     each = texts.select(F.col("n_shingles").cast("int").alias("size"), "node", F.posexplode("merged").alias("place", "shingle"))
-    several = each.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
     together = Window.partitionBy("shingle")
+    ordered = together.orderBy("node")
     member = F.struct("node", "size", "place")
+    # one shuffle and one sort serve both passes: the first drops lists of one text and further copies of a set
+    near = each.select("*", F.lag("node").over(ordered).alias("before"), F.lead("node").over(ordered).alias("after"))
     lists = (
-        each.join(several, "shingle")
-        .dropDuplicates(["shingle", "node"])
-        .select("shingle", member.alias("x"), F.lead(member).over(together.orderBy("node")).alias("y"), F.count("*").over(together).alias("texts"))
+        near.where("(before is not null and after is null) or after <> node")
+        .select("shingle", member.alias("x"), F.lead(member).over(ordered).alias("y"), F.count("*").over(together).alias("texts"))
         .where((F.col("texts") > 2) | ((F.col("texts") == 2) & may_link(percent)))
     )
     lists = staged(lists.select("texts", "shingle", "x.*", F.col("y.node").alias("next")), "merged-lists")
@@ -240,12 +241,17 @@ def pairs_with_one(current: DataFrame, percent: int, step: str) -> DataFrame:
 
 
 def remaining_pairs(current: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list whose groups differ, and none inside a group."""
-    member = F.struct("node", "size", "place")
-    held = current.select("shingle", "group").distinct()
-    left = current.select("shingle", F.col("group").alias("own"), member.alias("x")).join(held, "shingle").where("own < group")
-    both = left.join(current.select("shingle", "group", member.alias("y")), ["shingle", "group"])
-    return unordered(both.where(may_link(percent)))
+    """All pairs of a list whose groups differ, and none inside a group.  A
+    text meets a group's members only if the best of them might link, and two
+    texts whose list before this one is the same have met there already."""
+    current = current.withColumn("before", F.lag("shingle").over(Window.partitionBy("node").orderBy("place")))
+    member = F.struct("node", "size", "place", "before")
+    held = current.groupBy("shingle", "group").agg(F.max(F.col("size") - F.col("place")).alias("left"), F.min("size").alias("size"))
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("held.left"))
+    open_to = (F.col("own") < F.col("held.group")) & (left * (100 + percent) >= percent * (F.col("x.size") + F.col("held.size")))
+    asked = current.select("shingle", F.col("group").alias("own"), member.alias("x")).alias("asked").join(held.alias("held"), (F.col("asked.shingle") == F.col("held.shingle")) & open_to)
+    both = asked.select("asked.shingle", "held.group", "x").join(current.select("shingle", "group", member.alias("y")), ["shingle", "group"])
+    return unordered(both.where(may_link(percent) & F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True))))
 
 
 def unordered(both: DataFrame) -> DataFrame:
