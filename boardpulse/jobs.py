@@ -360,6 +360,12 @@ def sector_deals_vs_work_orders(spark, data_dir):
     return metrics.sector_comparison(ws.deals(), ws.work_orders())
 
 
+def account_statement(spark, data_dir):
+    """Every customer's deals and work orders side by side, across all boards."""
+    ws = _ws(spark, data_dir)
+    return metrics.account_statement(ws.deals(), ws.work_orders())
+
+
 # ------------------------------------------------------------------ quality
 
 def slice_missing_counts(spark, data_dir):
@@ -503,6 +509,16 @@ def conversion_failures(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def suspect_amounts(spark, data_dir):
+    """Money cells of the snapshots that were read as a number although they
+    aren't plainly written, for correction at the source."""
+    ws = _ws(spark, data_dir)
+    keep = ("board_id", "page_id", "item_id")
+    wo = audits.suspect_amounts(conform(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS, keep=keep, with_picks=True), WORK_ORDERS)
+    dl = audits.suspect_amounts(conform(_role_input(ws, DEALS_ROLE), DEALS, keep=keep, with_picks=True), DEALS)
+    return wo.unionByName(dl)
+
+
 def status_label_audit(spark, data_dir):
     ws = _ws(spark, data_dir)
     wo = audits.status_label_audit(conform(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS, with_picks=True), WORK_ORDERS)

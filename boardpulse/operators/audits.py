@@ -60,6 +60,28 @@ def conversion_failures(clean_with_picks: DataFrame, spec: TableSpec) -> DataFra
     )
 
 
+# Plainly written amounts: sign, currency, digits with single commas, decimals, and K, M or B where there is no sign.
+_DIGITS = r"[₹$]?\p{Nd}++(?:,\p{Nd}++)*+(?:\.\p{Nd}++)?"
+PLAIN_AMOUNT = rf"\A(?:-{_DIGITS}|{_DIGITS}[KMBkmb]?)\z"
+
+
+def suspect_amounts(clean_with_picks: DataFrame, spec: TableSpec) -> DataFrame:
+    """Amount cells that were read as a number although they aren't plainly
+    written, such as ``1.2 Cr`` read as 1.2.  Input as for
+    :func:`conversion_failures`, which lists the cells that gave no number."""
+    checks = []
+    for name in spec.columns_with("amount", "deal_value"):
+        raw = F.col("pick_" + name)
+        # Deal values are imputed after conversion; re-read the pick.
+        amount = F.col(name) if spec.rule(name) == "amount" else parse_amount(raw)
+        found = F.struct(F.lit(name).alias("column_name"), raw.alias("raw"), amount.alias("amount"))
+        checks.append(F.when(amount.isNotNull() & ~raw.rlike(PLAIN_AMOUNT), found))
+    cells = clean_with_picks.select(
+        "page_id", "item_id", "board_id", F.explode_outer(F.array_compact(F.array(*checks))).alias("f")
+    ).filter(F.col("f").isNotNull())
+    return cells.select(F.lit(spec.table_name).alias("table_name"), "page_id", "item_id", "f.column_name", "board_id", "f.raw", "f.amount")
+
+
 def status_label_audit(clean_with_picks: DataFrame, spec: TableSpec) -> DataFrame:
     """Every picked status text with its canonical label and row count;
     ``pass_through`` marks labels that are not canonical."""

@@ -266,3 +266,28 @@ def sector_comparison(deals: DataFrame, work_orders: DataFrame) -> DataFrame:
         F.coalesce("work_order_count", F.lit(0)).cast("long").alias("work_order_count"),
         F.coalesce("work_order_value", F.lit(0.0)).alias("work_order_value"),
     )
+
+
+def account_statement(deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Per account, in lower case: its deals (by company) with their open and
+    won value, and its work orders (by customer) with what was ordered, billed
+    and collected and is still due.  Rows without an account are left out."""
+    def totals(df: DataFrame, account: str, count_name: str, sums: dict[str, Column]) -> DataFrame:
+        named = df.filter(F.col(account).isNotNull()).groupBy(F.lower(account).alias("account"))
+        return named.agg(F.count(F.lit(1)).alias(count_name), *[money_sum(value).alias(name) for name, value in sums.items()])
+
+    value = F.col("value")
+    deal_sums = {"open_value": F.when(F.col("status").isin(*OPEN_STATUSES), value), "won_value": F.when(F.col("status") == WON_STATUS, value)}
+    order_sums = {
+        "ordered": value, "billed": F.col("billed_value"), "collected": F.col("collected_amount"),
+        "to_bill": F.col("amount_to_bill"), "receivable": F.col("amount_receivable"),
+    }
+    both = totals(deals, "company", "deals", deal_sums).join(totals(work_orders, "customer", "work_orders", order_sums), "account", "full")
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return both.select(
+        "account", count("deals"), *[money_total(F.col(n)).alias(n) for n in deal_sums],
+        count("work_orders"), *[money_total(F.col(n)).alias(n) for n in order_sums],
+    )
