@@ -5,9 +5,12 @@ sentences; the sequence of identifiers found is then matched against the
 licence rules, in their order.  A stretch of sentences that a rule has taken
 is not matched again, so a full notice isn't also reported as its short form.
 
-Sentences end at line ends and at ``. ``, ``; ``, ``: ``, ``! `` or ``? ``.
-Normalising lower-cases them and turns all but letters and digits into single
-spaces.  Null or empty texts, and texts with no notice, have no licence.
+Sentences end at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at
+blank lines.  A line end may end one as well, or just wrap it, so a known
+sentence is found on a line of its own and over several lines.  Normalising
+lower-cases them and turns all but letters and digits into single spaces, so
+comment signs before the lines don't matter.  Null or empty texts, and texts
+with no notice, have no licence.
 """
 
 from __future__ import annotations
@@ -17,42 +20,75 @@ from pyspark.sql import functions as F
 
 from boardpulse.llm.tables import read_table
 
-# Normalised licence sentences by identifier.
+# Normalised licence sentences by identifier, each in its official wording and in usual short ones.
+MIT_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"
+AS_IS = "the software is provided as is without warranty of any kind express or implied"
+APACHE_COPY = "you may obtain a copy of the license at"
+APACHE_BASIS = (
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+    "without warranties or conditions of any kind either express or implied"
+)
+GPL_TERMS = (
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation "
+    "either version 3 of the license or at your option any later version"
+)
+CC_WORK = "this work is licensed under {} creative commons {} 4 0 international license"
+
 SENTENCES = {
-    "apache-short": "licensed under the apache license version 2 0",
-    "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "mit-short": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": "the software is provided as is without warranty of any kind express or implied",
-    "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by-short": "licensed under cc by 4 0",
-    "cc-by-sa-short": "licensed under cc by sa 4 0",
-    "cc-by-nc-short": "licensed under cc by nc 4 0",
-    "cc-by-nc-work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
-    "cc-by-work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc0-work": "this work is dedicated to the public domain",
-    "reserved": "all rights reserved",
+    "apache-title": ("apache license version 2 0 january 2004",),
+    "apache-short": ("licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license"),
+    "apache-compliance": ("you may not use this file except in compliance with the license",),
+    "apache-copy": (APACHE_COPY, *(f"{APACHE_COPY} {web} www apache org licenses license 2 0{rest}" for web in ("http", "https") for rest in ("", f" {APACHE_BASIS}"))),
+    "mit-short": ("released under the mit license",),
+    "mit-grant": (
+        MIT_GRANT,
+        f"{MIT_GRANT} including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+        "and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    ),
+    "mit-notice": ("the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",),
+    "as-is": (AS_IS, f"{AS_IS} including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement"),
+    "gpl3-title": ("gnu general public license version 3 29 june 2007",),
+    "gpl3-short": ("this work is licensed under the gnu general public license version 3",),
+    "gpl-free": (GPL_TERMS, f"this program is free software {GPL_TERMS}"),
+    "bsd-grant": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",),
+    "bsd-names": (
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
+    "cc-by-short": ("licensed under cc by 4 0", "this work is licensed under cc by 4 0"),
+    "cc-by-sa-short": ("licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"),
+    "cc-by-nc-short": ("licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"),
+    "cc-by-nc-work": (CC_WORK.format("a", "attribution noncommercial"), CC_WORK.format("the", "attribution noncommercial")),
+    "cc-by-sa-work": (CC_WORK.format("a", "attribution sharealike"), CC_WORK.format("the", "attribution sharealike")),
+    "cc-by-work": (CC_WORK.format("a", "attribution"), CC_WORK.format("the", "attribution")),
+    "cc0-work": (
+        "this work is dedicated to the public domain",
+        "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or neighboring rights to this work",
+    ),
+    "reserved": ("all rights reserved",),
 }
 
 # Licence, whether it lets a text be used for training, and its sentences in a row; full notices first.
+# The rights that a copyright line reserves right before a grant are those that it gives.
 RULES = (
+    ("Apache-2.0", True, ("reserved", "apache-short", "apache-compliance")),
+    ("MIT", True, ("reserved", "mit-grant")),
+    ("BSD-3-Clause", True, ("reserved", "bsd-grant", "bsd-names")),
+    ("BSD-2-Clause", True, ("reserved", "bsd-grant")),
     ("Apache-2.0", True, ("apache-short", "apache-compliance", "apache-copy")),
     ("Apache-2.0", True, ("apache-short",)),
+    ("Apache-2.0", True, ("apache-title",)),
     ("MIT", True, ("mit-grant", "mit-notice", "as-is")),
     ("MIT", True, ("mit-grant",)),
     ("MIT", True, ("mit-short",)),
     ("GPL-3.0", False, ("gpl-free",)),
     ("GPL-3.0", False, ("gpl3-short",)),
+    ("GPL-3.0", False, ("gpl3-title",)),
     ("BSD-3-Clause", True, ("bsd-grant", "bsd-names")),
     ("BSD-2-Clause", True, ("bsd-grant",)),
     ("CC-BY-4.0", True, ("cc-by-short",)),
     ("CC-BY-4.0", True, ("cc-by-work",)),
     ("CC-BY-SA-4.0", False, ("cc-by-sa-short",)),
+    ("CC-BY-SA-4.0", False, ("cc-by-sa-work",)),
     ("CC-BY-NC-4.0", False, ("cc-by-nc-short",)),
     ("CC-BY-NC-4.0", False, ("cc-by-nc-work",)),
     ("CC0-1.0", True, ("cc0-work",)),
@@ -60,16 +96,19 @@ RULES = (
 )
 
 
-def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
+def sentence_ids(text: Column, sentences: dict[str, tuple[str, ...]] = SENTENCES) -> Column:
     """Identifiers of the known sentences of ``text``, in order."""
-    ended = F.regexp_replace(F.lower(text), r"[.;:!?]+[ \t]+", "\n")
-    plain = F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " ")
-    known = F.filter(F.transform(F.split(plain, "\n"), lambda s: F.trim(s)), lambda s: s.isin(*sentences.values()))
-    names = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
-    return F.transform(known, lambda s: names[s])
+    names = {sentence: name for name, wordings in sentences.items() for sentence in wordings}
+    # one line end may wrap a sentence, two in a row end it
+    ended = F.regexp_replace(F.lower(text), r"[.;:!?]+\s+", "\n\n")
+    plain = F.regexp_replace(F.trim(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " ")), " ?\n ?", "\n")
+    longest_first = "|".join(sentence.replace(" ", "[ \n]") for sentence in sorted(names, key=len, reverse=True))
+    known = F.regexp_extract_all(plain, F.lit(f"(?<![^\n])(?:{longest_first})(?![^\n])"), F.lit(0))
+    named = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    return F.transform(known, lambda s: named[F.translate(s, "\n", " ")])
 
 
-def licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
+def licences(docs: DataFrame, sentences: dict[str, tuple[str, ...]] = SENTENCES, rules: tuple = RULES) -> DataFrame:
     """Per text: the ``sentences`` found, the ``licences`` in alphabetical order, and
     whether one of them is ``restricted``."""
     found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text"), sentences), F.array().cast("array<string>")).alias("sentences"))

@@ -174,6 +174,70 @@ def test_licence_notices(spark):
     assert found == {1: (["Apache-2.0"], False), 2: (["All rights reserved", "CC-BY-NC-4.0"], True), 3: ([], False), 4: ([], False)}
 
 
+APACHE = """Copyright 2020 A. Name. All rights reserved.
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."""
+
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+BSD = """Copyright (c) 2020, A. Name. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_official_licence_notices_wrapped_or_not(spark):
+    notices = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0": GPL, "BSD-3-Clause": BSD}
+    layouts = [lambda t: t, lambda t: " ".join(t.split()), lambda t: "Some text\n/*\n * " + t.replace("\n", "\r\n * ") + "\n */\ncode"]
+    rows = [(i, layout(text), name) for i, (name, text, layout) in enumerate((n, t, x) for n, t in notices.items() for x in layouts)]
+    found = {r.doc_id: (r.licences, r.restricted) for r in license_scan.licences(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()}
+    assert found == {i: ([name], name == "GPL-3.0") for i, _, name in rows}
+
+
+def test_short_notice_on_a_line_between_others(spark):
+    docs = spark.createDataFrame([(1, "A title\nReleased under the MIT license\nmore text"), (2, "Not released under the MIT license\nat all")], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in license_scan.licences(docs).collect()} == {1: ["MIT"], 2: []}
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for doc, text in texts_of(docs).items():
