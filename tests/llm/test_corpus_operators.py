@@ -143,6 +143,19 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in found} == {0, 1, 2, 3} and {r.keeper for r in found} == {0}
 
 
+def passages_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.first, r.past, r.keeper) for r in passage_dedup.repeated_passages(docs).collect()}
+
+
+def test_near_copies_meet_beside_an_unrelated_text(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, left, right = text(20), text(30), text(30)
+    found = passages_of(spark, [" ".join(x) for x in (text(40) + phrase + text(40), left + phrase + right, left + phrase + right[:15] + ["changed"] + right[16:])])
+    assert {(1, 0, 80, 1), (2, 0, 80, 1)} <= found
+
+
 def test_language_id_learns_from_labels(spark):
     rng = random.Random(3)
     text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
