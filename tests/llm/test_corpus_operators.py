@@ -148,6 +148,14 @@ def passages_of(spark, texts):
     return {(r.doc_id, r.first, r.past, r.keeper) for r in passage_dedup.repeated_passages(docs).collect()}
 
 
+def test_passage_with_a_changed_word_is_one_span(spark):
+    rng = random.Random(7)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    pairs = [text(60) for _ in range(40)]
+    texts = [" ".join(text(30) + p + text(30)) for p in pairs] + [" ".join(text(30) + p[:30] + ["changed"] + p[31:] + text(30)) for p in pairs]
+    assert passages_of(spark, texts) == {(i + 40 * copy, 30, 90, i) for i in range(40) for copy in (0, 1)}
+
+
 def test_near_copies_meet_beside_an_unrelated_text(spark):
     rng = random.Random(8)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
@@ -156,6 +164,15 @@ def test_near_copies_meet_beside_an_unrelated_text(spark):
     assert {(1, 0, 80, 1), (2, 0, 80, 1)} <= found
 
 
+def test_short_texts_are_passages_as_a_whole(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (1, 4, 9, 14, 20, 30, 48)]
+    ends = [f"{t} more" for t in texts if len(t.split()) >= 14]
+    found = passages_of(spark, texts + texts + ends + ["", None])
+    n = len(texts)
+    assert found == {(i + n * copy, 0, len(t.split()), i) for i, t in enumerate(texts) for copy in (0, 1)} | {(2 * n + i, 0, len(t.split()) - 1, 3 + i) for i, t in enumerate(ends)}
+
+
 def test_language_id_learns_from_labels(spark):
     rng = random.Random(3)
     text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
