@@ -148,6 +148,15 @@ def passages_of(spark, texts):
     return {(r.doc_id, r.first, r.past, r.keeper) for r in passage_dedup.repeated_passages(docs).collect()}
 
 
+def test_repeated_passages_are_whole_spans(spark):
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for size in (22, 30, 60, 100):
+        passage = text(size)
+        found = passages_of(spark, [" ".join(text(before) + passage + text(40)) for before in (7, 33)])
+        assert found == {(0, 7, 7 + size, 0), (1, 33, 33 + size, 0)}
+
+
 def test_passage_with_a_changed_word_is_one_span(spark):
     rng = random.Random(7)
     text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
