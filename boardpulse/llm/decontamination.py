@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardpulse.llm.hashing import LETTERS_DIGITS, text_chunks, words
 from boardpulse.llm.tables import read_table, staged
@@ -36,6 +37,9 @@ BLOCK_CHARS = 1_000_000
 MIN_SPAN_WORDS = WINDOW
 MAX_COVERAGE = 0.5
 
+# Column that carries the ends of hit spans from one block of items to the next.
+SPANS = "benchmark_spans"
+
 SPLITTER = bytes(LETTERS_DIGITS.tolist()).replace(b"\0", b" ")
 
 
@@ -232,43 +236,67 @@ def hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, min_span: int = MIN_SPAN_WORDS, max_coverage: float = MAX_COVERAGE) -> DataFrame:
+def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, min_span: int = MIN_SPAN_WORDS, max_coverage: float = MAX_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` without the benchmark passages in its texts.
 
     Spans of at least ``min_span`` words are cut out with what stands between
     their words.  A text of which more than ``max_coverage`` lies in such spans
-    goes altogether.  Other columns and
+    goes altogether.  Every block of items is looked for in the whole text; only
+    after the last one are all spans judged and cut.  Other columns and
     untouched texts stay as they are.
     """
-    columns, schema, several = docs.columns, docs.schema, False
+    columns, schema = docs.columns, docs.schema
+    at = columns.index("text")
+    with_spans = T.StructType([*schema.fields, T.StructField(SPANS, T.ArrayType(T.IntegerType()))])
 
-    def clean_with(shared):
-        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_with(shared, last: bool):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                before = batch.column("text").to_pylist()
-                after = [text and cut(text, shared.value, min_span, max_coverage) for text in before]
-                keep = pa.array([text is None or new is not None for text, new in zip(before, after)], pa.bool_())
-                at = columns.index("text")
-                yield pa.RecordBatch.from_arrays([pa.array(after, c.type) if i == at else c for i, c in enumerate(batch.columns)], columns).filter(keep)
-
-        return clean
-
-    for block in item_blocks(items):
-        # one automaton in memory at a time
-        docs = (staged(docs, "decontaminated") if several else docs).mapInArrow(clean_with(docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))), schema)
-        several = True
+                texts = batch.column("text").to_pylist()
+                earlier = batch.column(SPANS).to_pylist() if SPANS in batch.schema.names else [[]] * len(texts)
+                spans = [united([*zip(known[::2], known[1::2]), *shared.value.scan(text_words(text))[0]]) for text, known in zip(texts, earlier)]
+                values = [batch.column(name) for name in columns]
+                if not last:
+                    flat = pa.array([[end for span in found for end in span] for found in spans], pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*values, flat], [*columns, SPANS])
+                    continue
+                after = [text and cut(text, found, min_span, max_coverage) for text, found in zip(texts, spans)]
+                keep = pa.array([text is None or new is not None for text, new in zip(texts, after)], pa.bool_())
+                values[at] = pa.array(after, values[at].type)
+                yield pa.RecordBatch.from_arrays(values, columns).filter(keep)
+
+        return scan
+
+    blocks = item_blocks(items, block_chars)
+    block = next(blocks, None)
+    while block is not None:
+        following = next(blocks, None)
+        shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))
+        docs = docs.mapInArrow(scan_with(shared, following is None), schema if following is None else with_spans)
+        if following is not None:
+            docs = staged(docs, "benchmark-spans")  # one automaton in memory at a time
+        block = following
     return docs
 
 
-def cut(text: str, automaton: SuffixAutomaton, min_span: int, max_coverage: float) -> str | None:
+def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for first, past in sorted(spans):
+        if out and out[-1][1] >= first:
+            first, past = out[-1][0], max(out.pop()[1], past)
+        out.append((first, past))
+    return out
+
+
+def cut(text: str, spans: list[tuple[int, int]], min_span: int, max_coverage: float) -> str | None:
     """The text without its hit spans; None if too much of it is hit."""
-    raw = text.encode()
-    plain = raw.translate(SPLITTER)
-    sequence = plain.split()
-    spans, _ = automaton.scan(sequence)
     spans = [(a, b) for a, b in spans if b - a >= min_span]
     if not spans:
         return text
+    raw = text.encode()
+    plain = raw.translate(SPLITTER)
+    sequence = plain.split()
     if sum(b - a for a, b in spans) > max_coverage * len(sequence):
         return None
     starts, at = [], 0

@@ -84,6 +84,17 @@ def test_decontamination_finds_and_cuts_items(spark, docs):
     assert clean[4] == texts[4] and len(clean) == len(texts)
 
 
+def test_cuts_do_not_depend_on_blocks_of_items(spark):
+    words = [f"w{i}" for i in range(100)]
+    items = spark.createDataFrame([(i, " ".join(words[a:b])) for i, (a, b) in enumerate([(0, 30), (40, 65)])], "item_id long, text string")
+    near = spark.createDataFrame([(i, " ".join(words[a:b])) for i, (a, b) in enumerate([(10, 25), (20, 34)])], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, None)], "doc_id long, text string")
+    for block_chars in (decontamination.BLOCK_CHARS, 20):
+        assert [r.doc_id for r in decontamination.without_passages(docs, items, block_chars=block_chars).collect()] == [2]
+        left = {r.doc_id: r.text for r in decontamination.without_passages(docs, near, block_chars=block_chars).collect()}
+        assert left == {1: " ".join(words[:10]) + "  " + " ".join(words[34:]), 2: None}
+
+
 def test_near_duplicate_groups(docs):
     texts, sets = texts_of(docs), {}
     for doc, text in texts.items():
