@@ -26,9 +26,6 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 # Words in host names that put a host on the block list.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "gambling", "pills", "porn", "spam", "warez", "xxx")
 
-# Domains are looked up with at most so many labels.
-MAX_LABELS = 8
-
 HASHES = 3
 BITS_PER_KEY = 8
 
@@ -42,9 +39,11 @@ def address_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def lookup_keys(path_lengths: list[int]) -> Column:
-    """Every key under which ``host`` and ``path`` may be listed."""
-    domains = f"transform(sequence(1, least({MAX_LABELS}, size(split(host, '[.]')))), n -> substring_index(host, '.', -n))"
+def lookup_keys(path_lengths: list[int], labels: int) -> Column:
+    """Every key under which ``host`` and ``path`` may be listed: the whole host,
+    and its domains of up to ``labels`` labels.  Blocked words of a domain are
+    also in the hosts below it, so only rules need the domains."""
+    domains = f"array_distinct(concat(transform(sequence(1, least({labels}, size(split(host, '[.]')))), n -> substring_index(host, '.', -n)), array(host)))"
     starts = ", ".join(["''", *(f"if(char_length(path) >= {n}, substring(path, 1, {n}), null)" for n in path_lengths)])
     return F.expr(f"flatten(transform({domains}, domain -> transform(filter(array({starts}), start -> start is not null), start -> concat(domain, start))))")
 
@@ -101,15 +100,16 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: tuple
     list or below one, else ``allow``."""
     host, path = address_parts(F.col("url"))
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    labels = max((rule[: rule.index("/")].count(".") + 1 for rule in rules), default=1)
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    asked = pages.select("host", F.substring("path", 1, max(lengths, default=0)).alias("path")).distinct().select(F.explode(lookup_keys(lengths)).alias("key")).distinct()
+    asked = pages.select("host", F.substring("path", 1, max(lengths, default=0)).alias("path")).distinct().select(F.explode(lookup_keys(lengths, labels)).alias("key")).distinct()
     spam = ~F.col("key").contains("/") & F.col("key").rlike(rf"(^|[.-])({'|'.join(blocked_words)})([.-]|$)") if blocked_words else F.lit(False)
     keys = staged(asked.select("key", F.col("key").isin(*rules).alias("ruled"), spam.alias("spam")), "url-keys")
     listed = BloomCascade(keys.select("key", (F.col("ruled") | F.col("spam")).alias("listed")))
     allowed = BloomCascade(keys.where("ruled or spam").select("key", F.col("key").isin(*(r for r, v in rules.items() if v == "allow")).alias("listed")))
 
     found = allowed.with_filters(listed.with_filters(pages, "listed"), "allowed")
-    found = found.withColumn("keys", F.filter(lookup_keys(lengths), lambda key: listed.contains(key, "listed")))
+    found = found.withColumn("keys", F.filter(lookup_keys(lengths, labels), lambda key: listed.contains(key, "listed")))
     longest = F.array_max(F.transform(F.filter("keys", lambda key: key.contains("/")), lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))["key"]
     found = found.withColumn("rule", longest)
     verdict = F.when(F.col("rule").isNotNull(), F.when(allowed.contains(F.col("rule"), "allowed"), "allow").otherwise("block"))

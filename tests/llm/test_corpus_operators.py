@@ -211,6 +211,14 @@ def test_url_rules_and_cascade(spark):
     assert found == {1: ("example.net/en/", "allow"), 2: (None, "allow"), 3: ("net/", "block"), 4: (None, "block"), 5: (None, "allow"), 6: (None, "allow"), 7: ("example.com/de/", "block"), 8: (None, "allow"), 9: ("net/", "block")}
 
 
+def test_hosts_with_many_labels(spark):
+    deep = "a.b.c.d.e.f.g.example.com"
+    pages = spark.createDataFrame([(1, f"http://casino.{deep}/"), (2, f"http://x.{deep}/"), (3, f"http://x.y.z.{deep}/free/1")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filters.judged(pages).collect()} == {1: "block", 2: "allow", 3: "allow"}
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filters.judged(pages, {f"{deep}/free/": "block"}).collect()}
+    assert found == {1: (None, "block"), 2: (None, "allow"), 3: (f"{deep}/free/", "block")}
+
+
 def test_bloom_cascade_is_exact(spark):
     keys = spark.range(3000).selectExpr("concat('k', id) key", "id % 7 = 0 listed")
     cascade = url_filters.BloomCascade(keys)
