@@ -33,8 +33,11 @@ WINDOW = 10
 # Characters of test items in one automaton.
 BLOCK_CHARS = 1_000_000
 
-# A span is removed from this many words on; a text goes altogether when more than this share of its words is hit.
-MIN_SPAN_WORDS = WINDOW
+# Windows are removed from this many words on, so an item shorter than a window goes if it is quoted in full.
+# Even shorter items are everyday phrases, which texts hold without quoting any item.
+MIN_SPAN_WORDS = 5
+
+# A text goes altogether when more than this share of its words is removed.
 MAX_COVERAGE = 0.5
 
 # Column that carries the ends of hit spans from one block of items to the next.
@@ -127,13 +130,14 @@ class SuffixAutomaton:
             state, length = following, length + 1
             yield position, state, length
 
-    def scan(self, sequence: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Hit spans of word positions, and the items found."""
+    def scan(self, sequence: list[bytes], smallest: int = 1) -> tuple[list[tuple[int, int]], set[str]]:
+        """Hit spans of word positions, and the items found, by windows of
+        at least ``smallest`` words."""
         spans: list[tuple[int, int]] = []
         names: set[str] = set()
         for position, state, length in self.matches(sequence):
             for size, found in self.reached[state]:
-                if size <= length:
+                if smallest <= size <= length:
                     names |= found
                     start = position + 1 - size
                     while spans and spans[-1][1] >= start:
@@ -240,7 +244,7 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, mi
     """``docs`` without the benchmark passages in its texts.
 
     Spans of at least ``min_span`` words are cut out with what stands between
-    their words.  A text of which more than ``max_coverage`` lies in such spans
+    their words; items with fewer words are left in the texts.  A text of which more than ``max_coverage`` lies in such spans
     goes altogether.  Every block of items is looked for in the whole text; only
     after the last one are all spans judged and cut.  Other columns and
     untouched texts stay as they are.
@@ -254,7 +258,7 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, mi
             for batch in batches:
                 texts = batch.column("text").to_pylist()
                 earlier = batch.column(SPANS).to_pylist() if SPANS in batch.schema.names else [[]] * len(texts)
-                spans = [united([*zip(known[::2], known[1::2]), *shared.value.scan(text_words(text))[0]]) for text, known in zip(texts, earlier)]
+                spans = [united([*zip(known[::2], known[1::2]), *shared.value.scan(text_words(text), min(min_span, window))[0]]) for text, known in zip(texts, earlier)]
                 values = [batch.column(name) for name in columns]
                 if not last:
                     flat = pa.array([[end for span in found for end in span] for found in spans], pa.list_(pa.int32()))

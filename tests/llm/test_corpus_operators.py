@@ -95,6 +95,13 @@ def test_cuts_do_not_depend_on_blocks_of_items(spark):
         assert left == {1: " ".join(words[:10]) + "  " + " ".join(words[34:]), 2: None}
 
 
+def test_short_items_are_cut_from_five_words_on(spark):
+    items = spark.createDataFrame([(1, "Who wrote the first one?"), (2, "by the way"), (3, "so")], "item_id long, text string")
+    text = "They asked: who wrote the first one? Nobody knew, by the way, so so so so so they all went home and slept until noon."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert decontamination.without_passages(docs, items).first().text == text.replace("who wrote the first one", "")
+
+
 def test_near_duplicate_groups(docs):
     texts, sets = texts_of(docs), {}
     for doc, text in texts.items():
