@@ -13,8 +13,11 @@ ranking decides how much work there is, never the result.
 Texts with equal sets are one node.  Large groups of near copies would give a
 pair for every two members, so links are found in three steps:
 
-1. in each short list, every member is compared with one common member;
-2. in lists that still hold several groups, with one of the largest group;
+1. in each short list, every member is compared with the most central one, whose
+   shingles are in the longest lists.  Copies that each changed something else
+   resemble the text that they come from, but not each other;
+2. in lists that still hold several groups, with the most central one of the
+   largest group;
 3. all remaining pairs of different groups are compared.
 
 Pairs inside a group need no comparison, since they can't change the groups.
@@ -45,6 +48,8 @@ SKETCH_SLOTS = 1 << 18
 
 BINS = 256
 
+CENTRAL = 1 << 16
+
 
 def shingle_sets(part_rows: int, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row and hash of every distinct shingle, and each row's number of them
@@ -74,6 +79,12 @@ def leave_room(bins_a: np.ndarray, bins_b: np.ndarray, sizes: np.ndarray, percen
     return 100 * (sizes - apart) >= percent * (sizes + apart)
 
 
+def centrality(rows: np.ndarray, lengths: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The mean logarithm of the lengths of each set's lists, as a number below CENTRAL."""
+    total = np.bincount(rows, weights=np.log2(np.maximum(lengths, 1)), minlength=len(count))
+    return np.minimum(total / np.maximum(count, 1) * (CENTRAL >> 6), CENTRAL - 1).astype(np.int64)
+
+
 def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """About how many texts hold the shingles of each slot."""
 
@@ -91,16 +102,18 @@ def list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: number of shingles, the set's hash (null without words), the
-    shingles whose lists are to be merged, shortest list first, and the set's
-    bin counts.  Of equal sets in a partition only the first has the last two."""
+    """Per text: number of shingles, the set's hash (null without words) and
+    centrality, the shingles whose lists are to be merged, shortest list first,
+    and the set's bin counts.  Of equal sets in a partition only the first has
+    the last two."""
     lengths = docs.sparkSession.sparkContext.broadcast(list_lengths(docs, size))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part, data, offsets in text_chunks(batches):
             rows, values, count, nodes = shingle_sets(len(part), data, offsets, size)
-            order = np.lexsort((values, lengths.value[slots(values)], rows))
+            long = lengths.value[slots(values)]
+            order = np.lexsort((values, long, rows))
             # a partner shares at least percent of the set, so it is in one of the other lists and one more
             merged = count - -(-count * percent // 100) + 1
             place = np.arange(len(values)) - np.repeat(np.cumsum(count) - count, count)
@@ -109,11 +122,11 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
             keep = (place < merged[rows]) & fresh[rows]
             bins = pa.array([row.tobytes() if first else None for row, first in zip(bin_counts(rows, values, len(part)), fresh)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(count.astype(np.int64)), pa.array(nodes.view(np.int64), mask=count == 0), list_column(rows[keep], values[order][keep], len(part)), bins],
-                ["doc_id", "n_shingles", "node", "merged", "bins"],
+                [part.column("doc_id"), pa.array(count.astype(np.int64)), pa.array(nodes.view(np.int64), mask=count == 0), pa.array(centrality(rows, long, count)), list_column(rows[keep], values[order][keep], len(part)), bins],
+                ["doc_id", "n_shingles", "node", "central", "merged", "bins"],
             )
 
-    return docs.mapInArrow(choose, "doc_id long, n_shingles long, node long, merged array<long>, bins binary")
+    return docs.mapInArrow(choose, "doc_id long, n_shingles long, node long, central long, merged array<long>, bins binary")
 
 
 def nodes_of(pairs: DataFrame) -> DataFrame:
@@ -189,7 +202,7 @@ def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCE
     texts = staged(short_lists(docs, size, percent), "short-lists")
     members, of_two = merged_lists(texts, percent)
     links, groups = None, None
-    for step in ("common", "largest", "rest"):
+    for step in ("central", "largest", "rest"):
         current = members.withColumn("group", F.col("node")).withColumn("members", F.lit(1)) if groups is None else in_groups(members, groups)
         pairs = remaining_pairs(current, percent) if step == "rest" else pairs_with_one(current, percent, step)
         met = staged(pairs if links is not None else pairs.union(of_two).distinct(), "met-pairs")
@@ -207,12 +220,15 @@ def merged_lists(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The members of short lists with three texts or more, and the pairs of
     those with two.  Most lists hold one text and go first; those of two, most
     of the others, are settled while their members are together."""
-    each = texts.select(F.col("n_shingles").cast("int").alias("size"), "node", F.posexplode("merged").alias("place", "shingle"))
+    each = texts.select(F.col("n_shingles").cast("int").alias("size"), "node", "central", F.posexplode("merged").alias("place", "shingle"))
+    # two small numbers travel as one
+    each = each.select("size", "node", (F.col("place") * F.lit(CENTRAL).cast("long") + F.col("central")).alias("place"), "shingle")
     together = Window.partitionBy("shingle")
     ordered = together.orderBy("node")
-    member = F.struct("node", "size", "place")
+    member = F.struct("node", "size", "place", "central")
     # one shuffle and one sort serve both passes: the first drops lists of one text and further copies of a set
     near = each.select("*", F.lag("node").over(ordered).alias("before"), F.lead("node").over(ordered).alias("after"))
+    near = near.withColumns({"central": F.col("place") % CENTRAL, "place": F.floor(F.col("place") / CENTRAL).cast("int")})
     lists = (
         near.where("(before is not null and after is null) or after <> node")
         .select("shingle", member.alias("x"), F.lead(member).over(ordered).alias("y"), F.count("*").over(together).alias("texts"))
@@ -232,9 +248,9 @@ def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def pairs_with_one(current: DataFrame, percent: int, step: str) -> DataFrame:
-    """Each member of a list with one of them: the one that most lists have in
-    common, or any of the largest group."""
-    rank = F.struct(F.xxhash64("node")) if step == "common" else F.struct("members", F.xxhash64("shingle", "node"))
+    """Each member of a list with the most central one, or with the most
+    central one of the largest group."""
+    rank = F.struct(*(["members"] if step == "largest" else []), "central", F.xxhash64("node"))
     one = current.groupBy("shingle").agg(F.max_by(F.struct("node", "group", "size", "place"), rank).alias("y"))
     both = current.select("shingle", F.struct("node", "group", "size", "place").alias("x")).join(one, "shingle")
     return unordered(both.where((F.col("x.group") != F.col("y.group")) & may_link(percent)))
