@@ -3,7 +3,8 @@
 Documents are dealt out by ranges of ``doc_id`` and encoded once.  Each file
 row is a block of consecutive documents.  Its ids are replaced by their rank
 by frequency in the block, so the most frequent ones are the smallest, and
-every rank takes one or two bytes.  The byte counts stand apart in control
+every rank takes one or two bytes (one or three in a block of more than 65,536
+different ids).  The byte counts stand apart in control
 bytes of eight bits each, one bit a rank, so a reader finds all positions with
 one table lookup a control byte and no branches.  The block carries the ids
 in rank order, its documents and their lengths, so it can be read alone.
@@ -44,7 +45,8 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}  # a frequent word comes back from here, a rare one is forgotten
         self.pieces: dict[str, bytes] = {}
         # the byte-level alphabet shows printable bytes as themselves and the others from U+0100 on
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -67,13 +69,14 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        known = self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {"": b""}, self.known
         if len(self.pieces) > KNOWN_WORDS:
             self.pieces.clear()
+        known, older = self.known, self.older
         for word in set(words).difference(known):
-            known[word] = self.word(word) if word else b""
+            ids = older.get(word)
+            known[word] = self.word(word) if ids is None else ids
         return b"".join(map(known.__getitem__, words))
 
 
@@ -84,33 +87,46 @@ def word_encoder(path: str) -> WordEncoder:
 
 def packed(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids in rank order, control bytes and data bytes."""
-    values, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    if len(values) > 1 << 16:
-        raise ValueError("a block holds more than 65,536 different ids")
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(values), dtype="<u2")
-    rank[order] = np.arange(len(values))
-    ranks = rank[place]
+    count = np.bincount(ids)
+    values = np.flatnonzero(count)
+    values = values[np.argsort(-count[values], kind="stable")]
+    rank = np.zeros(len(count), dtype="<u4")
+    rank[values] = np.arange(len(values))
+    ranks = rank[ids]
     wide = ranks > 255
-    both = ranks.view(np.uint8).reshape(-1, 2)
-    keep = np.column_stack([np.ones(len(ranks), dtype=bool), wide])
-    return values[order].astype("<u4").tobytes(), np.packbits(wide, bitorder="little").tobytes(), both[keep].tobytes()
+    keep = np.column_stack([np.ones(len(ranks), dtype=bool), *[wide] * further_bytes(len(values))])
+    stored = ranks.view(np.uint8).reshape(-1, 4)[:, : keep.shape[1]]
+    return values.astype("<u4").tobytes(), np.packbits(wide, bitorder="little").tobytes(), stored[keep].tobytes()
+
+
+def further_bytes(n_values: int) -> int:
+    """How many bytes a rank over 255 takes besides its first."""
+    return 1 if n_values <= 1 << 16 else 2
 
 
-# For each control byte: how many data bytes come before each of its eight ranks, and how many it has in all.
 CONTROL_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
-CONTROL_OFFSETS = np.concatenate([np.zeros((256, 1), dtype=np.int64), np.cumsum(CONTROL_BITS + 1, axis=1)], axis=1)
+
+
+@lru_cache(maxsize=2)
+def control_offsets(further: int) -> np.ndarray:
+    """For each control byte: how many data bytes come before each of its eight ranks, and how many it has in all."""
+    return np.concatenate([np.zeros((256, 1), dtype=np.int64), np.cumsum(1 + further * CONTROL_BITS, axis=1)], axis=1)
 
 
 def unpacked(ranked_ids: bytes, control: bytes, data: bytes, size: int) -> np.ndarray:
     if not size:
         return np.zeros(0, dtype="<u4")
-    codes = np.frombuffer(control, dtype=np.uint8)
-    used = CONTROL_OFFSETS[codes, 8]
-    at = ((np.cumsum(used) - used)[:, None] + CONTROL_OFFSETS[codes, :8]).ravel()[:size]
-    stored = np.frombuffer(data + b"\0", dtype=np.uint8)
-    high = np.where(CONTROL_BITS[codes].ravel()[:size], stored[at + 1].astype(np.int64), 0)
-    return np.frombuffer(ranked_ids, dtype="<u4")[stored[at] + (high << 8)]
+    values, codes = np.frombuffer(ranked_ids, dtype="<u4"), np.frombuffer(control, dtype=np.uint8)
+    further = further_bytes(len(values))
+    offsets = control_offsets(further)
+    used = offsets[codes, 8]
+    at = ((np.cumsum(used) - used)[:, None] + offsets[codes, :8]).ravel()[:size]
+    wide = CONTROL_BITS[codes].ravel()[:size]
+    stored = np.frombuffer(data + b"\0" * further, dtype=np.uint8).astype(np.int64)
+    ranks = stored[at]
+    for byte in range(1, further + 1):
+        ranks += wide * stored[at + byte] << 8 * byte
+    return values[ranks]
 
 
 BLOCK_FIELDS = "first_doc long, task int, block int, n_ids long, docs array<long>, lengths array<long>, ranked_ids binary, control binary, data binary"

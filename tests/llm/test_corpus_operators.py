@@ -70,6 +70,23 @@ def test_token_files_round_trip(docs, tokenizers):
         at += len(ids)
 
 
+@pytest.mark.parametrize("top, n", [(1, 1), (5, 7), (300, 1000), (70_000, 200_000), (200_000, 500_000)])
+def test_packed_ids_round_trip(top, n):
+    ids = (np.random.default_rng(0).random(n) ** 3 * top).astype("<u4")
+    assert (token_files.unpacked(*token_files.packed(ids), n) == ids).all()
+
+
+def test_frequent_words_outlive_a_full_cache(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+    encoder = token_files.WordEncoder(f"{tokenizers}/word_bpe_49k.json")
+    fresh = encoder.word
+    asked = []
+    encoder.word = lambda word: asked.append(word) or fresh(word)
+    for i in range(20):
+        encoder.encode(f"often new{i}a new{i}b")
+    assert asked.count("often") == 1 and len(encoder.known) + len(encoder.older) < 15
+
+
 def test_decontamination_finds_and_cuts_items(spark, docs):
     texts = texts_of(docs)
     items = spark.createDataFrame([(1, " ".join(texts[3].split()[20:45])), (2, "one"), (3, None), (None, "no such words here")], "item_id long, text string")
@@ -117,6 +134,19 @@ def test_near_duplicate_groups(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.grouped(docs).collect()} == {d: (len(sets[d]), group[d]) for d in texts}
 
 
+def test_copies_meet_the_text_they_come_from(spark, monkeypatch):
+    """A group of near copies costs one comparison a copy, not one a pair."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    base = [word() for _ in range(60)]
+    texts = [" ".join(base)] + [" ".join(base[:i] + [word()] + base[i + 1 :]) for i in (rng.randrange(60) for _ in range(299))]
+    met, plausible = [], ngram_join.plausible
+    monkeypatch.setattr(ngram_join, "plausible", lambda pairs, *rest: met.append(pairs.count()) or plausible(pairs, *rest))
+    groups = ngram_join.grouped(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), 4, 85)
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert met == [299, 0, 0]
+
+
 def test_bin_counts_keep_every_pair_that_links():
     rng = np.random.default_rng(4)
     kept = []
