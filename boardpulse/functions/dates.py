@@ -34,8 +34,6 @@ MONTH_ABBREVIATIONS = (
 
 _Y4 = "((?!0000)[0-9]{4})"
 _N = "([0-9]{1,2})"
-# A day that follows a separator may also be written as a space and one digit.
-_D = "([0-9]{1,2}| [1-9])"
 _SP = WS_CLASS + "+"
 _FULL = "(" + "|".join(MONTHS) + ")"
 _ABBR = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
@@ -58,16 +56,14 @@ _TIME = (
 # 'Mon d, y', 'd Month y', 'd Mon y', y/m/d, d.m.y, m-d-y.  Ambiguous dates
 # therefore read day-first.
 PRIMARY_SHAPES = (
-    ("y-m-d", f"{_Y4}-{_N}-{_D}", ((1, 2, 3),)),
+    ("y-m-d", f"{_Y4}-{_N}-{_N}", ((1, 2, 3),)),
     ("d/m/y, m/d/y", f"{_N}/{_N}/{_Y4}", ((3, 2, 1), (3, 1, 2))),
-    ("m/d/y (spaced day)", f"{_N}/( [1-9])/{_Y4}", ((3, 1, 2),)),
     ("d-m-y, m-d-y", f"{_N}-{_N}-{_Y4}", ((3, 2, 1), (3, 1, 2))),
-    ("m-d-y (spaced day)", f"{_N}-( [1-9])-{_Y4}", ((3, 1, 2),)),
     ("Month d, y", f"{_FULL}{_SP}{_N},{_SP}{_Y4}", ((3, 1, 2),)),
     ("Mon d, y", f"{_ABBR}{_SP}{_N},{_SP}{_Y4}", ((3, 1, 2),)),
     ("d Month y", f"{_N}{_SP}{_FULL}{_SP}{_Y4}", ((3, 2, 1),)),
     ("d Mon y", f"{_N}{_SP}{_ABBR}{_SP}{_Y4}", ((3, 2, 1),)),
-    ("y/m/d", f"{_Y4}/{_N}/{_D}", ((1, 2, 3),)),
+    ("y/m/d", f"{_Y4}/{_N}/{_N}", ((1, 2, 3),)),
     ("d.m.y", f"{_N}\\.{_N}\\.{_Y4}", ((3, 2, 1),)),
 )
 

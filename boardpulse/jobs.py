@@ -22,7 +22,6 @@ from .functions.labels import normalize_status as status_label
 from .functions.labels import status_bucket
 from .functions.text import clean_text as clean_text_expr
 from .operators import audits, filters, metrics, quality, questions, reports
-from .plans.conform import conform
 from .plans.snapshots import new_run_id
 from .plans.specs import DEALS, WORK_ORDERS
 from .plans.workspace import BoardWorkspace, workspace
@@ -73,9 +72,12 @@ def column_catalog(spark, data_dir):
 
 
 def board_export_load(spark, data_dir):
-    """Write the items of every board's newest complete export, and beside
-    them the boards refused for a bad page; returns the items."""
-    return _ws(spark, data_dir).load()
+    """Write the items of every board's newest complete export as the current
+    load, and beside them the boards refused for a bad page; returns the items."""
+    ws = _ws(spark, data_dir)
+    run_id = ws.refresh(["loaded_items"])
+    ws.refused_boards().write.parquet(f"{ws.snapshot_root}/refused_boards/run={run_id}")
+    return ws.snapshot("loaded_items")
 
 
 def refused_board_history(spark, data_dir):
@@ -96,31 +98,40 @@ def export_item_churn(spark, data_dir):
 
 # ------------------------------------------------------------------ snapshots
 
-def _refreshed(spark, data_dir) -> BoardWorkspace:
-    ws = _ws(spark, data_dir)
-    ws.refresh()
-    return ws
-
-
 def work_orders_snapshot(spark, data_dir):
-    """Write fresh snapshots; returns the work orders."""
-    return _refreshed(spark, data_dir).work_orders()
+    """Write the work orders afresh and return them."""
+    ws = _ws(spark, data_dir)
+    ws.refresh(["work_orders"])
+    return ws.work_orders()
 
 
 def deals_snapshot(spark, data_dir):
-    """Write fresh snapshots; returns the deals."""
-    return _refreshed(spark, data_dir).deals()
+    """Write the deals afresh and return them."""
+    ws = _ws(spark, data_dir)
+    ws.refresh(["deals"])
+    return ws.deals()
 
 
 def snapshot_refresh(spark, data_dir):
-    """Write fresh snapshots; returns, per board with a role, the export
-    loaded, whether it loaded and the rows written."""
-    return _refreshed(spark, data_dir).snapshot("manifest")
+    """Write both clean tables afresh; returns, per board with a role, the
+    export loaded, whether it loaded and the rows written."""
+    ws = _ws(spark, data_dir)
+    ws.refresh()
+    return ws.manifest().drop("carried")
+
+
+def snapshot_update(spark, data_dir):
+    """Clean only what landed since the last run; returns what
+    :func:`snapshot_refresh` does, and which boards were ``carried`` over."""
+    ws = _ws(spark, data_dir)
+    ws.update()
+    return ws.manifest()
 
 
 def board_refresh(spark, data_dir):
-    """Write a fresh snapshot run and return its headline scorecard."""
-    ws = _refreshed(spark, data_dir)
+    """Write both clean tables afresh and return their headline scorecard."""
+    ws = _ws(spark, data_dir)
+    ws.refresh()
     return metrics.headline_kpis(ws.work_orders(), ws.deals())
 
 
@@ -255,21 +266,12 @@ FROM items i LEFT JOIN best b USING (page_id, item_id)
 
 def impute_by_priority(spark, data_dir):
     ws = _ws(spark, data_dir)
-    clean = conform(_deal_input(ws), DEALS, keep=("page_id", "item_id"), with_picks=True)
     parsed = parse_amount(F.col("pick_value"))
-    return clean.select(
+    return ws.snapshot("deals").select(
         "page_id", "item_id", F.col("pick_priority").alias("priority"), "value", parsed.isNull().alias("imputed"),
     )
 
 
-def _deal_input(ws: BoardWorkspace) -> DataFrame:
-    return _role_input(ws, DEALS_ROLE)
-
-
-def _role_input(ws: BoardWorkspace, role: str) -> DataFrame:
-    return ws.loaded_items(role)
-
-
 # ------------------------------------------------------------------ filters
 
 def filter_contains(spark, data_dir):
@@ -492,8 +494,8 @@ def question_topic_trend(spark, data_dir):
 
 def alias_resolution_profile(spark, data_dir):
     ws = _ws(spark, data_dir)
-    wo = audits.alias_resolution_profile(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS)
-    dl = audits.alias_resolution_profile(_role_input(ws, DEALS_ROLE), DEALS)
+    wo = audits.alias_resolution_profile(ws.loaded_items(WORK_ORDERS_ROLE), WORK_ORDERS)
+    dl = audits.alias_resolution_profile(ws.loaded_items(DEALS_ROLE), DEALS)
     return wo.unionByName(dl)
 
 
@@ -501,9 +503,8 @@ def conversion_failures(spark, data_dir):
     """Unconvertible date and amount cells of the snapshot input, also
     written to a quarantine folder beside the snapshots."""
     ws = _ws(spark, data_dir)
-    keep = ("board_id", "page_id", "item_id")
-    wo = audits.conversion_failures(conform(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS, keep=keep, with_picks=True), WORK_ORDERS)
-    dl = audits.conversion_failures(conform(_role_input(ws, DEALS_ROLE), DEALS, keep=keep, with_picks=True), DEALS)
+    wo = audits.conversion_failures(ws.snapshot("work_orders"), WORK_ORDERS)
+    dl = audits.conversion_failures(ws.snapshot("deals"), DEALS)
     path = _output_path(ws, "quarantine")
     wo.unionByName(dl).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -513,16 +514,15 @@ def suspect_amounts(spark, data_dir):
     """Money cells of the snapshots that were read as a number although they
     aren't plainly written, for correction at the source."""
     ws = _ws(spark, data_dir)
-    keep = ("board_id", "page_id", "item_id")
-    wo = audits.suspect_amounts(conform(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS, keep=keep, with_picks=True), WORK_ORDERS)
-    dl = audits.suspect_amounts(conform(_role_input(ws, DEALS_ROLE), DEALS, keep=keep, with_picks=True), DEALS)
+    wo = audits.suspect_amounts(ws.snapshot("work_orders"), WORK_ORDERS)
+    dl = audits.suspect_amounts(ws.snapshot("deals"), DEALS)
     return wo.unionByName(dl)
 
 
 def status_label_audit(spark, data_dir):
     ws = _ws(spark, data_dir)
-    wo = audits.status_label_audit(conform(_role_input(ws, WORK_ORDERS_ROLE), WORK_ORDERS, with_picks=True), WORK_ORDERS)
-    dl = audits.status_label_audit(conform(_role_input(ws, DEALS_ROLE), DEALS, with_picks=True), DEALS)
+    wo = audits.status_label_audit(ws.snapshot("work_orders"), WORK_ORDERS)
+    dl = audits.status_label_audit(ws.snapshot("deals"), DEALS)
     return wo.unionByName(dl)
 
 

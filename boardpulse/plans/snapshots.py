@@ -1,25 +1,21 @@
-"""Clean snapshots of the work-order and deals boards.
+"""Stored tables made from the landed exports, kept up to date board by board.
 
-A refresh loads each board's newest complete export, conforms the items of
-every work-order board and every deals board to their clean tables, and
-writes both as the current snapshot.
+A refresh or update of a table is a run.  It cleans the boards that it must and
+points to earlier runs for the rows of all others.
 
 Layout under the snapshot root (a folder in the cluster's shared storage)::
 
-    loaded_items/run=<run_id>/  items of the newest complete exports
-    refused_boards/run=<run_id>/  boards not loaded because of a bad page
-    work_orders/run=<run_id>/   parquet, one folder per refresh
-    deals/run=<run_id>/
-    manifest/run=<run_id>/      per-board report of the refresh
-    runs/run=<run_id>/          one row, written last: the run is complete, and
-                                which state of the landed files it was made from
-
-Readers take the newest run under ``runs/`` for the landed files as they are now.  A refresh never touches
-an earlier run's folders, so the previous snapshot stays readable until the
-new one is complete, and a refresh that stops half-way leaves no trace that
-a reader would pick up: rerunning it writes a new, complete run with the same
-rows.  Old runs are kept; pruning them is left to the storage retention
-policy.
+    <table>/run=<run_id>/             rows that the run made
+    board_rows/<table>/run=<run_id>/  per board: the state of its landed pages
+                                      and the run that holds its rows
+    runs/<table>/run=<run_id>/        one row, written last: the run is complete,
+                                      and which landed files it was made from
+
+Readers take the newest complete run for the landed files as they are now.  No
+run touches the folders of another, so the previous tables stay readable until
+the new ones are complete, and a run that stops half-way leaves nothing that a
+reader would pick up.  Old runs are kept; pruning them is left to the storage
+retention policy, which must spare the runs that newer ones point to.
 """
 
 from __future__ import annotations
@@ -30,18 +26,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
-from ..sources.landed import export_status, load_newest_exports
 from ..session import path_exists
-from .conform import conform
-from .specs import DEALS, SNAPSHOT_LINEAGE, WORK_ORDERS
+from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
+from .specs import DEALS, WORK_ORDERS
+
+ROLE_TABLES = {"work_orders": (WORK_ORDERS_ROLE, WORK_ORDERS), "deals": (DEALS_ROLE, DEALS)}
 
-ROLE_SPECS = ((WORK_ORDERS_ROLE, "work_orders", WORK_ORDERS), (DEALS_ROLE, "deals", DEALS))
+# Runs that a table's rows may lie in.  Beyond that, all boards are cleaned
+# again, so that readers never open ever more folders.
+MOST_RUNS = 20
 
 
 def new_run_id() -> str:
-    """Sortable, unique id of one refresh."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """Sortable, unique id of one run."""
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{rest:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def role_table(boards: DataFrame) -> DataFrame:
@@ -54,54 +53,72 @@ def role_items(loaded: DataFrame, roles: DataFrame, role: str) -> DataFrame:
     return loaded.join(roles.filter(F.col("role") == role).select("board_id"), "board_id", "left_semi")
 
 
-def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{table}/run={run_id}")
-
-
-def complete_run(spark: SparkSession, root: str, inputs: str) -> str | None:
-    """The newest complete run made from these ``inputs``, or None."""
-    if not path_exists(spark, f"{root}/runs"):
-        return None
-    runs = spark.read.schema("run_id string, inputs string").parquet(f"{root}/runs")
-    return runs.filter(F.col("inputs") == inputs).agg(F.max("run_id")).first()[0]
-
-
-def write_load(spark: SparkSession, pages: DataFrame, items: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Write every board's newest complete export, and the boards refused for
-    a bad page; returns the loaded items."""
-    load_newest_exports(pages, items).write.parquet(f"{root}/loaded_items/run={run_id}")
-    export_status(pages).filter("refused").select("board_id", "export_id").write.parquet(f"{root}/refused_boards/run={run_id}")
-    return read_run(spark, root, "loaded_items", run_id)
-
-
-def refresh(spark: SparkSession, boards: DataFrame, pages: DataFrame, items: DataFrame, root: str, inputs: str = "") -> str:
-    """Load the newest exports once, conform both clean tables from them, and
-    write all as a new complete run; returns its id."""
-    run_id = new_run_id()
-    roles = role_table(boards)
-    loaded = write_load(spark, pages, items, root, run_id)
-    counts = {}
-    for role, table, spec in ROLE_SPECS:
-        conform(role_items(loaded, roles, role), spec, keep=SNAPSHOT_LINEAGE).write.parquet(f"{root}/{table}/run={run_id}")
-        counts[table] = read_run(spark, root, table, run_id).groupBy("board_id").count()
-    manifest = refresh_manifest(roles, export_status(pages), counts["work_orders"], counts["deals"])
-    manifest.write.parquet(f"{root}/manifest/run={run_id}")
-    done = spark.createDataFrame([(run_id, inputs)], "run_id string, inputs string").withColumn("finished_at", F.current_timestamp())
-    done.write.parquet(f"{root}/runs/run={run_id}")
-    return run_id
-
-
-def refresh_manifest(roles: DataFrame, status: DataFrame, wo_counts: DataFrame, deal_counts: DataFrame) -> DataFrame:
-    """Per board with a role: export loaded, whether it loaded, rows written."""
-    rows = wo_counts.withColumn("role", F.lit(WORK_ORDERS_ROLE)).unionByName(
-        deal_counts.withColumn("role", F.lit(DEALS_ROLE))
-    )
+def board_states(boards: DataFrame, pages: DataFrame, items: DataFrame) -> DataFrame:
+    """``(board_id, state)`` of every board with pages.  The state changes with
+    the board's role, with its pages and with the items landed for them; cells
+    needn't be read for it, since an item never changes on its page."""
+    landed = items.groupBy("page_id").agg(F.count("*").alias("items"))
+    seen = F.xxhash64("page_id", "export_id", "http_status", "errors", F.coalesce("items", F.lit(0)))
+    states = pages.join(landed, "page_id", "left").groupBy("board_id").agg(F.sum(seen.cast("decimal(38,0)")).alias("pages"))
+    return states.join(role_table(boards), "board_id", "left").select("board_id", F.xxhash64("role", "pages").alias("state"))
+
+
+class SnapshotStore:
+    """Reads and writes the runs of stored tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def newest_run(self, table: str, inputs: str | None = None) -> str | None:
+        """The table's newest complete run, of these ``inputs`` or of any."""
+        if not path_exists(self.spark, f"{self.root}/runs/{table}"):
+            return None
+        runs = self.spark.read.schema("run_id string, inputs string").parquet(f"{self.root}/runs/{table}")
+        return (runs if inputs is None else runs.filter(F.col("inputs") == inputs)).agg(F.max("run_id")).first()[0]
+
+    def write_rows(self, table: str, rows: DataFrame, run_id: str) -> None:
+        rows.write.parquet(f"{self.root}/{table}/run={run_id}")
+
+    def write_board_rows(self, table: str, states: DataFrame, run_id: str) -> None:
+        """Note the run that holds each board's rows: ``(board_id, state, source)``."""
+        states.write.parquet(f"{self.root}/board_rows/{table}/run={run_id}")
+
+    def complete(self, table: str, run_id: str, inputs: str) -> None:
+        done = self.spark.createDataFrame([(run_id, inputs)], "run_id string, inputs string").withColumn("finished_at", F.current_timestamp())
+        done.write.parquet(f"{self.root}/runs/{table}/run={run_id}")
+
+    def board_rows(self, table: str, run_id: str) -> DataFrame:
+        return self.spark.read.schema("board_id long, state long, source string").parquet(f"{self.root}/board_rows/{table}/run={run_id}")
+
+    def sources(self, table: str, run_id: str) -> list[str]:
+        """The runs that hold rows of this one, ``MOST_RUNS`` and itself at most."""
+        if not path_exists(self.spark, f"{self.root}/board_rows/{table}/run={run_id}"):
+            return [run_id]
+        return sorted({r[0] for r in self.board_rows(table, run_id).select("source").distinct().collect()} | {run_id})
+
+    def read(self, table: str, run_id: str) -> DataFrame:
+        """The table as of a run."""
+        sources = self.sources(table, run_id)
+        if sources == [run_id]:
+            return self.spark.read.parquet(f"{self.root}/{table}/run={run_id}")
+        folder = f"{self.root}/{table}"
+        rows = self.spark.read.option("basePath", folder).parquet(*[f"{folder}/run={s}" for s in sources])
+        current = self.board_rows(table, run_id).select("board_id", F.col("source").alias("run"))
+        return rows.join(current, ["board_id", "run"], "left_semi").drop("run")
+
+
+def refresh_manifest(roles: DataFrame, status: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per board with a role: export loaded, whether it loaded, rows stored, and
+    whether an earlier run's rows were ``carried`` over.  ``rows`` holds
+    ``(board_id, role, rows, carried)``."""
     return (
         roles.join(status, "board_id", "left")
         .join(rows, ["board_id", "role"], "left")
         .select(
             "board_id", "role", "export_id",
             (F.col("export_id").isNotNull() & ~F.coalesce(F.col("refused"), F.lit(True))).alias("loaded"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce("carried", F.lit(False)).alias("carried"),
         )
     )

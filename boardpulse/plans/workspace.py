@@ -8,6 +8,7 @@ across sessions, instead of re-cleaning every item for each report.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,28 @@ from pyspark.sql import functions as F
 from ..session import input_stamp, shared_dir, staged
 from ..sources.boards import WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
-from ..sources.landed import good_page_items, read_table, with_cell_map
+from ..sources.landed import export_status, good_page_items, load_newest_exports, read_table, with_cell_map
 from . import snapshots
 from .conform import conform
-from .specs import DEALS, WORK_ORDERS, TableSpec, all_date_titles
+from .specs import DEALS, SNAPSHOT_LINEAGE, WORK_ORDERS, TableSpec, all_date_titles
+
+BOARD_TABLES = ("loaded_items", "work_orders", "deals")
 
 
 class BoardWorkspace:
     """Landed tables under ``data_dir`` and their derived clean tables.
 
-    Snapshots are written under ``snapshot_root`` (by default a folder of
-    the session's shared working folder named after ``data_dir``).
+    Stored tables lie under ``snapshot_root`` (by default a folder of the
+    session's shared working folder named after ``data_dir``).  They follow the
+    landed files as they were when the workspace first looked at them, until
+    :meth:`look_again`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, snapshot_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._snapshot_root = snapshot_root
-        self._runs: dict[str, str] = {}
+        self.look_again()
 
     # -------------------------------------------------------------- inputs
     def table(self, name: str) -> DataFrame:
@@ -60,15 +65,15 @@ class BoardWorkspace:
         layouts, ``recovered`` by the recovery layouts, ``parsed`` the first
         of the two, and ``readable`` false for null tokens.
 
-        It is written and read back, which keeps filters on parsed dates from
-        being pushed below the distinct, where they would run once per cell
-        instead of once per text.
+        The table is stored, so the jobs that read dates share it.  That also
+        keeps filters on parsed dates from being pushed below the distinct,
+        where they would run once per cell instead of once per text.
         """
-        return staged(dated_texts(self.table("board_items")), "date-texts")
-
-    def load(self) -> DataFrame:
-        """Load each board's newest complete export now, one flat row per item."""
-        return snapshots.write_load(self.spark, self.table("board_pages"), self.table("board_items"), self.snapshot_root, snapshots.new_run_id())
+        if self.run_id("date_texts") is None:
+            run_id = snapshots.new_run_id()
+            self.store.write_rows("date_texts", dated_texts(self.table("board_items")), run_id)
+            self._complete("date_texts", run_id)
+        return self.snapshot("date_texts")
 
     def loaded_items(self, role: str) -> DataFrame:
         """The loaded items that the current snapshot of ``role`` was made from."""
@@ -82,37 +87,106 @@ class BoardWorkspace:
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
         return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
 
+    # -------------------------------------------------------------- stored tables
+    @property
+    def store(self) -> snapshots.SnapshotStore:
+        return snapshots.SnapshotStore(self.spark, self.snapshot_root)
+
     def inputs(self) -> str:
-        """Stamp of the landed files that snapshots are made from."""
-        return input_stamp(self.spark, [f"{self.data_dir}/{t}.parquet" for t in ("boards", "board_pages", "board_items")])
-
-    def refresh(self) -> str:
-        """Write a new snapshot run from the landed tables as they are now; returns its id."""
-        inputs = self.inputs()
-        run = snapshots.refresh(self.spark, self.table("boards"), self.table("board_pages"), self.table("board_items"), self.snapshot_root, inputs)
-        self._runs[inputs] = run
-        return run
-
-    def run_id(self) -> str:
-        """The newest complete run of the landed files as they are now, from
-        whichever session; without one, it is written first."""
-        inputs = self.inputs()
-        if inputs not in self._runs:
-            run = snapshots.complete_run(self.spark, self.snapshot_root, inputs)
-            if run is None:
-                return self.refresh()
-            self._runs[inputs] = run
-        return self._runs[inputs]
+        """Stamp of the landed files that stored tables are made from."""
+        if self._inputs is None:
+            self._inputs = input_stamp(self.spark, [f"{self.data_dir}/{t}.parquet" for t in ("boards", "board_pages", "board_items")])
+        return self._inputs
+
+    def look_again(self) -> None:
+        """Follow the landed files as they are now."""
+        self._inputs: str | None = None
+        self._runs: dict[str, str] = {}
+        self._states: DataFrame | None = None
+
+    def run_id(self, table: str = "deals") -> str | None:
+        """The newest complete run of a stored table for these landed files, from whichever session."""
+        if self._runs.get(table) is None:
+            self._runs[table] = self.store.newest_run(table, self.inputs())
+        return self._runs[table]
+
+    def refresh(self, tables: Sequence[str] = BOARD_TABLES) -> str:
+        """Make these tables anew from all boards; returns the run's id."""
+        self.look_again()
+        return self._run(tables, whole=True)
+
+    def update(self, tables: Sequence[str] = BOARD_TABLES) -> None:
+        """Bring these tables up to date with the landed files.  Only boards
+        whose pages or items changed since the last run are cleaned."""
+        due = [t for t in tables if self.run_id(t) is None]
+        if due:
+            self._run(due, whole=False)
+
+    def _run(self, tables: Sequence[str], whole: bool) -> str:
+        run_id = snapshots.new_run_id()
+        if self._states is None:
+            self._states = staged(snapshots.board_states(self.table("boards"), self.table("board_pages"), self.table("board_items")), "board-states")
+        clean = [t for t in tables if t != "loaded_items"]
+        # The clean tables are made from the loaded items, and appear together.
+        for group in ([t for t in tables if t == "loaded_items"], clean):
+            for table in group:
+                self._write(table, run_id, whole)
+            for table in group:
+                self._complete(table, run_id)
+        return run_id
+
+    def _write(self, table: str, run_id: str, whole: bool) -> None:
+        last = None if whole else self.store.newest_run(table)
+        if last is None or len(self.store.sources(table, last)) > snapshots.MOST_RUNS:
+            changed, sources = None, self._states.withColumn("source", F.lit(run_id))
+        else:
+            known = self._states.join(self.store.board_rows(table, last), ["board_id", "state"], "left")
+            sources = staged(known.withColumn("source", F.coalesce("source", F.lit(run_id))), "board-sources")
+            changed = sources.filter(F.col("source") == run_id).select("board_id")
+
+        def of_changed(rows: DataFrame) -> DataFrame:
+            return rows if changed is None else rows.join(changed, "board_id", "left_semi")
+
+        if table == "loaded_items":
+            rows = load_newest_exports(of_changed(self.table("board_pages")), of_changed(self.table("board_items")))
+        else:
+            role, spec = snapshots.ROLE_TABLES[table]
+            rows = conform(of_changed(self.loaded_items(role)), spec, keep=SNAPSHOT_LINEAGE, with_picks=True)
+        self.store.write_rows(table, rows, run_id)
+        self.store.write_board_rows(table, sources, run_id)
+
+    def _complete(self, table: str, run_id: str) -> None:
+        self.store.complete(table, run_id, self.inputs())
+        self._runs[table] = run_id
 
     def snapshot(self, table: str) -> DataFrame:
-        """A table of the current run: ``work_orders``, ``deals``, ``manifest``, ``loaded_items`` or ``refused_boards``."""
-        return snapshots.read_run(self.spark, self.snapshot_root, table, self.run_id())
+        """A stored table as of the landed files, brought up to date first:
+        ``loaded_items``, ``work_orders`` or ``deals``, the last two with the
+        texts that their columns were read from (``pick_*``)."""
+        if table in BOARD_TABLES:
+            self.update([table])
+        return self.store.read(table, self.run_id(table))
+
+    def manifest(self) -> DataFrame:
+        """What the current clean tables hold of each board with a role."""
+        rows = None
+        for table, (role, _) in snapshots.ROLE_TABLES.items():
+            counts = self.snapshot(table).groupBy("board_id").agg(F.count("*").alias("rows"))
+            run_id = self.run_id(table)
+            held = self.store.board_rows(table, run_id).select("board_id", (F.col("source") != run_id).alias("carried"))
+            part = held.join(counts, "board_id", "left").withColumn("role", F.lit(role))
+            rows = part if rows is None else rows.unionByName(part)
+        return snapshots.refresh_manifest(self.role_table(), export_status(self.table("board_pages")), rows)
+
+    def refused_boards(self) -> DataFrame:
+        """Boards not loaded because their newest export has a bad page."""
+        return export_status(self.table("board_pages")).filter("refused").select("board_id", "export_id")
 
     def work_orders(self) -> DataFrame:
-        return self.snapshot("work_orders")
+        return self.snapshot("work_orders").select(*SNAPSHOT_LINEAGE, *WORK_ORDERS.data_columns)
 
     def deals(self) -> DataFrame:
-        return self.snapshot("deals")
+        return self.snapshot("deals").select(*SNAPSHOT_LINEAGE, *DEALS.data_columns)
 
 
 def dated_texts(items: DataFrame) -> DataFrame:
@@ -142,4 +216,5 @@ def workspace(spark: SparkSession, data_dir: str) -> BoardWorkspace:
     ws = _WORKSPACES.get(key)
     if ws is None or ws.spark is not spark:
         ws = _WORKSPACES[key] = BoardWorkspace(spark, data_dir)
+    ws.look_again()
     return ws

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # partition coalescing, skew splitting) and UTC wall-clock times.
@@ -87,12 +88,18 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     return (path, None) if fs.getFileStatus(where).isDirectory() else (data_dir, f"{name}.parquet")
 
 
+def landed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(path, length, modified)`` of every file under ``paths``.  Spark lists
+    them on the cluster and reads none of their contents."""
+    there = [path for path in paths if path_exists(spark, path)]
+    if not there:
+        return spark.createDataFrame([], "path string, length long, modified timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
 def input_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
     """Changes whenever files under ``paths`` are added, removed or rewritten."""
-    parts = []
-    for path in paths:
-        fs, where = _file_system(spark, path)
-        if fs.exists(where):
-            summary = fs.getContentSummary(where)
-            parts.append((path, summary.getFileCount(), summary.getLength(), fs.getFileStatus(where).getModificationTime()))
-    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+    seen = F.xxhash64("path", "length", "modified").cast("decimal(38,0)")
+    files = landed_files(spark, paths).agg(F.count("*"), F.sum(seen)).first()
+    return hashlib.sha1(repr(tuple(files)).encode()).hexdigest()[:16]

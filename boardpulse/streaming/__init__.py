@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import input_stamp, stream_source
+from ..session import stream_source
 from ..plans.workspace import workspace
 from .landing import LandingLoader
+from .progress import progress_folder
 from .questions import run_question_tagging, tag_stream
 
 __all__ = ["LandingLoader", "landing_stream_load", "question_stream_tags", "run_question_tagging", "tag_stream"]
@@ -16,12 +17,10 @@ __all__ = ["LandingLoader", "landing_stream_load", "question_stream_tags", "run_
 def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the landed pages and items as streams and return the loaded table.
 
-    A later call goes on from the saved progress.  A file stream doesn't read
-    a file again that was rewritten under its old name, so changed files start
-    afresh.
+    A later call reads only what landed since; see :mod:`.progress`.
     """
     ws = workspace(spark, data_dir)
-    root = f"{ws.snapshot_root}/landing_stream/{ws.inputs()}"
+    root = progress_folder(spark, f"{ws.snapshot_root}/landing_stream", [f"{ws.data_dir}/{t}.parquet" for t in ("board_pages", "board_items")])
     pages = ws.table("board_pages").schema
     items = ws.table("board_items").schema
     loader = LandingLoader(spark, root, pages, items)
@@ -33,9 +32,9 @@ def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_stream_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the question log as a stream and return the tagged questions; a
-    later call goes on from the saved progress, as above."""
+    later call reads only what was logged since."""
     ws = workspace(spark, data_dir)
-    root = f"{ws.snapshot_root}/question_tags_stream/{input_stamp(spark, [f'{ws.data_dir}/question_log.parquet'])}"
+    root = progress_folder(spark, f"{ws.snapshot_root}/question_tags_stream", [f"{ws.data_dir}/question_log.parquet"])
     schema = ws.table("question_log").schema
     source, glob = stream_source(spark, ws.data_dir, "question_log")
     run_question_tagging(spark, source, schema, f"{root}/tags", f"{root}/checkpoint", glob=glob)

@@ -37,7 +37,7 @@ DATE_CASES = [
     (" 2026-04-26 ", "2026-04-26"), ("february  21,  2024", "2024-02-21"), ("May 20 2023", "2023-05-20"),
     ("03-Jun-2026", "2026-06-03"), ("2025-06", "2025-06-01"), ("0000-01-01", "Unknown"),
     ("２０２５-０６-１２", "2025-06-12"), ("29/02/2023", "Unknown"), ("005/06/2025", "Unknown"),
-    ("6/ 5/2025", "2025-06-05"), ("2025-13", "Unknown"), (None, "Unknown"), ("TBD", "Unknown"),
+    ("6/ 5/2025", "Unknown"), ("6- 5-2025", "Unknown"), ("2025-13", "Unknown"), (None, "Unknown"), ("TBD", "Unknown"),
 ]
 
 

@@ -24,7 +24,7 @@ def ws(spark, sample_dir):
 
 def test_snapshots_and_manifest(spark, ws):
     run = ws.refresh()
-    wo, deals, manifest = ws.work_orders(), ws.deals(), ws.snapshot("manifest")
+    wo, deals, manifest = ws.work_orders(), ws.deals(), ws.manifest()
     assert wo.groupBy("page_id", "item_id").count().filter("count > 1").count() == 0
     assert deals.filter(F.col("value").isNull() | F.col("status").isNull()).count() == 0
     written = manifest.groupBy("role").agg(F.sum("rows").alias("rows"))
@@ -34,7 +34,7 @@ def test_snapshots_and_manifest(spark, ws):
     # A second refresh writes the same rows under a new run.
     ws.refresh()
     assert ws.run_id() != run
-    assert rows(ws.deals()) == rows(spark.read.parquet(f"{ws.snapshot_root}/deals/run={run}"))
+    assert rows(ws.deals()) == rows(ws.store.read("deals", run).select(ws.deals().columns))
 
 
 def test_stream_load_equals_batch_load(spark, ws, tmp_path):

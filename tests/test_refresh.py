@@ -1,5 +1,6 @@
 """Reports follow the landed files, and odd cells or patterns stay local."""
 
+import os
 import shutil
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from boardpulse import jobs, streaming
 from boardpulse.operators import filters, metrics, reports
-from boardpulse.plans.workspace import BoardWorkspace
+from boardpulse.plans import snapshots
+from boardpulse.plans.workspace import BoardWorkspace, workspace
 
 TABLES = ("boards", "board_columns", "board_pages", "board_items", "filter_sets", "question_log")
 AFFECTED = ("page_error_check", "column_catalog", "export_item_churn", "refused_board_history", "saved_filter_reports", "question_metrics", "deals_by_sector")
@@ -48,15 +50,92 @@ def test_reports_see_what_landed_later(spark, landing):
 
 
 def test_another_session_reuses_the_snapshot_of_unchanged_files(spark, landing):
-    first = BoardWorkspace(spark, str(landing)).run_id()
-    assert BoardWorkspace(spark, str(landing)).run_id() == first
+    ws = BoardWorkspace(spark, str(landing))
+    ws.update()
+    assert ws.run_id() and BoardWorkspace(spark, str(landing)).run_id() == ws.run_id()
     land(spark, landing, "boards", spark.read.parquet(f"{landing}/boards.parquet").limit(1).withColumn("board_id", F.lit(10**9).cast("long")))
-    assert BoardWorkspace(spark, str(landing)).run_id() != first
+    assert BoardWorkspace(spark, str(landing)).run_id() is None
 
 
-def test_streams_go_on_from_saved_progress(spark, landing):
+def test_a_file_rewritten_with_the_same_length_is_seen(spark, landing):
+    file = landing / "boards.parquet" / "first.parquet"
+    before = BoardWorkspace(spark, str(landing)).inputs()
+    assert BoardWorkspace(spark, str(landing)).inputs() == before
+    folder = os.stat(file.parent)
+    file.write_bytes(file.read_bytes())
+    os.utime(file, (folder.st_atime + 5, folder.st_mtime + 5))
+    os.utime(file.parent, (folder.st_atime, folder.st_mtime))
+    assert BoardWorkspace(spark, str(landing)).inputs() != before
+
+
+def next_export(spark, folder, boards):
+    """Land another export of these boards, with every item renamed."""
+    pages, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("board_pages", "board_items"))
+    last = pages.agg(F.max("export_id")).first()[0]
+    newest = pages.filter(F.col("board_id").isin(boards)).join(pages.groupBy("board_id").agg(F.max("export_id").alias("export_id")), ["board_id", "export_id"], "left_semi")
+    fresh = newest.withColumns({"export_id": F.lit(last + 1).cast("long"), "errors": F.lit(None).cast("string"), "http_status": F.lit(200)})
+    land(spark, folder, "board_items", items.join(newest, "page_id", "left_semi").withColumns({"page_id": F.col("page_id") + 10**9, "item_name": F.lit("renamed")}).select(items.columns))
+    land(spark, folder, "board_pages", fresh.withColumn("page_id", F.col("page_id") + 10**9).select(pages.columns))
+
+
+def test_update_cleans_only_changed_boards(spark, landing, monkeypatch):
+    ws = BoardWorkspace(spark, str(landing), str(landing / "stored"))
+    ws.refresh()
+    loaded = [r[0] for r in ws.manifest().filter("loaded and role = 'deals'").orderBy("board_id").collect()]
+    old, changed = ws.deals(), loaded[:1]
+    next_export(spark, landing, changed)
+    ws.look_again()
+    ws.update()
+    assert {r[0] for r in ws.manifest().filter("not carried and export_id is not null").collect()} == set(changed)
+    written = spark.read.parquet(f"{ws.snapshot_root}/deals/run={ws.run_id()}")
+    assert {r[0] for r in written.select("board_id").distinct().collect()} == set(changed)
+    assert {r[0] for r in ws.deals().filter(F.col("board_id").isin(changed)).select("name").distinct().collect()} == {"renamed"}
+    fresh = BoardWorkspace(spark, str(landing), str(landing / "fresh"))
+    for table in ("deals", "work_orders"):
+        assert rows(getattr(ws, table)()) == rows(getattr(fresh, table)())
+    assert rows(ws.manifest().drop("carried")) == rows(fresh.manifest().drop("carried"))
+    assert old.count() > 0  # readers of the earlier run aren't disturbed
+    run = ws.run_id()
+    ws.look_again()
+    ws.update()
+    assert ws.run_id() == run
+    # rows that lie in too many runs are brought together again
+    monkeypatch.setattr(snapshots, "MOST_RUNS", 1)
+    next_export(spark, landing, changed)
+    ws.look_again()
+    ws.update()
+    assert ws.store.sources("deals", ws.run_id()) == [ws.run_id()]
+
+
+def test_a_board_with_a_bad_page_loses_its_rows(spark, landing):
+    ws = BoardWorkspace(spark, str(landing), str(landing / "stored"))
+    ws.refresh()
+    board = ws.manifest().filter("loaded and role = 'deals' and rows > 0").orderBy("board_id").first().board_id
+    pages = spark.read.parquet(f"{landing}/board_pages.parquet")
+    bad = pages.filter(F.col("board_id") == board).orderBy(F.desc("export_id")).limit(1)
+    land(spark, landing, "board_pages", bad.withColumns({"page_id": F.col("page_id") + 10**9, "http_status": F.lit(500)}).select(pages.columns))
+    ws.look_again()
+    assert ws.deals().filter(F.col("board_id") == board).count() == 0
+    assert [(r.loaded, r.rows) for r in ws.manifest().filter(F.col("board_id") == board).collect()] == [(False, 0)]
+
+
+def test_streams_read_only_what_landed_since(spark, landing):
     first = rows(streaming.question_stream_tags(spark, str(landing)))
     assert rows(streaming.question_stream_tags(spark, str(landing))) == first
+    streaming.landing_stream_load(spark, str(landing))
+    root = f"{workspace(spark, str(landing)).snapshot_root}/landing_stream"
+    used = {p for p in os.listdir(root) if p != "files"}
+    next_export(spark, landing, [spark.read.parquet(f"{landing}/board_pages.parquet").first().board_id])
+    streamed = streaming.landing_stream_load(spark, str(landing))
+    assert {p for p in os.listdir(root) if p != "files"} == used
+    staged, pages = spark.read.parquet(f"{root}/{min(used)}/staged_pages"), spark.read.parquet(f"{landing}/board_pages.parquet")
+    assert staged.count() == pages.count()
+    assert streamed.filter("item_name = 'renamed'").count() > 0
+    # a file that was read before and has changed means reading all again
+    shutil.copy(landing / "board_pages.parquet" / "first.parquet", landing / "copy")
+    shutil.copy(landing / "copy", landing / "board_pages.parquet" / "first.parquet")
+    assert rows(streaming.landing_stream_load(spark, str(landing)).drop("cells")) == rows(streamed.drop("cells"))
+    assert len({p for p in os.listdir(root) if p != "files"}) == 2
 
 
 def test_huge_amounts_do_not_stop_reports(spark):
