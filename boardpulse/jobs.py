@@ -21,7 +21,7 @@ from .functions.labels import normalize_sector as sector_label
 from .functions.labels import normalize_status as status_label
 from .functions.labels import status_bucket
 from .functions.text import clean_text as clean_text_expr
-from .operators import audits, filters, metrics, quality, questions, reports
+from .operators import audits, filters, history, metrics, quality, questions, reports
 from .plans.snapshots import new_run_id
 from .plans.specs import DEALS, WORK_ORDERS
 from .plans.workspace import BoardWorkspace, workspace
@@ -149,7 +149,7 @@ def work_orders_clean(spark, data_dir):
 
 
 def deals_clean(spark, data_dir):
-    return _ws(spark, data_dir).clean_all_exports(DEALS_ROLE)
+    return _ws(spark, data_dir).deals_of_all_exports().drop("board_id", "export_id")
 
 
 # ------------------------------------------------------------------ cell rules
@@ -404,11 +404,24 @@ def report_json(spark, data_dir):
 # ------------------------------------------------------------------ reports
 
 def deal_funnel_report(spark, data_dir):
-    return reports.deal_funnel_breakdowns(_ws(spark, data_dir).deals(), SLICE_FILTERS)
+    """The top-10 lists of one slice of the deals.  The slice's figures, missing
+    counts and filters, or an error when there are no deals at all, are written
+    beside them as a document."""
+    ws = _ws(spark, data_dir)
+    _write_slice_summary(ws, DEALS.table_name, "deal_funnel_report")
+    return reports.deal_funnel_breakdowns(ws.deals(), SLICE_FILTERS)
 
 
 def work_order_report(spark, data_dir):
-    return reports.work_order_breakdowns(_ws(spark, data_dir).work_orders(), SLICE_FILTERS)
+    """The top-10 lists of one slice of the work orders, and its summary as above."""
+    ws = _ws(spark, data_dir)
+    _write_slice_summary(ws, WORK_ORDERS.table_name, "work_order_report")
+    return reports.work_order_breakdowns(ws.work_orders(), SLICE_FILTERS)
+
+
+def _write_slice_summary(ws: BoardWorkspace, table_name: str, report: str) -> None:
+    summary = reports.slice_report_summary(ws.deals(), ws.work_orders(), SLICE_FILTERS).filter(F.col("table_name") == table_name)
+    sinks.write_json_lines(sinks.report_json(summary, "table_name"), _output_path(ws, report))
 
 
 def slice_report_summary(spark, data_dir):
@@ -460,8 +473,20 @@ def question_topics(spark, data_dir):
 
 
 def question_metrics(spark, data_dir):
+    """The headline figures that each logged question asks about.  They are
+    written with the unfiltered quality report attached to every answer."""
+    ws = _ws(spark, data_dir)
+    answers = questions.question_metrics(ws.table("question_log"), ws.deals(), ws.work_orders())
+    quality_doc = questions.quality_document(quality.quality_report(ws.work_orders(), ws.deals(), WORK_ORDERS, DEALS))
+    path = _output_path(ws, "question_metrics")
+    answers.crossJoin(F.broadcast(quality_doc)).write.parquet(path)  # one row
+    return spark.read.parquet(path).select(answers.columns)
+
+
+def question_breakdowns(spark, data_dir):
+    """The top-10 lists of the slice that each logged question asks about."""
     ws = _ws(spark, data_dir)
-    return questions.question_metrics(ws.table("question_log"), ws.deals(), ws.work_orders())
+    return questions.question_breakdowns(ws.table("question_log"), ws.deals(), ws.work_orders())
 
 
 def question_answer_coverage(spark, data_dir):
@@ -528,8 +553,35 @@ def status_label_audit(spark, data_dir):
 
 def funnel_by_export(spark, data_dir):
     ws = _ws(spark, data_dir)
-    deals = ws.clean_all_exports(DEALS_ROLE, keep=("board_id", "export_id", "page_id", "item_id"))
-    return audits.funnel_by_export(deals, ws.table("board_pages"))
+    return audits.funnel_by_export(ws.deals_of_all_exports(), ws.table("board_pages"))
+
+
+# ------------------------------------------------------------------ deals over time
+
+def deal_history(spark, data_dir):
+    """Write every version of every deal, with the exports in which it held,
+    and return them."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("deal_history", lambda: history.deal_history(ws.deals_of_all_exports(), ws.table("board_pages")))
+
+
+def funnel_movement(spark, data_dir):
+    """How each deals board's open value moved from each export to the next."""
+    ws = _ws(spark, data_dir)
+    deal_boards = ws.role_table().filter(F.col("role") == DEALS_ROLE).select("board_id")
+    return history.funnel_movement(ws.deals_of_all_exports(), ws.table("board_pages"), deal_boards)
+
+
+def stage_durations(spark, data_dir):
+    """How long open deals stay in each stage, to tell when one is stuck."""
+    ws = _ws(spark, data_dir)
+    return history.stage_durations(ws.deals_of_all_exports(), ws.table("board_pages"))
+
+
+def open_deal_watchlist(spark, data_dir):
+    """Every open deal by value, with days overdue and how long its status has stood still."""
+    ws = _ws(spark, data_dir)
+    return history.open_deal_watchlist(ws.snapshot("deals"), ws.deals_of_all_exports(), ws.table("board_pages"))
 
 
 def alias_title_drift(spark, data_dir):

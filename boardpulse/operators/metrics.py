@@ -191,7 +191,7 @@ def breakdown(df: DataFrame, key: str, count_name: str = "count", k: int = TOP_K
     return top_groups(group_totals(df, key, count_name), key, k)
 
 
-def top_groups_per_list(totals: DataFrame, list_col: str, key: str, k: int = TOP_K) -> DataFrame:
+def top_groups_per_list(totals: DataFrame, list_col: str | list[str], key: str, k: int = TOP_K) -> DataFrame:
     """Top-``k`` groups within each list: a ranked window with a limit, which
     Spark turns into a per-partition group limit before the shuffle."""
     w = Window.partitionBy(list_col).orderBy(F.col("total_value").desc(), F.col(key).asc())

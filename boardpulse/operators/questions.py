@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS, strip_ws
+from ..session import staged
 from . import metrics
-from .slices import attach, slice_parts
+from .slices import SLICE_KEY, attach, slice_lists, slice_parts
 
 # Sector keywords in priority order; the keyword itself is the tag.
 SECTOR_TAGS = (
@@ -39,6 +40,18 @@ PIPELINE_TOPIC = "pipeline"
 WORK_ORDERS_TOPIC = "work_orders"
 CROSS_TOPIC = "cross"
 
+# Dimensions that the tags of a question filter by.
+TAG_DIMS = ("sector", "status", "quarter")
+
+# Top-10 lists of each table, by the column they group by, and those that each topic asks for.
+DEAL_LISTS = {"deals_by_status": "status", "deals_by_sector": "sector", "deals_by_owner": "owner"}
+WORK_ORDER_LISTS = {"work_orders_by_status": "status", "work_orders_by_sector": "sector", "top_customers": "customer"}
+TOPIC_LISTS = {
+    PIPELINE_TOPIC: tuple(DEAL_LISTS),
+    WORK_ORDERS_TOPIC: tuple(WORK_ORDER_LISTS),
+    CROSS_TOPIC: ("deals_by_sector", "work_orders_by_sector"),
+}
+
 
 def _first_contained(low: Column, pairs) -> Column:
     out = None
@@ -143,6 +156,31 @@ def question_metrics(questions: DataFrame, deals: DataFrame, work_orders: DataFr
     )
 
 
+def with_lists(tagged: DataFrame, deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Tagged questions with the top-10 ``lists`` that their topic asks for, of
+    the slice that their tags select; an empty array where nothing matches."""
+    def lists(facts: DataFrame, names: dict[str, str], name: str) -> DataFrame:
+        asked = tagged.filter(F.col("topic").isin([t for t, wanted in TOPIC_LISTS.items() if set(wanted) & set(names)]))
+        return slice_lists(asked, facts, TAG_DIMS[:2], names).withColumnRenamed("lists", name)
+
+    none = F.array().cast("array<struct<breakdown:string,rank:int,key:string,count:bigint,total_value:double>>")
+    found = attach(tagged, lists(deals, DEAL_LISTS, "_deals"), TAG_DIMS).join(lists(work_orders, WORK_ORDER_LISTS, "_orders"), SLICE_KEY, "left")
+    every = F.concat(F.coalesce("_deals", none), F.coalesce("_orders", none))
+    wanted = F.coalesce(*[F.when(F.col("topic") == t, F.array(*map(F.lit, names))) for t, names in TOPIC_LISTS.items()])
+    return found.withColumn("lists", F.filter(every, lambda entry: F.array_contains(wanted, entry["breakdown"]))).drop("_deals", "_orders", SLICE_KEY)
+
+
+def question_breakdowns(questions: DataFrame, deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """One row per question, list and rank: 'Revenue by sector' gets sectors."""
+    tagged = tagged_questions(questions).select("question_id", "topic", *TAG_DIMS)
+    return with_lists(tagged, deals, work_orders).select("question_id", F.inline("lists"))
+
+
+def quality_document(quality: DataFrame) -> DataFrame:
+    """The quality report, one row per clean table, as one JSON text."""
+    return quality.agg(F.to_json(F.collect_list(F.struct(*quality.columns)), {"ignoreNullFields": "false"}).alias("data_quality"))
+
+
 def question_answer_coverage(questions: DataFrame, deals: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Per week (starting Monday) and topic: the logged questions, those whose
     tags select an empty slice of the report their topic chooses (no deals
@@ -241,11 +279,12 @@ def question_topic_trend(questions: DataFrame) -> DataFrame:
 
 
 def question_answers(questions: DataFrame, deals: DataFrame, work_orders: DataFrame, quality: DataFrame) -> DataFrame:
-    """One JSON answer document per question: its tags, topic, the scorecard
-    of the slice its tags select (from the report its topic chooses) and the
-    unfiltered quality report."""
+    """One JSON answer document per question: its tags and topic, the scorecard
+    and the top-10 lists of the slice its tags select (from the report its topic
+    chooses) and the unfiltered quality report."""
     tagged = tagged_questions(questions).select("question_id", "text", "topic", "sector", "quarter", "status")
-    dims = ["sector", "status", "quarter"]
+    tagged = staged(with_lists(tagged, deals, work_orders), "question-lists")
+    dims = list(TAG_DIMS)
     d_parts = slice_parts(tagged, deals, ["sector", "status"], metrics.deal_parts(), metrics.DEAL_PART_NAMES)
     w_parts = slice_parts(
         tagged, work_orders, ["sector", "status"], metrics.work_order_parts(), metrics.WORK_ORDER_PART_NAMES
@@ -259,19 +298,14 @@ def question_answers(questions: DataFrame, deals: DataFrame, work_orders: DataFr
         F.col("topic") == CROSS_TOPIC,
         metrics.deal_summary_columns()[5] + metrics.work_order_summary_columns(prefix="w_")[1],
     )
-    # The quality report has exactly two rows; as one JSON text it is a
-    # single-row table, so pairing it with every answer is a broadcast.
-    quality_doc = quality.agg(
-        F.to_json(F.collect_list(F.struct(*quality.columns)), {"ignoreNullFields": "false"}).alias("data_quality")
-    )
     answers = joined.select(
         "question_id", "topic",
         F.struct(
             F.col("question_id"), F.col("text").alias("question"), F.col("topic"),
             F.struct("sector", "status", "quarter").alias("filters"),
-            pipeline.alias("pipeline"), execution.alias("work_orders"), combined.alias("combined_value"),
+            pipeline.alias("pipeline"), execution.alias("work_orders"), combined.alias("combined_value"), F.col("lists").alias("breakdowns"),
         ).alias("answer"),
-    ).crossJoin(F.broadcast(quality_doc))
+    ).crossJoin(F.broadcast(quality_document(quality)))  # one row
     doc = F.concat(
         F.expr("substring(to_json(answer, map('ignoreNullFields', 'false')), 1, length(to_json(answer, map('ignoreNullFields', 'false'))) - 1)"),
         F.lit(',"data_quality":'), F.col("data_quality"), F.lit("}"),

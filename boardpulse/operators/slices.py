@@ -17,13 +17,17 @@ selects:
 4. The matched cells' parts are summed per slice; duplicate slices share one
    evaluation and are joined back to every row that asked for them.
 
+Top-10 lists of many slices work the same way.  The cube then keeps one more
+dimension, the list and its key, so overlapping slices share their groups.
+
 The work grows with the number of distinct slices and the cells each one
 matches, never with slices x rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +38,10 @@ from .filters import compiles, matches_pattern
 
 SLICE_KEY = "_slice_key"
 
+# Columns naming a list of groups and the group in it.
+LIST_GROUP = ("_list", "_group")
+LIST_PARTS = ("p_named", "p_value")
+
 
 def _unset_if_empty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
@@ -54,12 +62,14 @@ def pattern_matches(patterns: DataFrame, values: DataFrame, dim: str) -> DataFra
 
 
 def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str], parts: list[Column],
-                part_names: Sequence[str], exact_dims: Sequence[str] = ("quarter",)) -> DataFrame:
+                part_names: Sequence[str], exact_dims: Sequence[str] = ("quarter",), lists: Mapping[str, str] | None = None) -> DataFrame:
     """Summed scorecard parts for every distinct slice of ``slices``.
 
     ``slices`` holds the filter columns (``pattern_dims`` and ``exact_dims``;
     NULL or empty means unset).  Returns ``(_slice_key, parts...)`` for each
-    distinct slice that matched at least one row.
+    distinct slice that matched at least one row.  With ``lists``, which maps
+    names to fact columns, the parts are summed per list and non-null value of
+    its column as well (``LIST_GROUP``).
     """
     pattern_dims, exact_dims = list(pattern_dims), list(exact_dims)
     dims = pattern_dims + exact_dims
@@ -67,8 +77,16 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
     bit = {d: 1 << (n - 1 - i) for i, d in enumerate(dims)}
 
     # One pass over the facts; the cube and the distinct values come from its small result.
-    base = staged(facts.groupBy(*dims).agg(*parts), "slice-groups")
-    cube = staged(base.cube(*dims).agg(*metrics.resum_parts(part_names), F.grouping_id(*dims).alias("_level")), "slice-cube")
+    further = [c for c in (lists or {}).values() if c not in dims]
+    base = staged(facts.groupBy(*dims, *further).agg(*parts), "slice-groups")
+    group, rows = [], base
+    if lists:
+        group = list(LIST_GROUP)
+        entry = [F.struct(F.lit(name).alias(group[0]), F.col(c).alias(group[1])) for name, c in lists.items()]
+        rows = base.select(*dims, *part_names, F.inline(F.array(*entry))).filter(F.col(group[1]).isNotNull())
+    levels = [[*kept, *group] for size in range(n + 1) for kept in combinations(dims, size)]
+    cells = rows.groupingSets(levels, *dims, *group).agg(*metrics.resum_parts(part_names), F.grouping_id(*dims, *group).alias("_id"))
+    cube = staged(cells.withColumn("_level", F.shiftright("_id", len(group)).cast("int")).drop("_id"), "slice-cube")
 
     distinct = slices.select(*[_unset_if_empty(d).alias(d) for d in dims]).distinct()
     level = sum((F.when(F.col(d).isNull(), F.lit(bit[d])).otherwise(F.lit(0)) for d in dims), F.lit(0))
@@ -93,7 +111,7 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
             joined = joined.join(
                 m, (F.col(f"s.{d}") == F.col(f"_p_{d}")) & (F.col(f"c.{d}") == F.col(f"_v_{d}")), "left"
             ).filter(F.col(f"s.{d}").isNull() | F.col(f"_v_{d}").isNotNull())
-        return joined.select(F.col(f"s.{SLICE_KEY}").alias(SLICE_KEY), *[F.col(f"c.{p}").alias(p) for p in part_names])
+        return joined.select(F.col(f"s.{SLICE_KEY}").alias(SLICE_KEY), *[F.col(f"c.{p}").alias(p) for p in (*group, *part_names)])
 
     pieces = []
     remaining = F.lit(True)
@@ -105,7 +123,19 @@ def slice_parts(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str]
     cells = pieces[0]
     for p in pieces[1:]:
         cells = cells.unionByName(p)
-    return cells.groupBy(SLICE_KEY).agg(*metrics.resum_parts(part_names))
+    return cells.groupBy(SLICE_KEY, *group).agg(*metrics.resum_parts(part_names))
+
+
+def slice_lists(slices: DataFrame, facts: DataFrame, pattern_dims: Sequence[str], lists: Mapping[str, str]) -> DataFrame:
+    """``(_slice_key, lists)``: for every distinct slice the ten groups with the
+    largest total value of each list, in one array by list and rank."""
+    parts = [F.count("name").alias(LIST_PARTS[0]), metrics.money_sum(F.col("value")).alias(LIST_PARTS[1])]
+    groups = slice_parts(slices, facts, pattern_dims, parts, LIST_PARTS, lists=lists)
+    name, key = LIST_GROUP
+    totals = groups.select(SLICE_KEY, name, F.col(key).alias("key"), F.col("p_named").alias("count"), metrics.money_total(F.col("p_value")).alias("total_value"))
+    top = metrics.top_groups_per_list(totals, [SLICE_KEY, name], "key")
+    entry = F.struct(F.col(name).alias("breakdown"), "rank", "key", "count", "total_value")
+    return top.groupBy(SLICE_KEY).agg(F.sort_array(F.collect_list(entry)).alias("lists"))
 
 
 def attach(slices: DataFrame, parts: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 A refresh or update of a table is a run.  It cleans the boards that it must and
 points to earlier runs for the rows of all others.
 
-Layout under the snapshot root (a folder in the cluster's shared storage)::
+Layout under the snapshot root (in the cluster's shared storage), in a folder for
+the version of the cleaning rules::
 
     <table>/run=<run_id>/             rows that the run made
     board_rows/<table>/run=<run_id>/  per board: the state of its landed pages
@@ -32,6 +33,10 @@ from .specs import DEALS, WORK_ORDERS
 
 ROLE_TABLES = {"work_orders": (WORK_ORDERS_ROLE, WORK_ORDERS), "deals": (DEALS_ROLE, DEALS)}
 
+# To be raised with every change of a cleaning rule: tables cleaned by earlier
+# rules are then left alone, and made anew.
+RULES = 1
+
 # Runs that a table's rows may lie in.  Beyond that, all boards are cleaned
 # again, so that readers never open ever more folders.
 MOST_RUNS = 20
@@ -64,11 +69,11 @@ def board_states(boards: DataFrame, pages: DataFrame, items: DataFrame) -> DataF
 
 
 class SnapshotStore:
-    """Reads and writes the runs of stored tables under ``root``."""
+    """Reads and writes the runs of stored tables in a folder of ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = f"{root}/rules-{RULES}"
 
     def newest_run(self, table: str, inputs: str | None = None) -> str | None:
         """The table's newest complete run, of these ``inputs`` or of any."""

@@ -8,13 +8,13 @@ across sessions, instead of re-cleaning every item for each report.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import input_stamp, shared_dir, staged
-from ..sources.boards import WORK_ORDERS_ROLE, discover_roles
+from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
 from ..sources.landed import export_status, good_page_items, load_newest_exports, read_table, with_cell_map
 from . import snapshots
@@ -69,11 +69,13 @@ class BoardWorkspace:
         keeps filters on parsed dates from being pushed below the distinct,
         where they would run once per cell instead of once per text.
         """
-        if self.run_id("date_texts") is None:
-            run_id = snapshots.new_run_id()
-            self.store.write_rows("date_texts", dated_texts(self.table("board_items")), run_id)
-            self._complete("date_texts", run_id)
-        return self.snapshot("date_texts")
+        return self.stored("date_texts", lambda: dated_texts(self.table("board_items")))
+
+    def deals_of_all_exports(self) -> DataFrame:
+        """The clean deals of every good page of every export, with their
+        board and export; stored, since all jobs on past states read them."""
+        keep = ("board_id", "export_id", "page_id", "item_id")
+        return self.stored("deals_of_all_exports", lambda: self.clean_all_exports(DEALS_ROLE, keep=keep))
 
     def loaded_items(self, role: str) -> DataFrame:
         """The loaded items that the current snapshot of ``role`` was made from."""
@@ -110,6 +112,14 @@ class BoardWorkspace:
             self._runs[table] = self.store.newest_run(table, self.inputs())
         return self._runs[table]
 
+    def stored(self, table: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is made once for these landed files and then read."""
+        if self.run_id(table) is None:
+            run_id = snapshots.new_run_id()
+            self.store.write_rows(table, make(), run_id)
+            self._complete(table, run_id)
+        return self.store.read(table, self.run_id(table))
+
     def refresh(self, tables: Sequence[str] = BOARD_TABLES) -> str:
         """Make these tables anew from all boards; returns the run's id."""
         self.look_again()
@@ -163,8 +173,7 @@ class BoardWorkspace:
         """A stored table as of the landed files, brought up to date first:
         ``loaded_items``, ``work_orders`` or ``deals``, the last two with the
         texts that their columns were read from (``pick_*``)."""
-        if table in BOARD_TABLES:
-            self.update([table])
+        self.update([table])
         return self.store.read(table, self.run_id(table))
 
     def manifest(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Question tagging and topics, and chat context."""
 
 import datetime as dt
+import json
 
-from boardpulse.operators import questions
+from boardpulse.operators import filters, metrics, questions
 
 CASES = [
     # text, topic, sector, quarter, status
@@ -96,3 +97,32 @@ def test_conversation_context_chunks_match_brute_force(spark):
             for r in questions.conversation_context(df, chunk_turns=chunk_turns).collect()
         }
         assert got == expected, chunk_turns
+
+
+def test_each_question_gets_the_lists_of_its_slice(spark):
+    """Against one filter and one list at a time; all rows are made up."""
+    sectors, owners = ["Energy", "Technology", "Retail", None], [f"o{i:02d}" for i in range(13)] + [None]
+    deals = spark.createDataFrame(
+        [(f"d{i}" if i % 7 else None, sectors[i % 4], ["Open", "Won"][i % 2], f"Q{i % 3 + 1} 2025", owners[i % 14], float(i % 11)) for i in range(200)],
+        "name string, sector string, status string, quarter string, owner string, value double",
+    ).cache()
+    orders = deals.withColumnRenamed("owner", "customer").filter("sector <> 'Retail'").cache()
+    texts = ["Revenue by sector", "open energy deals Q1 2025", "work on tech projects", "overview", None, "retail work overall", "Q4 1999 pipeline", "open energy deals Q1 2025"]
+    log = spark.createDataFrame(list(enumerate(texts)), "question_id long, text string")
+    tags = {r.question_id: r for r in questions.tagged_questions(log).collect()}
+    expected = set()
+    for question, tag in tags.items():
+        asked = {"sector": tag.sector, "status": tag.status, "quarter": tag.quarter}
+        for name in questions.TOPIC_LISTS[tag.topic]:
+            if name in questions.DEAL_LISTS:
+                rows, key = filters.filter_deals(deals, asked), questions.DEAL_LISTS[name]
+            else:
+                rows, key = filters.filter_work_orders(orders, asked), questions.WORK_ORDER_LISTS[name]
+            expected |= {(question, name, r["rank"], r[key], r["count"], r["total_value"]) for r in metrics.breakdown(rows, key).collect()}
+    got = [tuple(r) for r in questions.question_breakdowns(log, deals, orders).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert {g[3] for g in got if g[:2] == (0, "deals_by_sector")} == {"Energy", "Technology", "Retail"}
+    quality = spark.createDataFrame([("Deals", 1)], "table_name string, rows int")
+    documents = {r.question_id: json.loads(r.doc) for r in questions.question_answers(log, deals, orders, quality).collect()}
+    assert len(documents) == len(texts) and documents[6]["breakdowns"] == []
+    assert {(q, *[b[c] for c in ("breakdown", "rank", "key", "count", "total_value")]) for q, d in documents.items() for b in d["breakdowns"]} == expected

@@ -87,7 +87,7 @@ def test_update_cleans_only_changed_boards(spark, landing, monkeypatch):
     ws.look_again()
     ws.update()
     assert {r[0] for r in ws.manifest().filter("not carried and export_id is not null").collect()} == set(changed)
-    written = spark.read.parquet(f"{ws.snapshot_root}/deals/run={ws.run_id()}")
+    written = spark.read.parquet(f"{ws.store.root}/deals/run={ws.run_id()}")
     assert {r[0] for r in written.select("board_id").distinct().collect()} == set(changed)
     assert {r[0] for r in ws.deals().filter(F.col("board_id").isin(changed)).select("name").distinct().collect()} == {"renamed"}
     fresh = BoardWorkspace(spark, str(landing), str(landing / "fresh"))
