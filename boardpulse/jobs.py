@@ -21,7 +21,7 @@ from .functions.labels import normalize_sector as sector_label
 from .functions.labels import normalize_status as status_label
 from .functions.labels import status_bucket
 from .functions.text import clean_text as clean_text_expr
-from .operators import audits, filters, history, metrics, quality, questions, reports
+from .operators import accounts, audits, filters, history, metrics, periods, quality, questions, reports, titles
 from .plans.snapshots import new_run_id
 from .plans.specs import DEALS, WORK_ORDERS
 from .plans.workspace import BoardWorkspace, workspace
@@ -145,7 +145,7 @@ def table_listing(spark, data_dir):
 
 
 def work_orders_clean(spark, data_dir):
-    return _ws(spark, data_dir).clean_all_exports(WORK_ORDERS_ROLE)
+    return _ws(spark, data_dir).work_orders_of_all_exports().drop("board_id", "export_id")
 
 
 def deals_clean(spark, data_dir):
@@ -368,6 +368,12 @@ def account_statement(spark, data_dir):
     return metrics.account_statement(ws.deals(), ws.work_orders())
 
 
+def account_matches(spark, data_dir):
+    """The different spellings of each customer, joined to one account."""
+    ws = _ws(spark, data_dir)
+    return accounts.account_matches(ws.deals(), ws.work_orders())
+
+
 # ------------------------------------------------------------------ quality
 
 def slice_missing_counts(spark, data_dir):
@@ -507,6 +513,12 @@ def question_batch_answers(spark, data_dir):
     return sinks.write_documents(answers, _output_path(ws, "question_answers"))
 
 
+def question_periods(spark, data_dir):
+    """Deals and work orders in the relative periods that questions mention."""
+    ws = _ws(spark, data_dir)
+    return periods.question_periods(ws.table("question_log"), ws.deals(), ws.work_orders())
+
+
 def conversation_context(spark, data_dir):
     return questions.conversation_context(_ws(spark, data_dir).table("chat_messages"))
 
@@ -517,6 +529,13 @@ def question_topic_trend(spark, data_dir):
 
 # ------------------------------------------------------------------ audits
 
+def title_suggestions(spark, data_dir):
+    """Clean columns that unknown cell titles may belong to, judged by their values."""
+    ws = _ws(spark, data_dir)
+    specs = {WORK_ORDERS_ROLE: WORK_ORDERS, DEALS_ROLE: DEALS}
+    return titles.title_suggestions(ws.snapshot("loaded_items"), ws.role_table(), ws.table("board_columns"), specs)
+
+
 def alias_resolution_profile(spark, data_dir):
     ws = _ws(spark, data_dir)
     wo = audits.alias_resolution_profile(ws.loaded_items(WORK_ORDERS_ROLE), WORK_ORDERS)
@@ -578,6 +597,17 @@ def stage_durations(spark, data_dir):
     return history.stage_durations(ws.deals_of_all_exports(), ws.table("board_pages"))
 
 
+def delivery_slippage(spark, data_dir):
+    """How far each work order's end date has moved since it was first planned."""
+    ws = _ws(spark, data_dir)
+    return history.delivery_slippage(ws.work_orders_of_all_exports(), ws.table("board_pages"))
+
+
+def revenue_forecast(spark, data_dir):
+    """Won revenue to expect per quarter from the deals that are open now."""
+    return history.revenue_forecast(_ws(spark, data_dir).deals(), deal_history(spark, data_dir))
+
+
 def open_deal_watchlist(spark, data_dir):
     """Every open deal by value, with days overdue and how long its status has stood still."""
     ws = _ws(spark, data_dir)

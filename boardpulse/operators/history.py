@@ -9,14 +9,16 @@ has more than one deal's history to keep.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import parse_amount
 from ..functions.labels import status_bucket
 from ..plans.specs import DEALS
-from ..sources.landed import bad_page
-from .metrics import money_sum, money_total
+from ..sources.landed import bad_page, loadable_exports
+from .metrics import money_sum, money_total, resum_parts
 from .ranking import ranked
 
 DEAL = ("board_id", "item_id")
@@ -39,10 +41,10 @@ def usable_exports(pages: DataFrame, dated: bool = False) -> DataFrame:
     return usable.select("*", F.row_number().over(order).alias("place"), F.lead("export_id").over(order).alias("next_export"))
 
 
-def deal_states(deals: DataFrame, exports: DataFrame) -> DataFrame:
-    """One row per deal and usable export: of several pages the last one counts."""
-    best = F.max(F.struct("page_id", *DEALS.data_columns)).alias("deal")
-    held = deals.groupBy(*DEAL, "export_id").agg(best).select(*DEAL, "export_id", *[F.col(f"deal.{c}").alias(c) for c in DEALS.data_columns])
+def deal_states(deals: DataFrame, exports: DataFrame, columns: Sequence[str] = DEALS.data_columns) -> DataFrame:
+    """One row per deal (or work order) and usable export: of several pages the last one counts."""
+    best = F.max(F.struct("page_id", *columns)).alias("deal")
+    held = deals.groupBy(*DEAL, "export_id").agg(best).select(*DEAL, "export_id", *[F.col(f"deal.{c}").alias(c) for c in columns])
     return held.join(exports, ["board_id", "export_id"])
 
 
@@ -138,3 +140,34 @@ def open_deal_watchlist(snapshot: DataFrame, deals: DataFrame, pages: DataFrame)
         "page_id", "item_id", "board_id", "export_id", "name", "company", "owner", "status", "value", "close_date",
         "value_rank", "estimated", "overdue_days", "status_since",
     )
+
+
+def delivery_slippage(orders: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every work order of the current snapshot with how far its end date has
+    moved since it was first planned.  ``orders`` holds those of all exports."""
+    states = deal_states(orders, usable_exports(pages), ("customer", "status", "assigned_to", "value", "end_date"))
+    planned = states.filter("end_date is not null").select(*DEAL, "place", "end_date")
+    later = F.col("end_date") > F.lag("end_date").over(Window.partitionBy(*DEAL).orderBy("place"))
+    plans = planned.withColumn("later", later).groupBy(*DEAL).agg(F.min_by("end_date", "place").alias("first_end_date"), F.count_if("later").alias("postponements"))
+    current = states.join(loadable_exports(pages), ["board_id", "export_id"], "left_semi")
+    return current.join(plans, list(DEAL), "left").select(
+        *DEAL, "customer", "status", "assigned_to", "value", "first_end_date", "end_date",
+        F.date_diff("end_date", "first_end_date").alias("slipped_days"), F.coalesce("postponements", F.lit(0)).alias("postponements"),
+    )
+
+
+def revenue_forecast(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
+    """Open value per quarter, and what to expect of it: each open deal is
+    weighted with the share of settled deals that were won after being open in
+    its stage.  ``versions`` is the deal history."""
+    bucket = status_bucket(F.col("status"))
+    ends = versions.groupBy(*DEAL).agg(F.max_by(F.struct(bucket.alias("bucket")), "from_export")["bucket"].alias("end"))
+    passed = versions.filter(bucket == "open").select(*DEAL, "stage").distinct().join(ends.filter("end in ('won', 'lost')"), list(DEAL))
+    won = F.avg((F.col("end") == "won").cast("int"))
+    shares = passed.groupBy(F.col("stage").alias("_stage")).agg(won.alias("share"))
+    overall = passed.select(*DEAL, "end").distinct().agg(F.coalesce(won, F.lit(0.0)).alias("overall"))
+    by_stage = snapshot.filter(bucket == "open").groupBy("quarter", "stage").agg(F.count("*").alias("deals"), money_sum(F.col("value")).alias("value"))
+    weighted = by_stage.join(shares, F.col("stage").eqNullSafe(F.col("_stage")), "left").crossJoin(overall)  # one row
+    expected = F.sum(money_total(F.col("value")) * F.coalesce("share", "overall")).alias("expected_value")
+    quarters = weighted.groupBy("quarter").agg(F.sum("deals").alias("deals"), *resum_parts(["value"]), expected)
+    return quarters.select("quarter", "deals", money_total(F.col("value")).alias("open_value"), "expected_value")

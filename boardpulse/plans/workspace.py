@@ -74,8 +74,11 @@ class BoardWorkspace:
     def deals_of_all_exports(self) -> DataFrame:
         """The clean deals of every good page of every export, with their
         board and export; stored, since all jobs on past states read them."""
-        keep = ("board_id", "export_id", "page_id", "item_id")
-        return self.stored("deals_of_all_exports", lambda: self.clean_all_exports(DEALS_ROLE, keep=keep))
+        return self.stored("deals_of_all_exports", lambda: self.clean_all_exports(DEALS_ROLE, keep=SNAPSHOT_LINEAGE))
+
+    def work_orders_of_all_exports(self) -> DataFrame:
+        """The same for work orders."""
+        return self.stored("work_orders_of_all_exports", lambda: self.clean_all_exports(WORK_ORDERS_ROLE, keep=SNAPSHOT_LINEAGE))
 
     def loaded_items(self, role: str) -> DataFrame:
         """The loaded items that the current snapshot of ``role`` was made from."""

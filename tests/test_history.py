@@ -158,3 +158,26 @@ def test_empty_tables_have_no_history(made_up, spark):
     assert history.deal_history(none, pages).count() == history.stage_durations(none, pages).count() == 0
     assert history.funnel_movement(none, pages.limit(0), pages.select("board_id")).count() == 0
     assert {r.closing_value for r in history.funnel_movement(none, pages, pages.select("board_id")).collect()} == {0.0}
+
+
+def test_end_dates_that_keep_moving(spark):
+    day = lambda d: datetime.date(2025, 1, d)
+    ends = {1: [day(3), None, day(5), day(4), day(9)], 2: [None, None, None, None, day(7)], 3: [day(2), day(8), None, None, "absent"], 4: [day(9), day(9), day(9), day(9), None]}
+    rows = [(1, export, export, item, "c", "s", "a", 1.0, end) for item, found in ends.items() for export, end in zip(DAYS, found) if end != "absent"]
+    table = spark.createDataFrame(rows, "board_id long, export_id long, page_id long, item_id long, customer string, status string, assigned_to string, value double, end_date date")
+    pages = spark.createDataFrame([(d, 1, d, 200, None) for d in DAYS], "page_id long, board_id long, export_id long, http_status int, errors string")
+    got = {r.item_id: (r.first_end_date, r.end_date, r.slipped_days, r.postponements) for r in history.delivery_slippage(table, pages).collect()}
+    assert got == {1: (day(3), day(9), 6, 2), 2: (day(7), day(7), 0, 0), 4: (day(9), None, None, 0)}
+
+
+def test_forecast_weights_open_deals_by_stage(spark):
+    versions = [  # item, export, status, stage: two deals won and one lost after Demo, one lost after Talk
+        (1, 1, "Open", "Demo"), (1, 2, "Won", None), (2, 1, "Open", "Demo"), (2, 2, "Open", "Talk"), (2, 3, "Won", "Demo"),
+        (3, 1, "Open", "Demo"), (3, 2, "Lost", None), (4, 1, "Open", "Talk"), (4, 2, "Lost", None), (5, 1, "Open", "Demo"), (6, 1, "Won", "Demo"),
+    ]
+    history_table = spark.createDataFrame([(1, *v) for v in versions], "board_id long, item_id long, from_export long, status string, stage string")
+    current = [("Open", "Demo", "Q1 2025", 30.0), ("New", "Talk", "Q1 2025", 8.0), ("Open", "Else", None, 9.0), ("Won", "Demo", None, 100.0)]
+    snapshot = spark.createDataFrame(current, "status string, stage string, quarter string, value double")
+    got = {r.quarter: (r.deals, r.open_value, round(r.expected_value, 9)) for r in history.revenue_forecast(snapshot, history_table).collect()}
+    assert got == {"Q1 2025": (2, 38.0, 24.0), None: (1, 9.0, 4.5)}
+    assert [r.expected_value for r in history.revenue_forecast(snapshot, history_table.limit(0)).collect()] == [0.0, 0.0]
