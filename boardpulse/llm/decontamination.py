@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardpulse.llm.hashing import LETTERS_DIGITS, text_chunks, words
-from boardpulse.llm.tables import read_table, staged
+from boardpulse.llm.tables import map_rows, read_table, staged, unused_name
 
 WINDOW = 10
 
@@ -249,20 +249,20 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, mi
     after the last one are all spans judged and cut.  Other columns and
     untouched texts stay as they are.
     """
-    columns, schema = docs.columns, docs.schema
+    columns, schema, spans_name = docs.columns, docs.schema, unused_name(docs, SPANS)
     at = columns.index("text")
-    with_spans = T.StructType([*schema.fields, T.StructField(SPANS, T.ArrayType(T.IntegerType()))])
+    with_spans = T.StructType([*schema.fields, T.StructField(spans_name, T.ArrayType(T.IntegerType()))])
 
     def scan_with(shared, last: bool):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column("text").to_pylist()
-                earlier = batch.column(SPANS).to_pylist() if SPANS in batch.schema.names else [[]] * len(texts)
+                earlier = batch.column(spans_name).to_pylist() if spans_name in batch.schema.names else [[]] * len(texts)
                 spans = [united([*zip(known[::2], known[1::2]), *shared.value.scan(text_words(text), min(min_span, window))[0]]) for text, known in zip(texts, earlier)]
                 values = [batch.column(name) for name in columns]
                 if not last:
                     flat = pa.array([[end for span in found for end in span] for found in spans], pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_arrays([*values, flat], [*columns, SPANS])
+                    yield pa.RecordBatch.from_arrays([*values, flat], [*columns, spans_name])
                     continue
                 after = [text and cut(text, found, min_span, max_coverage) for text, found in zip(texts, spans)]
                 keep = pa.array([text is None or new is not None for text, new in zip(texts, after)], pa.bool_())
@@ -276,7 +276,7 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, mi
     while block is not None:
         following = next(blocks, None)
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))
-        docs = docs.mapInArrow(scan_with(shared, following is None), schema if following is None else with_spans)
+        docs = map_rows(docs, scan_with(shared, following is None), schema if following is None else with_spans)
         if following is not None:
             docs = staged(docs, "benchmark-spans")  # one automaton in memory at a time
         block = following

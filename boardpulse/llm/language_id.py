@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardpulse.llm.hashing import text_chunks
-from boardpulse.llm.tables import read_table
+from boardpulse.llm.tables import map_rows, read_table
 
 UNKNOWN = "und"
 FEATURES = 1 << 14
@@ -223,7 +223,7 @@ def predicted(docs: DataFrame, model: LanguageModel, name: str = "lang_pred", sc
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(np.concatenate(scores))], [*part.schema.names, name, score])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(name, T.StringType()), T.StructField(score, T.DoubleType())])
-    return docs.mapInArrow(predict, schema)
+    return map_rows(docs, predict, schema)
 
 
 def is_held_out() -> Column:

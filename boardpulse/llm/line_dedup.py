@@ -8,8 +8,8 @@ decision follows from the documents there now.
 Lines found in at least ``MIN_DOCUMENTS`` documents are repeated.  Cuckoo
 filters, one for each shard of hashes, hold the repeated lines; keys can be
 inserted and deleted one by one.  They sort out nearly all other lines before
-these would be shuffled to the exact counts, which decide alone.  Filters that
-together outgrow ``MAX_FILTER_BYTES`` are not sent; the counts then see all lines.
+these would be shuffled to the exact counts, which decide alone.  The filters are
+sent in turns of at most ``MAX_FILTER_BYTES``.
 
 A repeated line stays only in the document with the largest ``doc_id`` that
 holds it.  Shorter lines than ``MIN_CHARACTERS`` always stay.  A null or empty
@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardpulse.llm.hashing import U, distinct_per_row, lines, list_column, mixed, text_chunks
 from boardpulse.llm.tables import read_table, staged
@@ -150,14 +151,25 @@ def loaded(cells: bytes, whole: bytes) -> CuckooFilter:
     return cuckoo
 
 
-def maybe_repeated(refs: DataFrame, repeated: DataFrame) -> DataFrame:
+def maybe_repeated(refs: DataFrame, repeated: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """References to lines that the filters know."""
     shards = max(1, -(-repeated.count() // SHARD_KEYS))
     filters = staged(filter_shards(repeated, shards), "line-filters")
-    size = filters.agg(F.sum(F.length("cells") + F.length("whole"))).first()[0] or 0
-    if size > MAX_FILTER_BYTES:
-        return refs
-    shared = refs.sparkSession.sparkContext.broadcast({row.shard: (bytes(row.cells), bytes(row.whole)) for row in filters.collect()})
+    largest = filters.agg(F.max(F.length("cells") + F.length("whole"))).first()[0] or 1
+    at_once = max(1, max_bytes // largest)
+    found = None
+    for first in range(0, shards, at_once):
+        stored = {row.shard: (bytes(row.cells), bytes(row.whole)) for row in filters.where(F.col("shard").between(first, first + at_once - 1)).collect()}
+        known = known_lines(refs, stored, shards)
+        if shards > at_once:
+            known = staged(known, "known-lines")  # these filters can go before the next ones are sent
+        found = known if found is None else found.union(known)
+    return found
+
+
+def known_lines(refs: DataFrame, stored: dict[int, tuple[bytes, bytes]], shards: int) -> DataFrame:
+    """References to lines that the filters of some of the shards know."""
+    shared = refs.sparkSession.sparkContext.broadcast(stored)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuckoos = {shard: loaded(*stored) for shard, stored in shared.value.items()}
@@ -182,34 +194,39 @@ def dropped_keys(refs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
     return lost.groupBy("doc_id").agg(F.collect_set("key").alias("dropped"))
 
 
-def deduplicated(docs: DataFrame, refs: DataFrame | None = None, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with new texts, and ``n_lines`` before and ``n_dropped``.
+def deduplicated(docs: DataFrame, refs: DataFrame | None = None, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS, counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` with new texts, and two more columns named by ``counts``: the
+    number of lines before, and of those dropped.
 
     A text that loses no line is returned as it was, null included.  ``refs``
     are the references of all documents to compare with, by default ``docs``.
     """
     refs = staged(references(docs, min_characters), "line-references") if refs is None else refs
-    docs = docs.drop("n_lines", "n_dropped")
-    lost = dropped_keys(refs, min_documents).withColumnRenamed("doc_id", "dropped_doc_id")
+    lost = dropped_keys(refs, min_documents).select(F.col("doc_id").alias("id"), "dropped")
+    # the table's own columns travel as one, whatever their names
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(F.col("*")).alias("doc"))
+    joined = whole.join(lost, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc", "dropped")
     names = docs.columns
-    joined = docs.join(lost, F.col("doc_id").cast("long").eqNullSafe(F.col("dropped_doc_id")), "left").drop("dropped_doc_id").withColumnRenamed("dropped", "dropped_lines")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_chunks(batches):
+        for part, data, offsets in text_chunks(apart(batches)):
             rows, hashes, size = lines(data, offsets)
             count = np.bincount(rows, minlength=len(part))
             ends = np.cumsum(count)
-            texts, gone = part.column("text").to_pylist(), np.zeros(len(part), dtype=np.int64)
-            for row in np.flatnonzero(part.column("dropped_lines").is_valid().to_numpy(zero_copy_only=False)).tolist():
+            texts, gone, lost_lines = part.column("text").to_pylist(), np.zeros(len(part), dtype=np.int64), part.column(len(names))
+            for row in np.flatnonzero(lost_lines.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 own = slice(ends[row] - count[row], ends[row])
-                drop = np.isin(hashes[own].view(np.int64), np.array(part.column("dropped_lines")[row].as_py())) & (size[own] >= min_characters)
+                drop = np.isin(hashes[own].view(np.int64), np.array(lost_lines[row].as_py())) & (size[own] >= min_characters)
                 gone[row] = drop.sum()
                 texts[row] = "\n".join(line for line, lose in zip(texts[row].split("\n"), drop.tolist()) if not lose)
-            columns = [pa.array(texts, part.column(name).type) if name == "text" else part.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(count.astype(np.int64)), pa.array(gone)], [*names, "n_lines", "n_dropped"])
+            columns = [pa.array(texts, part.column(i).type) if name == "text" else part.column(i) for i, name in enumerate(names)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(count.astype(np.int64)), pa.array(gone)], [*names, *counts])
+
+    def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.column("doc").flatten(), batch.column("dropped")], [*names, ""])
 
-    fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "n_lines long, n_dropped long"])
-    return joined.mapInArrow(rewrite, fields)
+    return joined.mapInArrow(rewrite, T.StructType([*docs.schema.fields, *(T.StructField(name, T.LongType()) for name in counts)]))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

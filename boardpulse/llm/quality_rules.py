@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardpulse.llm.tables import read_table
+from boardpulse.llm.tables import read_table, staged
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -81,7 +81,7 @@ def host_shares(texts: DataFrame) -> DataFrame:
 def judged(docs: DataFrame, max_failed: float = MAX_FAILED) -> DataFrame:
     """The measures of every text, ``base_failed``, and whether it is ``kept``."""
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    texts = text_measures(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    texts = staged(text_measures(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive), "text-measures")
     found = texts.join(host_shares(texts), "source", "left")
     return found.withColumn("kept", ~F.col("base_failed") & (F.coalesce("failed_share", F.lit(0.0)) <= max_failed))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boardpulse.session import shared_dir
 
@@ -15,6 +18,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it, as ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def map_rows(df: DataFrame, change: Callable, schema: StructType) -> DataFrame:
+    """``df.mapInArrow`` for columns of any name, those with dots included."""
+    names = df.columns
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return change(pa.RecordBatch.from_arrays(batch.column(0).flatten(), names) for batch in batches)
+
+    return df.select(F.struct(F.col("*")).alias("row")).mapInArrow(unpacked, schema)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

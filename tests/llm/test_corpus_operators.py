@@ -328,6 +328,27 @@ def test_official_licence_notices_wrapped_or_not(spark):
     assert found == {i: ([name], name == "GPL-3.0") for i, _, name in rows}
 
 
+FREE = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+FSF = "Public License as published by the Free Software Foundation; either version"
+OTHER_NOTICES = {
+    "GPL-2.0": f"This program {FREE} General {FSF} 2 of the License, or (at your option) any later version.",
+    "LGPL-2.1": f"This library {FREE} Lesser General {FSF} 2.1 of the License, or (at your option) any later version.",
+    "AGPL-3.0": f"This program {FREE} Affero General {FSF} 3 of the License, or (at your option) any later version.".replace(";", ":", 1),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, you can obtain one.",
+    "GPL-3.0": "// SPDX-License-Identifier: GPL-3.0-only\nint main;",
+    "CC-BY-ND-4.0": "This work is licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-SA-3.0": "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+}
+
+
+def test_licences_that_limit_reuse(spark):
+    docs = spark.createDataFrame([(i, f"Intro text.\n{notice}\n\nMore.") for i, notice in enumerate(OTHER_NOTICES.values())], "doc_id long, text string")
+    assert [(r.licences, r.restricted) for r in license_scan.licences(docs).orderBy("doc_id").collect()] == [([name], True) for name in OTHER_NOTICES]
+    free = spark.createDataFrame([(1, "SPDX-License-Identifier: MIT"), (2, "licensed under CC BY 3.0"), (3, "MIT"), (4, "GPL-2.0")], "doc_id long, text string")
+    assert [(r.licences, r.restricted) for r in license_scan.licences(free).orderBy("doc_id").collect()] == [(["MIT"], False), (["CC-BY-3.0"], False), ([], False), ([], False)]
+
+
 def test_short_notice_on_a_line_between_others(spark):
     docs = spark.createDataFrame([(1, "A title\nReleased under the MIT license\nmore text"), (2, "Not released under the MIT license\nat all")], "doc_id long, text string")
     assert {r.doc_id: r.licences for r in license_scan.licences(docs).collect()} == {1: ["MIT"], 2: []}
@@ -345,6 +366,18 @@ def test_quality_measures(docs):
         assert found[doc].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def test_bad_hosts_lose_their_good_texts(spark):
+    good, bad = " ".join(f"w{i}" for i in range(40)), "too short"
+    hosts = {"bad": (95, 5), "good": (2, 98), "few": (1, 1), None: (50, 50)}
+    rows = [(text, host) for host, (n_bad, n_good) in hosts.items() for text in [bad] * n_bad + [good] * n_good]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = quality_rules.judged(docs).collect()
+    assert {(r.source, r.kept) for r in found if not r.base_failed} == {("bad", False), ("good", True), ("few", True), (None, True)}
+    assert not any(r.kept for r in found if r.base_failed)
+    texts = [r[0] for r in rows]
+    assert {(r.doc_id, r.word_chars, r.n_symbols, r.n_dup_lines) for r in found} == {(i, len(t.replace(" ", "")), 0, 0) for i, t in enumerate(texts)}
+
+
 def test_empty_tables(empty, spark, tokenizers):
     items = spark.createDataFrame([], "item_id long, text string")
     assert ngram_join.grouped(empty).count() == 0
