@@ -13,27 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpulse.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join
-from boardpulse.llm.tables import read_table, staged
+from boardpulse.llm.tables import read_table, staged, unused_name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in a language that the labels know."""
-    found = language_id.predicted(docs, language_id.learned(docs), "predicted_language", "language_score")
-    return found.where(F.col("predicted_language") != language_id.UNKNOWN).select(docs.columns)
+    language, score = unused_name(docs, "language"), unused_name(docs, "score")
+    found = language_id.predicted(docs, language_id.learned(docs), language, score)
+    return found.where(F.col(language) != language_id.UNKNOWN).drop(language, score)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many documents repeat; a document that loses all goes."""
-    found = line_dedup.deduplicated(docs)
-    left = F.col("text").rlike(r"\S") | (F.col("n_dropped") == 0)
-    return with_lengths(found.where(left).select(docs.columns))
+    counts = unused_name(docs, "n_lines"), unused_name(docs, "n_dropped")
+    found = line_dedup.deduplicated(docs, counts=counts)
+    left = F.col("text").rlike(r"\S") | (F.col(counts[1]) == 0)
+    return with_lengths(found.where(left).drop(*counts))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = ngram_join.grouped(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copy = unused_name(docs, "copy")
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(copy)).distinct()
+    return docs.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
