@@ -4,14 +4,16 @@ land, and questions tagged as they are logged."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import stream_source
 from ..plans.workspace import workspace
 from .landing import LandingLoader
 from .progress import progress_folder
 from .questions import run_question_tagging, tag_stream
+from .sessions import SessionKeeper
 
-__all__ = ["LandingLoader", "landing_stream_load", "question_stream_tags", "run_question_tagging", "tag_stream"]
+__all__ = ["LandingLoader", "SessionKeeper", "landing_stream_load", "question_sessions", "question_stream_tags", "run_question_tagging", "tag_stream"]
 
 
 def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,14 @@ def question_stream_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     source, glob = stream_source(spark, ws.data_dir, "question_log")
     run_question_tagging(spark, source, schema, f"{root}/tags", f"{root}/checkpoint", glob=glob)
     return spark.read.parquet(f"{root}/tags")
+
+
+def question_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly logged questions into each user's sessions, and return them
+    with the number of different topics asked about."""
+    ws = workspace(spark, data_dir)
+    root = progress_folder(spark, f"{ws.snapshot_root}/question_sessions_stream", [f"{ws.data_dir}/question_log.parquet"])
+    source, glob = stream_source(spark, ws.data_dir, "question_log")
+    keeper = SessionKeeper(spark, root)
+    keeper.run(source, ws.table("question_log").schema, f"{root}/checkpoint", glob=glob)
+    return keeper.current().select("user_id", "started_at", "ended_at", "questions", F.size("topics").cast("long").alias("topics"))

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+import random
 
 from boardpulse.operators import filters, metrics, questions
+from boardpulse.streaming import SessionKeeper
 
 CASES = [
     # text, topic, sector, quarter, status
@@ -126,3 +128,37 @@ def test_each_question_gets_the_lists_of_its_slice(spark):
     documents = {r.question_id: json.loads(r.doc) for r in questions.question_answers(log, deals, orders, quality).collect()}
     assert len(documents) == len(texts) and documents[6]["breakdowns"] == []
     assert {(q, *[b[c] for c in ("breakdown", "rank", "key", "count", "total_value")]) for q, d in documents.items() for b in d["breakdowns"]} == expected
+
+
+def sessions_of(asked):
+    """Per user the runs of questions at most half an hour apart, in plain Python."""
+    out = []
+    for user in {u for u, _, _ in asked}:
+        run = []
+        for at, text in sorted(((a, t) for u, a, t in asked if u == user), key=lambda x: x[0]):
+            if run and at - run[-1][0] > dt.timedelta(minutes=30):
+                out.append((user, run))
+                run = []
+            run.append((at, text))
+        out.append((user, run))
+    return sorted((u, r[0][0], r[-1][0], len(r), len({t for _, t in r})) for u, r in out)
+
+
+def test_sessions_take_late_questions_and_restarts(spark, tmp_path):
+    """Made-up questions that arrive in any order, in several files."""
+    rng = random.Random(4)
+    texts = {"pipeline": "deals", "work_orders": "delivery", "cross": "overview"}
+    start = dt.datetime(2025, 7, 1)
+    asked = [(rng.choice([1, 1, 1, 2, 3]), start + dt.timedelta(minutes=rng.randrange(3000)), rng.choice(list(texts))) for _ in range(150)]
+    # exactly half an hour apart is together, a microsecond more is not
+    asked += [(9, start, "cross"), (9, start + dt.timedelta(minutes=30), "cross"), (9, start + dt.timedelta(minutes=60, microseconds=1), "cross")]
+    rng.shuffle(asked)
+    schema = "question_id long, user_id long, asked_at timestamp_ntz, text string"
+    log, root = str(tmp_path / "log"), str(tmp_path / "state")
+    for part in range(3):
+        rows = [(i, u, a, texts[t]) for i, (u, a, t) in enumerate(asked) if i % 3 == part]
+        spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(log)
+        keeper = SessionKeeper(spark, root)  # a new start each time
+        keeper.run(log, spark.read.parquet(log).schema, f"{root}/checkpoint", max_files_per_trigger=1)
+        known = [x for i, x in enumerate(asked) if i % 3 <= part]
+        assert sorted((*tuple(r)[:4], len(r.topics)) for r in keeper.current().collect()) == sessions_of(known)
