@@ -368,6 +368,13 @@ def account_statement(spark, data_dir):
     return metrics.account_statement(ws.deals(), ws.work_orders())
 
 
+def won_deal_orders(spark, data_dir):
+    """Won deals with the work orders that came of them, to find won revenue
+    that never reached delivery."""
+    ws = _ws(spark, data_dir)
+    return accounts.won_deal_orders(ws.deals(), ws.work_orders())
+
+
 def account_matches(spark, data_dir):
     """The different spellings of each customer, joined to one account."""
     ws = _ws(spark, data_dir)

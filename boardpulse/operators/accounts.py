@@ -1,4 +1,4 @@
-"""One account for the different spellings of a customer.
+"""One account for the different spellings of a customer, and the work orders of won deals.
 
 Spellings are linked when their words are the same, or differ in one letter of one
 long word.  Candidates meet under keys that already prove the link, so no pairs are
@@ -8,9 +8,10 @@ that letter only, and a word without one of its letters may be another word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.labels import WON_STATUS
 from ..session import staged
 
 WORD = r"[\p{L}\p{M}]+|\p{Nd}+"
@@ -70,3 +71,28 @@ def account_matches(deals: DataFrame, work_orders: DataFrame) -> DataFrame:
     # of equally frequent spellings the smallest
     first = F.min_by("spelling", F.struct(-(F.col("deals") + F.col("work_orders")), "spelling")).alias("account")
     return grouped.join(grouped.groupBy("worded", "group").agg(first), ["worded", "group"]).select("spelling", "account", "deals", "work_orders")
+
+
+def won_deal_orders(deals: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Every won deal with the work order that came of it.
+
+    Within an account, in lower case, won deals wait in line by close date, and
+    every work order goes to the first deal that waits when it starts.  The line
+    needs no loop: a work order finds nobody waiting exactly when more work orders
+    than deals have come than ever before, and the others go to deals in turn.
+    """
+    won = deals.filter(F.col("status") == WON_STATUS)
+    ready = F.col("company").isNotNull() & F.col("close_date").isNotNull()
+    date = F.coalesce("start_date", "po_date")
+    key = ["page_id", "item_id"]
+    waiting = won.filter(ready).select(F.lower("company").alias("account"), F.col("close_date").alias("date"), F.lit(0).alias("is_order"), *key, F.lit(None).cast("double").alias("value"))
+    orders = work_orders.filter(F.col("customer").isNotNull() & date.isNotNull()).select(F.lower("customer").alias("account"), date.alias("date"), F.lit(1).alias("is_order"), *key, "value")
+    # on the same day deals come first, since an order may start when the deal closes
+    line = Window.partitionBy("account").orderBy("date", "is_order", *key).rowsBetween(Window.unboundedPreceding, 0)
+    events = waiting.union(orders).withColumns({"orders": F.sum("is_order").over(line), "deals": F.sum(1 - F.col("is_order")).over(line)})
+    events = events.withColumn("unused", F.greatest(F.max(F.col("orders") - F.col("deals")).over(line), F.lit(0)))
+    used = events.withColumn("before", F.coalesce(F.lag("unused").over(Window.partitionBy("account").orderBy("date", "is_order", *key)), F.lit(0)))
+    used = used.filter((F.col("is_order") == 1) & (F.col("unused") == F.col("before")))
+    taken = used.select("account", (F.col("orders") - F.col("unused")).alias("turn"), F.struct(F.col("page_id").alias("order_page_id"), F.col("item_id").alias("order_item_id"), F.col("date").alias("order_date"), F.col("value").alias("order_value")).alias("order"))
+    served = events.filter("is_order = 0").select(*key, "account", F.col("deals").alias("turn")).join(taken, ["account", "turn"]).select(*key, "order.*")
+    return won.select(*key, "company", "value", "close_date").join(served, key, "left").withColumn("days", F.date_diff("order_date", "close_date"))

@@ -115,3 +115,22 @@ def test_relative_periods_at_year_ends(spark):
         (2, "this month"): (date(2024, 12, 1), date(2024, 12, 31), 1, 1.25, 1.25, 0), (2, "last month"): (date(2024, 11, 1), date(2024, 11, 30), 0, 0.0, 0.0, 0),
         (3, "last year"): (date(2024, 1, 1), date(2024, 12, 31), 1, 1.25, 1.25, 0), (6, "this year"): (date(2025, 1, 1), date(2025, 12, 31), 2, 6.0, 2.0, 0),
     }
+
+
+def test_won_deals_take_work_orders_in_turn(spark):
+    """Against handing them out one by one; all rows are made up."""
+    rng = random.Random(8)
+    day = lambda: rng.choice([None, *[date_of(2025, 1, d) for d in range(1, 29)]])
+    deals = [(1, i, rng.choice(["Acme", "ACME", "Bolt", None]), rng.choice(["Won", "Won", "Open"]), 1.0 * i, day()) for i in range(120)]
+    orders = [(2, i, rng.choice(["acme", "Bolt", None]), day(), day(), 2.0 * i) for i in range(90)]
+    left = sorted((start or po, page, item, customer.lower(), value) for page, item, customer, start, po, value in orders if customer and (start or po))
+    expected = {}
+    for page, item, company, status, value, close in sorted(deals, key=lambda d: (d[5] or date_of(1, 1, 1), d[0], d[1])):
+        if status == "Won":
+            found = next((o for o in left if company and close and o[3] == company.lower() and o[0] >= close), None)
+            expected[page, item] = (company, value, close, *((found[1], found[2], found[0], found[4], (found[0] - close).days) if found else (None,) * 5))
+            left = [o for o in left if o is not found]
+    deal_table = spark.createDataFrame(deals, "page_id long, item_id long, company string, status string, value double, close_date date")
+    order_table = spark.createDataFrame(orders, "page_id long, item_id long, customer string, start_date date, po_date date, value double")
+    got = {(r.page_id, r.item_id): tuple(r)[2:] for r in accounts.won_deal_orders(deal_table, order_table).collect()}
+    assert got == expected and sum(v[3] is not None for v in got.values()) > 20
