@@ -9,10 +9,9 @@ The jobs here turn those tables into one flat row per item with its cells as
 a title -> text map, and decide which export of each board is loadable.
 
 Scale notes.  ``board_items`` is the only large table.  It meets
-``board_pages`` in one shuffle join on ``page_id``; the de-duplication of
-repeated landings on ``(page_id, item_id)`` reuses that hash partitioning, so
-it adds no second exchange.  Per-board decisions (newest export, refused or
-not) are tiny aggregates that meet pages, never items.
+``board_pages`` in one join on ``page_id``, and only items of pages that landed
+twice are shuffled to drop their copies.  Per-board decisions (newest export,
+refused or not) are tiny aggregates that meet pages, never items.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from ..session import staged
 
 LANDED_TABLES = (
     "boards", "board_columns", "board_pages", "board_items",
@@ -74,7 +74,7 @@ def with_cell_map(df: DataFrame, out: str = "cells", strip: bool = True, source:
     """
     cv = F.col(source)
     keys_col, values_col = f"_{out}_keys", f"_{out}_values"
-    staged = df.select(
+    listed = df.select(
         "*",
         F.transform(cv, lambda c: F.coalesce(c["column"]["title"], c["id"])).alias(keys_col),
         (F.transform(cv["text"], _cell_text) if strip else cv["text"]).alias(values_col),
@@ -88,13 +88,22 @@ def with_cell_map(df: DataFrame, out: str = "cells", strip: bool = True, source:
         & ~F.array_contains(F.slice(keys, i + 2, F.greatest(n, F.lit(1))), e[keys_col]),
     )
     cells = F.when(distinct, F.map_from_arrays(keys, values)).otherwise(F.map_from_entries(last))
-    return staged.withColumn(out, cells).drop(keys_col, values_col)
+    return listed.withColumn(out, cells).drop(keys_col, values_col)
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
     """One row per ``(page_id, item_id)``: repeated landings of a page carry
-    identical rows, so any copy will do."""
-    return items.dropDuplicates(list(ITEM_KEY))
+    identical rows, so any copy will do.
+
+    Cells are by far the widest data here, and few pages land twice.  So the
+    pages with repeated items are found on keys alone, and only their items are
+    shuffled to collapse them; all others stay where they were read.
+    """
+    counts = items.groupBy(*ITEM_KEY).agg(F.count("*").alias("copies"))
+    repeated = staged(counts.filter("copies > 1").select(F.col("page_id").alias("repeated_page")).distinct(), "repeated-pages")
+    again = F.col("page_id").eqNullSafe(F.col("repeated_page"))
+    once = items.join(repeated, again, "left_anti")
+    return once.unionByName(items.join(repeated, again, "left_semi").dropDuplicates(list(ITEM_KEY)))
 
 
 def flatten_items(items: DataFrame) -> DataFrame:

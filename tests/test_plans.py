@@ -6,6 +6,7 @@ import io
 import pytest
 
 from boardpulse import jobs
+from boardpulse.sources import landed
 
 # Report jobs that only read (no writes happen while they are planned).
 READ_ONLY_JOBS = (
@@ -45,3 +46,24 @@ def test_breakdown_reads_only_its_columns(spark, sample_dir):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<name:string,sector:string,value:double>" in scan
     assert "TakeOrderedAndProject(limit=10" in plan
+
+
+def _shuffles(df) -> str:
+    """What was shuffled when ``df`` was computed."""
+    df.collect()
+    done = _plan(df).split("== Initial Plan ==")[0]
+    return "\n".join(line for line in done.splitlines() if "Exchange hashpartitioning" in line)
+
+
+CELLS = "array<struct<id:string,column:struct<title:string>,text:string>>"
+
+
+def test_items_that_landed_once_are_not_shuffled(spark):
+    items = spark.sql(f"SELECT id page_id, id board_id, id item_id, 'a' item_name, cast(array() AS {CELLS}) column_values FROM range(20)")
+    assert not _shuffles(landed.flatten_items(items))
+
+
+def test_repeated_items_are_dropped_on_pages_without_an_id_too(spark):
+    rows = "(1, 1), (1, 1), (1, 2), (2, 1), (null, 1), (null, 1), (3, null), (3, null)"
+    found = landed.distinct_items(spark.sql(f"SELECT * FROM VALUES {rows} AS t(page_id, item_id)"))
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1), (1, 2), (2, 1), (3, None), (None, 1)]
