@@ -67,3 +67,10 @@ def test_repeated_items_are_dropped_on_pages_without_an_id_too(spark):
     rows = "(1, 1), (1, 1), (1, 2), (2, 1), (null, 1), (null, 1), (3, null), (3, null)"
     found = landed.distinct_items(spark.sql(f"SELECT * FROM VALUES {rows} AS t(page_id, item_id)"))
     assert sorted(map(tuple, found.collect()), key=str) == [(1, 1), (1, 2), (2, 1), (3, None), (None, 1)]
+
+
+def test_pages_join_items_without_a_shuffle(spark):
+    items = spark.sql(f"SELECT id page_id, id board_id, id item_id, 'a' item_name, cast(array() AS {CELLS}) column_values FROM range(20)")
+    pages = spark.sql("SELECT id page_id, 1L export_id, 1 page_no, current_timestamp() fetched_at FROM range(20)")
+    scan = landed.export_scan(pages.hint("broadcast"), items)
+    assert not _shuffles(scan) and scan.filter("export_id = 1").count() == 20
