@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import compact_code, path_exists
 from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
 from .specs import DEALS, WORK_ORDERS
 
@@ -83,7 +83,8 @@ class SnapshotStore:
         return (runs if inputs is None else runs.filter(F.col("inputs") == inputs)).agg(F.max("run_id")).first()[0]
 
     def write_rows(self, table: str, rows: DataFrame, run_id: str) -> None:
-        rows.write.parquet(f"{self.root}/{table}/run={run_id}")
+        with compact_code(self.spark):
+            rows.write.parquet(f"{self.root}/{table}/run={run_id}")
 
     def write_board_rows(self, table: str, states: DataFrame, run_id: str) -> None:
         """Note the run that holds each board's rows: ``(board_id, state, source)``."""

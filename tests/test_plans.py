@@ -6,6 +6,7 @@ import io
 import pytest
 
 from boardpulse import jobs
+from boardpulse.session import METHOD_LIMIT, compact_code
 from boardpulse.sources import landed
 
 # Report jobs that only read (no writes happen while they are planned).
@@ -74,3 +75,10 @@ def test_pages_join_items_without_a_shuffle(spark):
     pages = spark.sql("SELECT id page_id, 1L export_id, 1 page_no, current_timestamp() fetched_at FROM range(20)")
     scan = landed.export_scan(pages.hint("broadcast"), items)
     assert not _shuffles(scan) and scan.filter("export_id = 1").count() == 20
+
+
+def test_methods_stay_small_only_while_a_table_is_written(spark):
+    before = spark.conf.get(METHOD_LIMIT, None)
+    with compact_code(spark):
+        assert spark.conf.get(METHOD_LIMIT) == "8000"
+    assert spark.conf.get(METHOD_LIMIT, None) == before
