@@ -97,9 +97,18 @@ def conform(items: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id",
     text, regex matches, conversions -- so every intermediate is computed once
     per row and the generated code stays within whole-stage code generation.
     """
-    keep = list(keep)
+    return convert_picked(picked_texts(items, spec, keep), spec, keep, with_picks)
+
+
+def picked_texts(items: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id", "item_id")) -> DataFrame:
+    """The first half of :func:`conform`: the text that each column is read from."""
     looked_up = items.select(*keep, F.col("item_name"), *cell_columns(spec, F.col("cells")))
-    picked = looked_up.select(*keep, F.col("item_name"), *picked_columns(spec))
+    return looked_up.select(*keep, F.col("item_name"), *picked_columns(spec))
+
+
+def convert_picked(picked: DataFrame, spec: TableSpec, keep: Sequence[str] = ("page_id", "item_id"),
+                   with_picks: bool = False) -> DataFrame:
+    """The second half: the texts of :func:`picked_texts` read as typed columns."""
     amounts = [name for name, rule, _ in spec.columns if rule in ("amount", "deal_value")]
     prepared = picked.select(
         *picked.columns, *[prepare_amount_text(F.col(_PICK + n)).alias(f"__amount_text_{n}") for n in amounts]

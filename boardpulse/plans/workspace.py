@@ -18,7 +18,7 @@ from ..sources.boards import DEALS_ROLE, WORK_ORDERS_ROLE, discover_roles
 from ..functions.dates import prepare_date_text, with_parsed_dates
 from ..sources.landed import export_status, good_page_items, load_newest_exports, read_table, with_cell_map
 from . import snapshots
-from .conform import conform
+from .conform import conform, convert_picked, picked_texts
 from .specs import DEALS, SNAPSHOT_LINEAGE, WORK_ORDERS, TableSpec, all_date_titles
 
 BOARD_TABLES = ("loaded_items", "work_orders", "deals")
@@ -86,11 +86,16 @@ class BoardWorkspace:
 
     # -------------------------------------------------------------- clean tables
     def clean_all_exports(self, role: str, spec: TableSpec | None = None, keep=("page_id", "item_id")) -> DataFrame:
-        """Clean rows of every good page of every export of the role's boards."""
+        """Clean rows of every good page of every export of the role's boards.
+
+        Reading dates and amounts takes longer than anything else.  It follows the
+        shuffle that drops repeated items, so a large file's rows are spread evenly.
+        """
         spec = spec or (WORK_ORDERS if role == WORK_ORDERS_ROLE else DEALS)
         items = snapshots.role_items(self.table("board_items"), self.role_table(), role)
         flat = good_page_items(self.table("board_pages"), items, strip=False, dedupe=False)
-        return conform(flat, spec, keep=keep).dropDuplicates(["page_id", "item_id"])
+        texts = picked_texts(flat, spec, keep).dropDuplicates(["page_id", "item_id"])
+        return convert_picked(texts, spec, keep)
 
     # -------------------------------------------------------------- stored tables
     @property

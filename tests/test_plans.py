@@ -6,6 +6,7 @@ import io
 import pytest
 
 from boardpulse import jobs
+from boardpulse.plans.workspace import workspace
 from boardpulse.session import METHOD_LIMIT, compact_code
 from boardpulse.sources import landed
 
@@ -82,3 +83,8 @@ def test_methods_stay_small_only_while_a_table_is_written(spark):
     with compact_code(spark):
         assert spark.conf.get(METHOD_LIMIT) == "8000"
     assert spark.conf.get(METHOD_LIMIT, None) == before
+
+
+def test_texts_are_converted_after_the_shuffle(spark, sample_dir):
+    plan = _plan(workspace(spark, sample_dir).clean_all_exports("deals"))
+    assert "partial_first(__pick_value" in plan
