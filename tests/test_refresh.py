@@ -10,6 +10,8 @@ from boardpulse import jobs, streaming
 from boardpulse.operators import filters, metrics, reports
 from boardpulse.plans import snapshots
 from boardpulse.plans.workspace import BoardWorkspace, workspace
+from boardpulse.sources.landed import ITEM_SCHEMA
+from boardpulse.streaming.landing import LandingLoader
 
 TABLES = ("boards", "board_columns", "board_pages", "board_items", "filter_sets", "question_log")
 AFFECTED = ("page_error_check", "column_catalog", "export_item_churn", "refused_board_history", "saved_filter_reports", "question_metrics", "deals_by_sector")
@@ -23,7 +25,7 @@ def rows(df):
 def landing(sample_dir, tmp_path):
     for t in TABLES:
         (tmp_path / f"{t}.parquet").mkdir()
-        shutil.copy(f"{sample_dir}/{t}.parquet", tmp_path / f"{t}.parquet" / "first.parquet")
+        shutil.copyfile(f"{sample_dir}/{t}.parquet", tmp_path / f"{t}.parquet" / "first.parquet")
     return tmp_path
 
 
@@ -132,8 +134,8 @@ def test_streams_read_only_what_landed_since(spark, landing):
     assert staged.count() == pages.count()
     assert streamed.filter("item_name = 'renamed'").count() > 0
     # a file that was read before and has changed means reading all again
-    shutil.copy(landing / "board_pages.parquet" / "first.parquet", landing / "copy")
-    shutil.copy(landing / "copy", landing / "board_pages.parquet" / "first.parquet")
+    shutil.copyfile(landing / "board_pages.parquet" / "first.parquet", landing / "copy")
+    shutil.copyfile(landing / "copy", landing / "board_pages.parquet" / "first.parquet")
     assert rows(streaming.landing_stream_load(spark, str(landing)).drop("cells")) == rows(streamed.drop("cells"))
     assert len({p for p in os.listdir(root) if p != "files"}) == 2
 
@@ -181,3 +183,11 @@ def test_only_the_export_scan_reads_raw_cell_values(spark, sample_dir):
     assert "text:string,value:string" in scans("board_export_scan")
     for name in ("item_flatten", "clean_text", "work_orders_clean", "alias_coalesce"):
         assert "value:string" not in scans(name), name
+
+
+def test_staged_items_are_written_where_they_were_read(spark, tmp_path):
+    page, item = "page_id long, board_id long, export_id long, http_status int, errors string", ITEM_SCHEMA
+    rows = f"SELECT 'item' kind, from_json(null, '{page}') page, from_json(concat('{{\"board_id\":1,\"page_id\":', id, '}}'), '{item}') item FROM range(0, 20, 1, 2)"
+    schemas = [spark.createDataFrame([], s).schema for s in (page, item)]
+    LandingLoader(spark, str(tmp_path), *schemas).on_batch(spark.sql(rows), 0)
+    assert len(list(tmp_path.glob("staged_items/batch=0/bucket=*/*.parquet"))) == 2
