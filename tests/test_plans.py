@@ -88,3 +88,10 @@ def test_methods_stay_small_only_while_a_table_is_written(spark):
 def test_texts_are_converted_after_the_shuffle(spark, sample_dir):
     plan = _plan(workspace(spark, sample_dir).clean_all_exports("deals"))
     assert "partial_first(__pick_value" in plan
+
+
+def test_newest_exports_load_without_shuffling_cells(spark):
+    items = spark.sql(f"SELECT id page_id, 1L board_id, id item_id, 'a' item_name, cast(array() AS {CELLS}) column_values FROM range(20)")
+    pages = spark.sql("SELECT id page_id, 1L board_id, 1L export_id, 200 http_status, cast(null AS string) errors FROM range(20)")
+    loaded = landed.load_newest_exports(pages, items)
+    assert loaded.count() == 20 and "page_id" not in _shuffles(loaded)
