@@ -8,8 +8,12 @@ band, whatever stands around them.  A passage of 45 words or more that is 80% li
 another always has so many unchanged words in a row.
 
 Each paragraph is then compared with the first one in each of its bands, words with
-words.  All paragraphs in a band share its words, so none of them is compared in vain
-and left without a partner.  A passage goes as far as its word shingles occur in the
+words.  That one may share only the band's ``RUN_WORDS`` words, while others in the band
+share a passage with each other.  So where it lacks some of the ``MIN_WORDS`` words
+around a band, all paragraphs with the same ``MIN_WORDS`` words meet once more, and are
+compared with the first of them.  Whatever paragraphs share ``MIN_WORDS`` words in a row,
+each of them is thus compared with one that has these words too, and no band or phrase
+needs all its pairs.  A passage goes as far as its word shingles occur in the
 other paragraph and may have gaps, such as changed words, as long as it stays
 ``percent`` alike.  The document with the smaller ``doc_id`` keeps its text and the
 other is to lose it.
@@ -110,11 +114,22 @@ def banded(docs: DataFrame) -> DataFrame:
 
 
 def partners(docs: DataFrame) -> DataFrame:
-    """``(place, keeper)``: each paragraph with the first one in each of its bands."""
+    """``(place, keeper, crowded)``: each paragraph with the first one in each of its
+    bands, and whether such a band has more than these two."""
     each = banded(docs).select("place", F.explode("bands").alias("band"))
-    shared = each.groupBy("band").agg(F.min("place").alias("keeper"), F.max("place.doc_id").alias("last")).where("keeper.doc_id <> last").drop("last")
-    met = each.join(staged(shared, "shared-bands"), "band").where("place.doc_id <> keeper.doc_id")
-    return staged(met.select("place", "keeper").distinct(), "partners")
+    first = F.min("place").alias("keeper"), F.max("place.doc_id").alias("last"), (F.count("*") > 2).alias("crowded")
+    shared = each.groupBy("band").agg(*first).where("keeper.doc_id <> last").drop("last")
+    # others in the keeper's own document may still share a passage with a third
+    met = each.join(staged(shared, "shared-bands"), "band").where("place.doc_id <> keeper.doc_id or (crowded and place <> keeper)")
+    return staged(met.groupBy("place", "keeper").agg(F.max("crowded").alias("crowded")), "partners")
+
+
+def further_partners(unmet: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs as of :func:`partners` that are not among ``pairs``: each paragraph of
+    ``unmet(place, words)`` with the first one that has the same words."""
+    first = unmet.groupBy("words").agg(F.min("place").alias("keeper"), F.max("place.doc_id").alias("last")).where("keeper.doc_id <> last").drop("last")
+    met = unmet.join(first, "words").where("place.doc_id <> keeper.doc_id").select("place", "keeper").distinct()
+    return staged(met.join(pairs, ["place", "keeper"], "left_anti").withColumn("crowded", F.lit(False)), "further-partners")
 
 
 def slot(place: str) -> Column:
@@ -159,8 +174,27 @@ def stretches(rows: np.ndarray, hit: np.ndarray, n_words: np.ndarray, percent: i
             yield row, first, past
 
 
+def unmet_words(rows: np.ndarray, values: np.ndarray, hit: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of all words in a row that are enough for a passage and of which
+    the other text has ``RUN_WORDS`` in a row, but not all; from the shingles' hits."""
+    run = RUN_WORDS - SHINGLE_WORDS + 1
+    hits = np.concatenate([[0], np.cumsum(hit)])
+    runs = np.concatenate([[0], np.cumsum(hits[run:] - hits[:-run] == run)])
+    found = []
+    for size in range(run + 1, MIN_WORDS - SHINGLE_WORDS + 2):
+        first = np.arange(max(len(rows) - size + 1, 0))
+        first = first[(runs[first + size - run + 1] > runs[first]) & (hits[first + size] - hits[first] < size) & (rows[first] == rows[first + size - 1])]
+        if size <= MIN_WORDS - SHINGLE_WORDS:  # enough for short texts only
+            first = first[n_words[rows[first]] < RUN_WORDS + 2 * STARTS]
+        found.append((rows[first], folded(values, first, size)))
+    return distinct_per_row(*(np.concatenate(x) for x in zip(*found)))
+
+
 def compared(pairs: DataFrame, percent: int) -> DataFrame:
-    """The passages that the texts of ``pairs(place, text, keeper, kept)`` share, in both."""
+    """The passages that the texts of ``pairs(place, text, keeper, kept, crowded)``
+    share, in both.  Rows with ``words`` are no passages but the :func:`unmet_words`
+    of crowded pairs, with the place of their paragraph as ``doc_id`` and ``first``."""
+    names = ["doc_id", "first", "past", "keeper", "words"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets, kept_data, kept_offsets in paired_chunks(batches):
@@ -169,15 +203,24 @@ def compared(pairs: DataFrame, percent: int) -> DataFrame:
                 at, hashes = words(*side, SPACED_WORDS)
                 rows, values = shingles(at, hashes, len(part), SHINGLE_WORDS)
                 # a shingle counts as shared only within its own pair
-                sides.append((rows, mixed(values + mixed(rows.astype(U) + U(1))), np.bincount(at, minlength=len(part))))
+                sides.append((rows, values, mixed(values + mixed(rows.astype(U) + U(1))), np.bincount(at, minlength=len(part))))
             keepers = part.column("keeper").field("doc_id")
-            for (rows, values, count), (_, others, _), name in zip(sides, sides[::-1], ("place", "keeper")):
-                found = np.array([*stretches(rows, np.isin(values, others), count, percent)], dtype=np.int64).reshape(-1, 3)
-                at = part.column(name).field("at").to_numpy()[found[:, 0]]
+            apart = part.column("place").field("doc_id").to_numpy() != keepers.to_numpy()
+            crowded = part.column("crowded").to_numpy(zero_copy_only=False)
+            for (rows, values, own, count), (_, _, others, _), name in zip(sides, sides[::-1], ("place", "keeper")):
+                hit = np.isin(own, others)
+                found = np.array([*stretches(rows, hit & apart[rows], count, percent)], dtype=np.int64).reshape(-1, 3)
+                at = part.column(name).field("at").to_numpy()
                 doc, keeper = (ids.take(pa.array(found[:, 0])) for ids in (part.column(name).field("doc_id"), keepers))
-                yield pa.RecordBatch.from_arrays([doc, pa.array(at + found[:, 1]), pa.array(at + found[:, 2]), keeper], ["doc_id", "first", "past", "keeper"])
+                first, past = (pa.array(at[found[:, 0]] + found[:, side]) for side in (1, 2))
+                yield pa.RecordBatch.from_arrays([doc, first, past, keeper, pa.nulls(len(found), pa.int64())], names)
+                if name == "place" and crowded.any():
+                    asked = crowded[rows]
+                    rows, unmet = unmet_words(rows[asked], values[asked], hit[asked], count)
+                    doc, none = part.column(name).field("doc_id").take(pa.array(rows)), pa.nulls(len(rows), pa.int64())
+                    yield pa.RecordBatch.from_arrays([doc, pa.array(at[rows]), none, none, pa.array(unmet.view(np.int64))], names)
 
-    return pairs.mapInArrow(compare, "doc_id long, first long, past long, keeper long")
+    return pairs.mapInArrow(compare, ", ".join(f"{name} long" for name in names))
 
 
 def paired_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -188,19 +231,27 @@ def paired_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 yield part, data, offsets, kept_data, kept_offsets
 
 
-def repeated_passages(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """Every passage of ``docs(doc_id, text)`` that another document repeats:
-    ``doc_id``, its ``first`` word, the word ``past`` its end, and its ``keeper``."""
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
-    pairs = partners(docs)
+def with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the ``text`` of each place and the one ``kept`` by its keeper."""
     # a keeper of many gets several copies of its text, so that no task has them all
     copies = pairs.groupBy("keeper").agg(F.ceil(F.count("*") / PER_COPY).cast("int").alias("copies"))
     texts = staged(asked_texts(docs, pairs), "paragraphs")
     kept = texts.select(F.col("place").alias("keeper"), F.col("text").alias("kept")).join(copies, "keeper")
     kept = kept.select("keeper", "kept", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-    asked = pairs.join(copies, "keeper").select("place", "keeper", F.pmod(F.xxhash64("place"), "copies").cast("int").alias("copy"))
+    asked = pairs.join(copies, "keeper").select("place", "keeper", "crowded", F.pmod(F.xxhash64("place"), "copies").cast("int").alias("copy"))
     both = asked.join(kept, ["keeper", "copy"]).join(texts, "place")
-    return compared(both.select("place", "text", "keeper", "kept"), percent).distinct()
+    return both.select("place", "text", "keeper", "kept", "crowded")
+
+
+def repeated_passages(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """Every passage of ``docs(doc_id, text)`` that another document repeats:
+    ``doc_id``, its ``first`` word, the word ``past`` its end, and its ``keeper``."""
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
+    pairs = partners(docs)
+    found = staged(compared(with_texts(docs, pairs), percent), "compared")
+    unmet = found.where("words is not null").select(F.struct("doc_id", F.col("first").alias("at")).alias("place"), "words")
+    more = compared(with_texts(docs, further_partners(unmet, pairs)), percent)
+    return found.where("words is null").union(more).drop("words").distinct()
 
 
 def joined_spans(spans: Column) -> Column:

@@ -221,6 +221,32 @@ def test_near_copies_meet_beside_an_unrelated_text(spark):
     assert {(1, 0, 80, 1), (2, 0, 80, 1)} <= found
 
 
+def test_passages_are_found_beside_a_first_text_with_fewer_of_their_words(spark):
+    rng = random.Random(10)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    first, others = [], []
+    for _ in range(60):
+        passage = text(22)
+        first.append([text(30) + passage[3:19] + text(30)])
+        others += [[text(25) + passage + text(30)] for _ in range(2)]
+    # the same in two paragraphs of one document
+    passages = [text(22) for _ in range(60)]
+    first.append([line for p in passages for line in (text(25) + p[3:19] + text(25), text(25) + p + text(25))])
+    others.append([text(25) + p + text(25) for p in passages])
+    found = passages_of(spark, ["\n".join(" ".join(line) for line in lines) for lines in first + others])
+    pairs = {(61 + 2 * i + copy, 25, 47, 61 + 2 * i) for i in range(60) for copy in (0, 1)}
+    lines = {(60, 138 * i + 91, 138 * i + 113, 60) for i in range(60)} | {(181, 72 * i + 25, 72 * i + 47, 60) for i in range(60)}
+    assert found == pairs | lines
+
+
+def test_short_texts_meet_beside_texts_with_fewer_of_their_words(spark):
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    short = text(18)
+    found = passages_of(spark, [" ".join(x) for x in [short[i : i + 16] + text(6) for i in range(3)] + [short, short]])
+    assert found == {(3, 0, 18, 3), (4, 0, 18, 3)}
+
+
 def test_short_texts_are_passages_as_a_whole(spark):
     rng = random.Random(9)
     texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (1, 4, 9, 14, 20, 30, 48)]
