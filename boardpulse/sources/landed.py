@@ -10,7 +10,8 @@ a title -> text map, and decide which export of each board is loadable.
 
 Scale notes.  ``board_items`` is the only large table.  It meets
 ``board_pages`` in one join on ``page_id``, and only items of pages that landed
-twice are shuffled to drop their copies.  Per-board decisions (newest export,
+twice are shuffled to drop their copies.  The pages are sent to the items, up to
+``MOST_PAGES``, as they are some eighty times fewer and far narrower.  Per-board decisions (newest export,
 refused or not) are tiny aggregates that meet pages, never items.
 """
 
@@ -29,6 +30,10 @@ LANDED_TABLES = (
 
 ITEM_KEY = ("page_id", "item_id")
 
+# Pages that are sent to all executors at once, at some 50 bytes each.  With more,
+# Spark may shuffle them and their items.
+MOST_PAGES = 10_000_000
+
 # Items without the raw JSON of their cells, a third of the stored bytes.
 ITEM_SCHEMA = (
     "page_id bigint, board_id bigint, item_id bigint, item_name string, "
@@ -91,6 +96,13 @@ def with_cell_map(df: DataFrame, out: str = "cells", strip: bool = True, source:
     return listed.withColumn(out, cells).drop(keys_col, values_col)
 
 
+def sent_to_items(pages: DataFrame) -> DataFrame:
+    """``pages``, of a few short columns, marked for a join that leaves the items
+    where they are read.  By itself Spark shuffles all cells once it takes the
+    pages for more than 10 MB."""
+    return F.broadcast(pages) if pages.count() <= MOST_PAGES else pages
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
     """One row per ``(page_id, item_id)``: repeated landings of a page carry
     identical rows, so any copy will do.
@@ -101,6 +113,7 @@ def distinct_items(items: DataFrame) -> DataFrame:
     """
     counts = items.groupBy(*ITEM_KEY).agg(F.count("*").alias("copies"))
     repeated = staged(counts.filter("copies > 1").select(F.col("page_id").alias("repeated_page")).distinct(), "repeated-pages")
+    repeated = sent_to_items(repeated)
     again = F.col("page_id").eqNullSafe(F.col("repeated_page"))
     once = items.join(repeated, again, "left_anti")
     return once.unionByName(items.join(repeated, again, "left_semi").dropDuplicates(list(ITEM_KEY)))
@@ -116,7 +129,7 @@ def export_scan(pages: DataFrame, items: DataFrame) -> DataFrame:
     """Every distinct landed item tagged with its board, export and page
     position; items whose page is unknown keep NULL page fields."""
     page_info = pages.select("page_id", "export_id", "page_no", "fetched_at")
-    joined = items.join(page_info, "page_id", "left")
+    joined = items.join(sent_to_items(page_info), "page_id", "left")
     return distinct_items(joined).select(
         "board_id", "export_id", "page_id", "page_no", "fetched_at", "item_id", "item_name",
         F.coalesce(F.size("column_values"), F.lit(0)).cast("int").alias("n_cells"),

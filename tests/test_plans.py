@@ -95,3 +95,17 @@ def test_newest_exports_load_without_shuffling_cells(spark):
     pages = spark.sql("SELECT id page_id, 1L board_id, 1L export_id, 200 http_status, cast(null AS string) errors FROM range(20)")
     loaded = landed.load_newest_exports(pages, items)
     assert loaded.count() == 20 and "page_id" not in _shuffles(loaded)
+
+
+def test_items_stay_in_place_however_large_spark_takes_the_pages_for(spark):
+    items = spark.sql(f"SELECT id page_id, 1L board_id, id item_id, 'a' item_name, cast(array() AS {CELLS}) column_values FROM range(20)")
+    pages = spark.sql("SELECT id page_id, 1L board_id, 1L export_id, 1 page_no, current_timestamp() fetched_at, 200 http_status, cast(null AS string) errors FROM range(20)")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        for made in (landed.export_scan,):
+            found = made(pages, items)
+            assert found.count() == 20 and "hashpartitioning(page_id" not in _shuffles(found)
+    finally:
+        spark.conf.set(limit, before)
