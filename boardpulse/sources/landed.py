@@ -228,7 +228,7 @@ def load_newest_exports(pages: DataFrame, items: DataFrame, loadable: DataFrame
     """
     loadable = loadable if loadable is not None else loadable_exports(pages)
     load_pages = pages.select("page_id", "board_id", "export_id").join(loadable, ["board_id", "export_id"], "left_semi")
-    joined = items.join(load_pages.select("page_id", "export_id"), "page_id")
+    joined = items.join(sent_to_items(load_pages.select("page_id", "export_id")), "page_id")
     rows = (distinct_items(joined) if dedupe else joined).select(
         "board_id", "export_id", "page_id", "item_id", "item_name", "column_values"
     )
