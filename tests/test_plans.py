@@ -104,7 +104,7 @@ def test_items_stay_in_place_however_large_spark_takes_the_pages_for(spark):
     before = spark.conf.get(limit)
     spark.conf.set(limit, "1")
     try:
-        for made in (landed.export_scan, landed.load_newest_exports):
+        for made in (landed.export_scan, landed.load_newest_exports, landed.good_page_items):
             found = made(pages, items)
             assert found.count() == 20 and "hashpartitioning(page_id" not in _shuffles(found)
     finally:
